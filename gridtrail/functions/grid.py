@@ -42,10 +42,12 @@ def sector(y: Column | str, x: Column | str, grid: Grid = DEFAULT_GRID) -> Colum
 
 
 def is_finite(value: Column | str) -> Column:
-    """True for a set, finite double (null, NaN and infinities are false).
+    """True for a set, finite double; false (never null) otherwise.
 
     Spark orders NaN above positive infinity, so two range comparisons reject
-    all three non-finite cases and nulls at once.
+    NaN and both infinities; the explicit null check makes the result false
+    rather than null for a missing value, so the predicate can be negated,
+    and it lets Spark push ``IsNotNull`` into the Parquet reader.
     """
     c = _col(value)
-    return (c > F.lit(float("-inf"))) & (c < F.lit(float("inf")))
+    return c.isNotNull() & (c > F.lit(float("-inf"))) & (c < F.lit(float("inf")))

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from gridtrail.config import CHUNK_SECONDS, DEFAULT_GRID, Grid
 from gridtrail.functions.grid import cell_degrees, cell_index, in_grid
+from gridtrail.functions.time import epoch_seconds
 from gridtrail.sources.pings import FIX_ORDER, fix_order_key
 
 
@@ -69,13 +70,7 @@ def chunk_id(chunk_seconds: int = CHUNK_SECONDS) -> Column:
     Built from the calendar date and clock fields of the zone-less timestamp,
     so daylight-saving rules of the session time zone cannot reorder slices.
     """
-    seconds = (
-        F.unix_date(F.col("ts").cast("date")).cast("long") * F.lit(86400)
-        + F.hour("ts") * F.lit(3600)
-        + F.minute("ts") * F.lit(60)
-        + F.second("ts")
-    )
-    return F.floor(seconds / F.lit(int(chunk_seconds))).cast("long")
+    return F.floor(epoch_seconds("ts") / F.lit(int(chunk_seconds))).cast("long")
 
 
 def _entry() -> Column:
@@ -246,17 +241,22 @@ def assemble_trips(
     fixes: DataFrame,
     payload: list[str] | None = None,
     chunk_seconds: int = CHUNK_SECONDS,
+    keep: Column | None = None,
 ) -> DataFrame:
     """One row per trip with the time-ordered array ``points`` of its fixes.
 
     Each element holds the order key and the ``payload`` columns (default
-    ``lat, lon``); repeated fixes stay as repeated elements.  Sorting happens
-    per time chunk first, so a hot trip is sorted by many tasks and the final
-    step only concatenates already-sorted chunks.
+    ``lat, lon``); repeated fixes stay as repeated elements.  With ``keep``,
+    only fixes meeting it become elements, but every trip still gets a row
+    (possibly with an empty array).  Sorting happens per time chunk first, so
+    a hot trip is sorted by many tasks and the final step only concatenates
+    already-sorted chunks.
     """
     payload = payload or ["lat", "lon"]
     keyed = list(FIX_ORDER) + [c for c in payload if c not in FIX_ORDER]
     point = F.struct(*keyed)
+    if keep is not None:
+        point = F.when(keep, point)
     per_chunk = (
         fixes.withColumn("chunk", chunk_id(chunk_seconds))
         .groupBy("trip_id", "chunk")
