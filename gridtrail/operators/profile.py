@@ -2,9 +2,10 @@
 
 Each profile reduces the trips to one row per distinct value first (a
 map-side combined ``groupBy``), so everything after that step works on a
-table whose size is bounded by the longest trip, not by the data.  Bounds
-such as the minimum and maximum enter as scalar subqueries, never as a join
-with a one-row table.
+table whose size is bounded by the longest trip, not by the data.  That
+small table is then gathered into one row and expanded with array
+functions, so each profile reads its input once: no join with a one-row
+table and no subquery that would recompute the trips.
 """
 
 from __future__ import annotations
@@ -33,15 +34,21 @@ def max_length(lengths: DataFrame) -> DataFrame:
 def length_distribution(lengths: DataFrame) -> DataFrame:
     """``length, n_trips`` for every length from 0 to the maximum, zeros included.
 
-    With no trips the result is the single row ``(0, 0)``.
+    The trips are counted per length in one map-side combined aggregation;
+    the per-length counts (one entry per distinct length) are then gathered
+    into a single row and expanded over ``0..max``, so the trips are scanned
+    once and no join or subquery re-reads them.  With no trips the result is
+    the single row ``(0, 0)``.
     """
     counts = value_counts(lengths, "length", "n_trips")
-    spine = counts.agg(F.coalesce(F.max("length"), F.lit(0)).alias("hi")).select(
-        F.explode(F.sequence(F.lit(0), F.col("hi").cast("int"))).alias("length")
+    row = counts.agg(
+        F.coalesce(F.max("length"), F.lit(0)).cast("int").alias("hi"),
+        F.map_from_entries(F.collect_list(F.struct("length", "n_trips"))).alias("m"),
     )
-    return spine.join(counts, "length", "left").select(
+    spine = row.select(F.explode(F.sequence(F.lit(0), F.col("hi"))).alias("length"), "m")
+    return spine.select(
         F.col("length").cast("int").alias("length"),
-        F.coalesce(F.col("n_trips"), F.lit(0)).cast("long").alias("n_trips"),
+        F.coalesce(F.try_element_at("m", F.col("length")), F.lit(0)).cast("long").alias("n_trips"),
     )
 
 
@@ -61,47 +68,44 @@ def equal_width_histogram(
     column: str,
     count_name: str,
     bins: int = HISTOGRAM_BINS,
-    weight: str | None = None,
 ) -> DataFrame:
     """Equal-width bins ``1..bins`` over ``column``, the last bin closed.
 
     A value ``v`` goes to bin ``min(floor(bins * (v - lo) / (hi - lo)) + 1, bins)``;
     when ``hi == lo`` every value is in bin 1.  Columns:
     ``bin, bin_lo, bin_hi, <count_name>``, one row per bin with empty bins
-    at 0.  Without values the result is empty.  ``weight`` names a column of
-    multiplicities when ``df`` already holds value counts.
+    at 0.  Without values the result is empty.
+
+    Values are first counted per distinct value (map-side combined); the
+    distinct values and their counts are gathered into one row, binned with
+    array functions, and expanded to the bins, so the input is read once.
     """
     v = F.col(column)
-    counts = (
-        df.groupBy(column).agg(F.sum(weight).alias("w"))
-        if weight
-        else df.groupBy(column).agg(F.count(F.lit(1)).alias("w"))
-    )
-    lo = counts.agg(F.min(column)).scalar()
-    hi = counts.agg(F.max(column)).scalar()
-    span = (hi - lo).cast("double")
-    raw_bin = F.floor((v - lo).cast("double") * F.lit(float(bins)) / span) + F.lit(1)
-    binned = counts.select(
-        F.when(hi == lo, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("int").alias("bin"),
-        "w",
-    )
-    per_bin = binned.groupBy("bin").agg(F.sum("w").alias("w"))
-    stats = counts.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).where(
-        F.col("lo").isNotNull()
-    )
-    spine = stats.select(
-        "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
-    )
-    diff = (F.col("hi") - F.col("lo")).cast("double")
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("w"))
+    row = counts.agg(
+        F.min(column).alias("lo"),
+        F.max(column).alias("hi"),
+        F.collect_list(F.struct(v.alias("v"), F.col("w"))).alias("vals"),
+    ).where(F.col("lo").isNotNull())
+    lo, hi = F.col("lo"), F.col("hi")
+    diff = (hi - lo).cast("double")
+
+    def bin_of(value):
+        raw = F.floor((value - lo).cast("double") * F.lit(float(bins)) / diff) + F.lit(1)
+        return F.when(hi == lo, F.lit(1)).otherwise(F.least(raw, F.lit(bins)))
+
+    per_bin = row.select("lo", "hi", "vals", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    in_bin = F.filter("vals", lambda e: bin_of(e["v"]) == F.col("bin"))
+    total = F.aggregate(in_bin, F.lit(0).cast("long"), lambda acc, e: acc + e["w"])
 
     def edge(k):
-        return F.col("lo").cast("double") + k * diff / F.lit(float(bins))
+        return lo.cast("double") + k * diff / F.lit(float(bins))
 
-    return spine.join(per_bin, "bin", "left").select(
+    return per_bin.select(
         F.col("bin").cast("int").alias("bin"),
         edge(F.col("bin") - 1).alias("bin_lo"),
         edge(F.col("bin")).alias("bin_hi"),
-        F.coalesce(F.col("w"), F.lit(0)).cast("long").alias(count_name),
+        total.cast("long").alias(count_name),
     )
 
 

@@ -100,6 +100,16 @@ def _distance_batches(chunk_bc):
     return score
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots before a CPU-bound Python stage.
+
+    Adaptive execution packs a small trip table into few partitions, which
+    would leave most cores idle while the warping kernels run.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(2 * slots, 1))
+
+
 def dtw_distances(
     paths: DataFrame, routes: DataFrame, max_points: int = MAX_BROADCAST_POINTS
 ) -> DataFrame:
@@ -110,14 +120,11 @@ def dtw_distances(
     empty or null.
     """
     spark = paths.sparkSession
+    spread = _spread(paths.select("trip_id", "path_lat", "path_lon"))
     parts = []
     for chunk in route_chunks(routes, max_points):
         bc = spark.sparkContext.broadcast(chunk)
-        parts.append(
-            paths.select("trip_id", "path_lat", "path_lon").mapInPandas(
-                _distance_batches(bc), DISTANCE_SCHEMA
-            )
-        )
+        parts.append(spread.mapInPandas(_distance_batches(bc), DISTANCE_SCHEMA))
     if not parts:
         return spark.createDataFrame([], DISTANCE_SCHEMA)
     out = parts[0]
@@ -197,9 +204,11 @@ def alignments(
         bc = spark.sparkContext.broadcast(chunk)
         ids = [r[0] for r in chunk]
         parts.append(
-            pairs.where(F.col("route_id").isin(ids))
-            .select("trip_id", "route_id", "path_lat", "path_lon")
-            .mapInPandas(_alignment_batches(bc), ALIGNMENT_SCHEMA)
+            _spread(
+                pairs.where(F.col("route_id").isin(ids)).select(
+                    "trip_id", "route_id", "path_lat", "path_lon"
+                )
+            ).mapInPandas(_alignment_batches(bc), ALIGNMENT_SCHEMA)
         )
     if not parts:
         return spark.createDataFrame([], ALIGNMENT_SCHEMA)
