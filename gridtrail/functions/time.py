@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_SECOND = 1_000_000
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -29,15 +26,15 @@ def epoch_seconds(ts: Column | str) -> Column:
     )
 
 
-def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp."""
-    t = _col(ts)
-    fraction = (F.date_part(F.lit("SECOND"), t) * F.lit(MICROS_PER_SECOND)).cast("long") - (
-        F.second(t).cast("long") * F.lit(MICROS_PER_SECOND)
-    )
-    return epoch_seconds(t) * F.lit(MICROS_PER_SECOND) + fraction
+def seconds(n: int) -> Column:
+    """A day-time interval of ``n`` seconds."""
+    return F.make_dt_interval(secs=F.lit(n).cast("decimal(18,6)"))
+
 
+def elapsed(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` as a day-time interval.
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
-    """``end - start`` in microseconds (null when either is null)."""
-    return epoch_micros(end) - epoch_micros(start)
+    Subtracting zone-less timestamps is pure calendar arithmetic, and
+    intervals compare directly with :func:`seconds`.
+    """
+    return _col(end) - _col(start)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridtrail.config import DEFAULT_GRID, Grid
 from gridtrail.functions.grid import cell_index, in_grid, is_finite
-from gridtrail.functions.time import MICROS_PER_SECOND, micros_between
+from gridtrail.functions.time import elapsed, seconds
 from gridtrail.sources.pings import PING_COLUMNS, clean_fix_condition
 
 # Rejection reasons, in the order they are tested.
@@ -114,14 +114,14 @@ def deduplicate(pings: DataFrame) -> DataFrame:
 
 def lateness_band() -> Column:
     """The lateness band of a raw row."""
-    lateness = micros_between("ts", "recv_ts")
-    bounds = [F.lit(upper * MICROS_PER_SECOND) for _, upper in LATENESS_BANDS[1:]]
+    lateness = elapsed("ts", "recv_ts")
+    bounds = [seconds(upper) for _, upper in LATENESS_BANDS[1:]]
     # Index of the band: 0 for early, then one more per bound passed.
     passed = sum((F.when(lateness >= b, 1).otherwise(0) for b in bounds), F.lit(0))
     names = F.array(*[F.lit(name) for name, _ in LATENESS_BANDS])
     return (
         F.when(F.col("ts").isNull(), F.lit("unknown"))
-        .when(lateness < 0, F.lit("early"))
+        .when(lateness < seconds(0), F.lit("early"))
         .otherwise(F.element_at(names, passed + 1))
     )
 

@@ -40,12 +40,15 @@ def csv_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     table and returned as written.
     """
     lines = load_lines(spark, tables_dir)
-    judged = csv_lines.judge_lines(lines)
-    tables.write_version(
-        judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),
-        tables.table_dir(spark, "csv_line_quarantine"),
+    judged = csv_lines.judge_lines(lines).withColumn("accepted", F.col("reason").isNull())
+    # Parse once: the judged lines are written a single time, split into
+    # accepted fixes and quarantined lines, and the profile reads them back.
+    parsed_dir = tables.write_version(
+        judged,
+        tables.table_dir(spark, "csv_judged_lines"),
+        partition_by=["accepted"],
     )
-    valid = judged.where(F.col("reason").isNull())
+    valid = spark.read.parquet(f"{parsed_dir}/accepted=true")
     fixes = csv_lines.fixes_from_uploads(valid)
     dist = profile.length_distribution(trips.trip_lengths(fixes))
     return tables.replace_table(dist, tables.table_dir(spark, "csv_length_profile"))

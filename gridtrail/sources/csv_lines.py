@@ -70,8 +70,7 @@ def _strip_cr(c: Column) -> Column:
 def _strip_quotes(c: Column) -> Column:
     """A field without the double quotes that wholly enclose it."""
     quoted = (F.length(c) >= 2) & c.startswith('"') & c.endswith('"')
-    inner = F.regexp_extract(c, r'^"(.*)"$', 1)
-    return F.when(quoted, inner).otherwise(c)
+    return F.when(quoted, c.substr(F.lit(2), F.length(c) - 2)).otherwise(c)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -80,7 +79,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
     Columns: ``file_name, header, columns, has_bom, crlf, pos_id, pos_ts,
     pos_lat, pos_lon`` (0-based positions, -1 when a name is missing).
     """
-    first = lines.where(F.col("line_no") == 1)
+    # One header row per file; grouping gives adaptive execution the header
+    # table's real size, so it broadcasts it when small and shuffles otherwise.
+    first = (
+        lines.where(F.col("line_no") == 1)
+        .groupBy("file_name")
+        .agg(F.min("line").alias("line"))
+    )
     text = _strip_cr(F.col("line"))
     has_bom = F.col("line").startswith(BYTE_ORDER_MARK)
     base = first.select(
@@ -115,20 +120,25 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     ``trip_id, ts_epoch, lat, lon`` (set for valid lines).
     """
     headers = file_headers(lines)
-    data = lines.where(F.col("line_no") > 1).join(headers, "file_name")
-    text = _strip_cr(F.col("line"))
-    fields = F.split(text, ",", -1)
+    # Split and unquote every line once, before the join, so later
+    # expressions only index an array column.
+    split_lines = (
+        lines.where(F.col("line_no") > 1)
+        .withColumn("text", _strip_cr(F.col("line")))
+        .withColumn("fields", F.transform(F.split("text", ",", -1), _strip_quotes))
+    )
+    data = split_lines.join(headers, "file_name")
 
     def field(pos: str) -> Column:
-        return _strip_quotes(F.get(fields, F.col(pos)))
+        return F.get(F.col("fields"), F.col(pos))
 
     parsed = data.select(
         "file_name",
         "line_no",
         "line",
-        text.alias("text"),
+        "text",
         "header",
-        F.size(fields).alias("n_fields"),
+        F.size("fields").alias("n_fields"),
         F.size("columns").alias("n_columns"),
         field("pos_id").alias("f_id"),
         field("pos_ts").alias("f_ts"),

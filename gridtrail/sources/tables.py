@@ -76,10 +76,15 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
     return f"{table}/{versions[-1]}" if versions else None
 
 
-def write_version(df: DataFrame, table: str, order: int | None = None) -> str:
+def write_version(
+    df: DataFrame, table: str, order: int | None = None, partition_by: list[str] | None = None
+) -> str:
     """Write ``df`` as a new version of ``table`` and return its folder."""
     path = f"{table}/{new_version_name(order)}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
