@@ -69,32 +69,34 @@ def _unpivot_row(row: DataFrame, names: tuple[str, ...], key: str, value: str) -
 
 
 def validation_report(pings: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """``check, n_rows``: rows failing each of the nine checks (checks overlap)."""
+    """``check, n_rows``: rows failing each of the nine checks (checks overlap).
+
+    One pass: rows are grouped by all six columns (copies collapse on the map
+    side), and every check is then counted over the distinct rows weighted by
+    their multiplicity, which also yields the number of exact repeats.
+    """
+    distinct = pings.groupBy(*PING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     lat, lon = F.col("lat"), F.col("lon")
     finite = is_finite("lat") & is_finite("lon")
     zero = (lat == 0) & (lon == 0)
     y, x = cell_index("lat", grid.scale), cell_index("lon", grid.scale)
+    checks = {
+        "null_order_id": F.col("order_id").isNull(),
+        "null_ts": F.col("ts").isNull(),
+        "null_coordinate": lat.isNull() | lon.isNull(),
+        "non_finite_coordinate": (lat.isNotNull() & ~is_finite("lat"))
+        | (lon.isNotNull() & ~is_finite("lon")),
+        "zero_fix": F.coalesce(zero, F.lit(False)),
+        "swapped_axes": finite & ~zero & ((lat > 90) | (lon < 90)),
+        "outside_grid": clean_fix_condition() & ~F.coalesce(in_grid(y, x, grid), F.lit(False)),
+        "arrived_before_fix": F.coalesce(F.col("recv_ts") < F.col("ts"), F.lit(False)),
+    }
+    copies = F.col("copies")
     counts = [
-        F.count_if(F.col("order_id").isNull()).alias("null_order_id"),
-        F.count_if(F.col("ts").isNull()).alias("null_ts"),
-        F.count_if(lat.isNull() | lon.isNull()).alias("null_coordinate"),
-        F.count_if(
-            (lat.isNotNull() & ~is_finite("lat")) | (lon.isNotNull() & ~is_finite("lon"))
-        ).alias("non_finite_coordinate"),
-        F.count_if(zero).alias("zero_fix"),
-        F.count_if(finite & ~zero & ((lat > 90) | (lon < 90))).alias("swapped_axes"),
-        F.count_if(clean_fix_condition() & ~F.coalesce(in_grid(y, x, grid), F.lit(False))).alias(
-            "outside_grid"
-        ),
-        F.count_if(F.col("recv_ts") < F.col("ts")).alias("arrived_before_fix"),
+        F.coalesce(F.sum(F.when(cond, copies)), F.lit(0)).alias(name) for name, cond in checks.items()
     ]
-    repeats = (
-        pings.groupBy(*PING_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("c"))
-        .agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)))
-        .scalar()
-    )
-    row = pings.agg(*counts).select("*", repeats.alias("exact_repeat"))
+    counts.append(F.coalesce(F.sum(copies - 1), F.lit(0)).alias("exact_repeat"))
+    row = distinct.agg(*counts)
     out = _unpivot_row(row, VALIDATION_CHECKS, "check", "n_rows")
     return out.select("check", F.col("n_rows").cast("long").alias("n_rows"))
 

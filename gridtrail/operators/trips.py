@@ -70,7 +70,11 @@ def chunk_id(chunk_seconds: int = CHUNK_SECONDS) -> Column:
     Built from the calendar date and clock fields of the zone-less timestamp,
     so daylight-saving rules of the session time zone cannot reorder slices.
     """
-    return F.floor(epoch_seconds("ts") / F.lit(int(chunk_seconds))).cast("long")
+    chunk = F.floor(epoch_seconds("ts") / F.lit(int(chunk_seconds))).cast("long")
+    # Trips only hold fixes with a time; a non-null chunk keeps the optimizer
+    # from adding null checks to one side of a self-join, which would stop
+    # Spark from reusing the shared shuffle.
+    return F.coalesce(chunk, F.lit(0).cast("long"))
 
 
 def _entry() -> Column:
@@ -296,9 +300,11 @@ def rank_in_trip(fixes: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFr
     before = Window.partitionBy("trip_id").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    # Chunk sizes come from the numbered rows themselves: they are already
+    # partitioned by (trip_id, chunk), so this needs no second scan or shuffle.
     offsets = (
-        chunked.groupBy("trip_id", "chunk")
-        .count()
+        local.groupBy("trip_id", "chunk")
+        .agg(F.max("local_rank").alias("count"))
         .select("trip_id", "chunk", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
     )
     return local.join(offsets, ["trip_id", "chunk"]).select(

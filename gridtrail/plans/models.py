@@ -164,6 +164,11 @@ def _experiment_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return destinations.compare_models(long)
 
 
+def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forest and GBT per axis, fitted and evaluated on one shared split."""
+    return _experiment_metrics(spark, tables_dir)
+
+
 def destination_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest and GBT per axis on one held-out split, written as a metrics table."""
     metrics = _experiment_metrics(spark, tables_dir)
