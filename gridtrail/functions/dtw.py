@@ -24,34 +24,113 @@ def distances_to_routes(a: np.ndarray, routes: np.ndarray, lengths: np.ndarray)
     ``routes`` is an ``(R, M)`` array of route values padded on the right
     (padding is never read into a result), ``lengths`` the true length of
     each route.  Returns ``R`` distances; NaN where ``a`` or a route is empty.
+
+    Three diagonal buffers are rotated; each step writes its diagonal's cells
+    and resets the two cells just outside it, which are the only other cells
+    the next two steps read, so no buffer is ever refilled whole.
     """
     n = len(a)
     r_count, m_max = routes.shape if routes.ndim == 2 else (0, 0)
     out = np.full(r_count, np.nan)
     if n == 0 or r_count == 0 or m_max == 0:
         return out
-    inf = np.inf
-    # Diagonal arrays are indexed by i + 1; index 0 is a permanent +inf sentinel.
-    prev2 = np.full((r_count, m_max + 1), inf)
-    prev1 = np.full((r_count, m_max + 1), inf)
+    a = np.ascontiguousarray(a, dtype=float)
+    routes = np.ascontiguousarray(routes, dtype=float)
+    # Diagonal buffers are indexed by i + 1; cells outside a diagonal hold +inf.
+    bufs = [np.full((r_count, m_max + 2), np.inf) for _ in range(3)]
     finish = lengths + n - 2  # diagonal holding D(m-1, n-1) per route
-    for d in range(m_max + n - 1):
+    pending = lengths > 0
+    last_diag = int(finish[pending].max()) if pending.any() else -1
+    for d in range(min(m_max + n - 1, last_diag + 1)):
+        prev2, prev1, cur = bufs[(d + 1) % 3], bufs[(d + 2) % 3], bufs[d % 3]
         i_lo = max(0, d - n + 1)
         i_hi = min(d, m_max - 1)
-        i = np.arange(i_lo, i_hi + 1)
-        j = d - i
-        cost = routes[:, i] - a[j]
-        cost = cost * cost
+        cost = routes[:, i_lo : i_hi + 1] - a[d - i_hi : d - i_lo + 1][::-1]
+        cost *= cost
         if d == 0:
-            best = np.zeros_like(cost)
+            cur[:, 1] = cost[:, 0]
         else:
-            best = np.minimum(np.minimum(prev2[:, i], prev1[:, i]), prev1[:, i + 1])
-        cur = np.full((r_count, m_max + 1), inf)
-        cur[:, i + 1] = cost + best
-        done = np.nonzero((finish == d) & (lengths > 0))[0]
+            best = np.minimum(prev2[:, i_lo : i_hi + 1], prev1[:, i_lo : i_hi + 1])
+            np.minimum(best, prev1[:, i_lo + 1 : i_hi + 2], out=best)
+            np.add(cost, best, out=cur[:, i_lo + 1 : i_hi + 2])
+        cur[:, i_lo] = np.inf
+        cur[:, i_hi + 2] = np.inf
+        done = np.nonzero(pending & (finish == d))[0]
         if done.size:
             out[done] = cur[done, lengths[done]]
-        prev2, prev1 = prev1, cur
+    return out
+
+
+# Trips scored together in one vectorised sweep, and how unequal their
+# lengths may be (padding cells are computed but never read into a result).
+TRIP_GROUP = 32
+LENGTH_SLACK = 1.5
+
+
+def _group_distances(trips: list[np.ndarray], routes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``(len(trips), R)`` distances of non-empty trips of similar length."""
+    g = len(trips)
+    r_count, m_max = routes.shape
+    n_t = np.array([len(t) for t in trips])
+    n_max = int(n_t.max())
+    a = np.zeros((g, n_max))
+    for k, t in enumerate(trips):
+        a[k, : len(t)] = t
+    out = np.full((g, r_count), np.nan)
+    bufs = [np.full((g, r_count, m_max + 2), np.inf) for _ in range(3)]
+    finish = n_t[:, None] + lengths[None, :] - 2
+    pending = np.broadcast_to(lengths[None, :] > 0, finish.shape)
+    if not pending.any():
+        return out
+    last_diag = int(finish[pending].max())
+    route_rows = routes[None, :, :]
+    for d in range(last_diag + 1):
+        prev2, prev1, cur = bufs[(d + 1) % 3], bufs[(d + 2) % 3], bufs[d % 3]
+        i_lo = max(0, d - n_max + 1)
+        i_hi = min(d, m_max - 1)
+        cost = route_rows[:, :, i_lo : i_hi + 1] - a[:, d - i_hi : d - i_lo + 1][:, None, ::-1]
+        cost *= cost
+        if d == 0:
+            cur[:, :, 1] = cost[:, :, 0]
+        else:
+            best = np.minimum(prev2[:, :, i_lo : i_hi + 1], prev1[:, :, i_lo : i_hi + 1])
+            np.minimum(best, prev1[:, :, i_lo + 1 : i_hi + 2], out=best)
+            np.add(cost, best, out=cur[:, :, i_lo + 1 : i_hi + 2])
+        cur[:, :, i_lo] = np.inf
+        cur[:, :, i_hi + 2] = np.inf
+        tt, rr = np.nonzero(pending & (finish == d))
+        if tt.size:
+            out[tt, rr] = cur[tt, rr, lengths[rr]]
+    return out
+
+
+def distances_for_trips(
+    trips: list[np.ndarray], routes: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """``(len(trips), R)`` DTW distances of many trips to every route.
+
+    Trips are sorted by length and swept in groups of similar length, so one
+    vectorised anti-diagonal step advances up to ``TRIP_GROUP`` trips against
+    all routes at once.  Empty trips give NaN rows.  Every cell is computed
+    with the same operations as the cell-by-cell recurrence.
+    """
+    out = np.full((len(trips), routes.shape[0] if routes.ndim == 2 else 0), np.nan)
+    if out.size == 0 or routes.shape[1] == 0:
+        return out
+    order = sorted((k for k, t in enumerate(trips) if len(t)), key=lambda k: len(trips[k]))
+    start = 0
+    while start < len(order):
+        stop = start + 1
+        n_min = len(trips[order[start]])
+        while (
+            stop < len(order)
+            and stop - start < TRIP_GROUP
+            and len(trips[order[stop]]) <= LENGTH_SLACK * n_min + 8
+        ):
+            stop += 1
+        members = order[start:stop]
+        out[members] = _group_distances([trips[k] for k in members], routes, lengths)
+        start = stop
     return out
 
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtrail.functions.dtw import distances_to_routes, warping_path
+from gridtrail.functions.dtw import distances_for_trips, warping_path
 
 # Most route points broadcast to tasks at once (values of both axes).
 MAX_BROADCAST_POINTS = 2_000_000
@@ -78,24 +78,28 @@ def _distance_batches(chunk_bc):
         ids = np.array([r[0] for r in chunk], dtype=np.int64)
         axes = {"lat": _padded([r[1] for r in chunk]), "lon": _padded([r[2] for r in chunk])}
         for batch in batches:
-            out_trip, out_route, out_axis, out_dist = [], [], [], []
-            for trip_id, plat, plon in zip(batch["trip_id"], batch["path_lat"], batch["path_lon"]):
-                for axis, path in (("lat", plat), ("lon", plon)):
-                    a = np.asarray(path if path is not None else [], dtype=float)
-                    mat, lengths = axes[axis]
-                    dist = distances_to_routes(a, mat, lengths)
-                    out_trip.extend([trip_id] * len(ids))
-                    out_route.extend(ids.tolist())
-                    out_axis.extend([axis] * len(ids))
-                    out_dist.extend(np.where(np.isnan(dist), None, dist).tolist())
-            yield pd.DataFrame(
-                {
-                    "trip_id": out_trip,
-                    "route_id": pd.array(out_route, dtype="int64"),
-                    "axis": out_axis,
-                    "distance": pd.array(out_dist, dtype="float64"),
-                }
-            )
+            trip_ids = batch["trip_id"].tolist()
+            frames = []
+            for axis, column in (("lat", "path_lat"), ("lon", "path_lon")):
+                paths = [
+                    np.asarray(p if p is not None else [], dtype=float) for p in batch[column]
+                ]
+                mat, lengths = axes[axis]
+                dist = distances_for_trips(paths, mat, lengths)
+                flat = dist.reshape(-1)
+                frames.append(
+                    pd.DataFrame(
+                        {
+                            "trip_id": np.repeat(np.array(trip_ids, dtype=object), len(ids)),
+                            "route_id": pd.array(np.tile(ids, len(trip_ids)), dtype="int64"),
+                            "axis": axis,
+                            "distance": pd.array(
+                                np.where(np.isnan(flat), None, flat).tolist(), dtype="float64"
+                            ),
+                        }
+                    )
+                )
+            yield pd.concat(frames, ignore_index=True)
 
     return score
 

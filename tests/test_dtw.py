@@ -9,7 +9,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridtrail.functions.dtw import cost_matrix, distances_to_routes, warping_path
+from gridtrail.functions.dtw import cost_matrix, distances_for_trips, distances_to_routes, warping_path
 from gridtrail.operators import similarity
 
 
@@ -106,3 +106,17 @@ def test_routes_are_processed_in_chunks_when_large(spark):
     chunked = sorted(map(tuple, similarity.dtw_distances(paths, routes, max_points=10).collect()))
     assert len(similarity.route_chunks(routes, max_points=10)) > 1
     assert whole == chunked
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.lists(st.integers(-3, 3).map(float), max_size=12), min_size=1, max_size=40), st.lists(values, min_size=1, max_size=4))
+def test_batched_sweep_equals_one_trip_at_a_time(trips, routes):
+    width = max(len(r) for r in routes)
+    mat = np.zeros((len(routes), width))
+    for k, r in enumerate(routes):
+        mat[k, : len(r)] = r
+    lengths = np.array([len(r) for r in routes])
+    batched = distances_for_trips([np.array(t) for t in trips], mat, lengths)
+    for k, t in enumerate(trips):
+        single = distances_to_routes(np.array(t), mat, lengths)
+        assert np.array_equal(batched[k], single, equal_nan=True)
