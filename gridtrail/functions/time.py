@@ -38,3 +38,20 @@ def elapsed(start: Column | str, end: Column | str) -> Column:
     intervals compare directly with :func:`seconds`.
     """
     return _col(end) - _col(start)
+
+
+def _fraction(t: Column) -> Column:
+    """Sub-second part of a timestamp as an exact decimal."""
+    return F.date_part(F.lit("SECOND"), t) - F.second(t)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in seconds as a double.
+
+    Whole seconds and sub-second parts are subtracted separately (as an
+    integer and an exact decimal), so the difference keeps microsecond
+    precision however far the timestamps are from the epoch.
+    """
+    s, e = _col(start), _col(end)
+    whole = (epoch_seconds(e) - epoch_seconds(s)).cast("decimal(20,6)")
+    return (whole + (_fraction(e) - _fraction(s))).cast("double")

@@ -8,7 +8,17 @@ from __future__ import annotations
 
 import pytest
 
-from gridtrail.plans import features, quality, reference_sql, sectors, trips
+from gridtrail.plans import (
+    features,
+    incremental,
+    models,
+    motion,
+    quality,
+    reference_sql,
+    sectors,
+    trips,
+    uploads,
+)
 from gridtrail.testing import duckdb_rows, first_difference, spark_rows
 
 JOBS = {
@@ -51,14 +61,23 @@ JOBS = {
     "middle_window": features.middle_window,
     "centred_middle_window": features.centred_middle_window,
     "fixed_length_features": features.fixed_length_features,
+    "csv_ping_scan": uploads.csv_ping_scan,
+    "csv_line_quarantine": uploads.csv_line_quarantine,
+    "csv_header_report": uploads.csv_header_report,
+    "csv_length_profile": uploads.csv_length_profile,
+    "training_examples": models.training_examples,
+    "three_way_split": models.three_way_split,
+    "mean_baseline_metrics": models.mean_baseline_metrics,
+    "regression_metrics": models.regression_metrics,
+    "trip_speed_profile": motion.trip_speed_profile,
+    "dwell_cells": motion.dwell_cells,
+    "csv_ingest_job": incremental.csv_ingest_job,
+    "incremental_trip_upsert": incremental.incremental_trip_upsert,
 }
 
 
 def test_every_reference_sql_has_a_job():
-    assert set(reference_sql.available()) <= set(JOBS) | set(EXTRA_JOBS)
-
-
-EXTRA_JOBS: dict = {}
+    assert set(reference_sql.available()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
