@@ -32,8 +32,16 @@ MODEL_KINDS = ("forest", "gbt")
 
 # Concurrent fits.  A fit on a small example table is a chain of short jobs
 # whose time is mostly scheduling latency, so many fits in flight keep the
-# cluster busy; on large tables each fit's own jobs fill it anyway.
+# cluster busy; on large tables each fit's own jobs fill the cluster and
+# caches its own copy of the data, so few run at once.
 FIT_PARALLELISM = 32
+LARGE_FIT_PARALLELISM = 4
+LARGE_TRAINING_ROWS = 1_000_000
+
+
+def fit_parallelism(n_train: int) -> int:
+    """How many fits to run at once for a training set of ``n_train`` rows."""
+    return FIT_PARALLELISM if n_train < LARGE_TRAINING_ROWS else LARGE_FIT_PARALLELISM
 
 
 def make_regressor(kind: str, seed: int = MODEL_SEED):
@@ -149,7 +157,7 @@ def prefix_sweep(
     trips_with_split: DataFrame,
     fronts: range,
     seed: int = MODEL_SEED,
-    parallelism: int = FIT_PARALLELISM,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Repeat the four-model comparison for every prefix length in ``fronts``.
 
@@ -199,6 +207,8 @@ def prefix_sweep(
         m = scored.agg(rmse(e).alias("rmse"), r2(e, F.col("label")).alias("r2")).first()
         return row[:5] + (m["rmse"], m["r2"])
 
+    if parallelism is None:
+        parallelism = fit_parallelism(max(n for n, _ in counts.values()))
     try:
         rows = _run(tasks, run, parallelism)
     finally:
