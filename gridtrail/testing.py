@@ -1,7 +1,7 @@
 """Helpers to compare a Spark result with a DuckDB reference query.
 
-Rows are normalised (floats rounded, arrays and structs turned into tuples,
-timestamps kept) and compared as sorted multisets, so the comparison ignores
+Rows are normalised (floats rounded to ``SIGNIFICANT_DIGITS`` significant
+digits, arrays and structs turned into tuples, timestamps kept) and compared as sorted multisets, so the comparison ignores
 row order but not repeats.
 """
 
@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-FLOAT_DIGITS = 9
+SIGNIFICANT_DIGITS = 10
 
 
 def _norm(v):
@@ -26,7 +26,7 @@ def _norm(v):
             return (2, "nan")
         if math.isinf(v):
             return (2, "inf" if v > 0 else "-inf")
-        return (3, round(v, FLOAT_DIGITS) + 0.0)
+        return (3, float(f"{v:.{SIGNIFICANT_DIGITS}g}") + 0.0)
     if isinstance(v, int):
         return (3, float(v))
     if isinstance(v, _dt.datetime):
