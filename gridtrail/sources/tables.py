@@ -62,13 +62,16 @@ def new_version_name(order: int | None = None) -> str:
     return f"version={stamp:020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _glob(spark: SparkSession, pattern: str) -> list:
+    fs, jpath = _fs(spark, pattern)
+    found = fs.globStatus(jpath)
+    return list(found) if found is not None else []
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[str]:
-    """Committed version folders of a table, oldest first."""
-    out = []
-    for name in list_subdirs(spark, table):
-        if name.startswith("version=") and path_exists(spark, f"{table}/{name}/{SUCCESS_MARKER}"):
-            out.append(name)
-    return out
+    """Committed version folders of a table, oldest first (one listing call)."""
+    markers = _glob(spark, f"{table}/version=*/{SUCCESS_MARKER}")
+    return sorted(st.getPath().getParent().getName() for st in markers)
 
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
@@ -101,3 +104,44 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
     """Publish ``df`` as the new content of ``table`` and return it read back."""
     path = write_version(df, table)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_partitions(
+    df: DataFrame, table: str, column: str, order: int | None = None, spread: str | None = None
+) -> str:
+    """Write ``df`` as a new version holding only the ``column`` partitions it has rows for.
+
+    Rows are hashed on the partition column (and ``spread``, so one large
+    partition still spreads over many tasks); adaptive execution merges
+    small results, so a small batch writes one file per partition.
+    """
+    keys = [column] + ([spread] if spread else [])
+    return write_version(df.repartition(*keys), table, order=order, partition_by=[column])
+
+
+def partition_paths(spark: SparkSession, table: str, column: str, values=None) -> list[str]:
+    """Folders of the newest committed version of each partition of ``table``.
+
+    A table written with :func:`write_partitions` is the union, per
+    partition value, of that value's latest version; ``values`` restricts the
+    result to some partition values.
+    """
+    wanted = None if values is None else {f"{column}={v}" for v in values}
+    committed = set(committed_versions(spark, table))
+    latest: dict[str, tuple[str, str]] = {}
+    for st in _glob(spark, f"{table}/version=*/{column}=*"):
+        part = st.getPath().getName()
+        version = st.getPath().getParent().getName()
+        if version not in committed or (wanted is not None and part not in wanted):
+            continue
+        if part not in latest or version > latest[part][0]:
+            latest[part] = (version, f"{table}/{version}/{part}")
+    return [latest[k][1] for k in sorted(latest)]
+
+
+def read_partitions(spark: SparkSession, table: str, column: str, schema, values=None) -> DataFrame:
+    """The current rows of a partitioned table (without the partition column)."""
+    paths = partition_paths(spark, table, column, values)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

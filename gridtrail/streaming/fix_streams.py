@@ -11,7 +11,8 @@ restarts neither lose nor repeat anything.
 
 State is kept per ``(trip, time chunk)`` rather than per trip, so a trip
 that spans a month never becomes one huge state value, and a late fix only
-rewrites the chunk it falls into.
+rewrites the chunk it falls into.  Chunk tables are partitioned by day and
+a micro-batch rewrites only the days it touches.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridtrail.config import CHUNK_SECONDS
+from gridtrail.config import CHUNK_SECONDS, DEFAULT_GRID
+from gridtrail.functions.grid import cell_index
 from gridtrail.operators import profile, quality, trips
 from gridtrail.sources import tables
 from gridtrail.sources.pings import PINGS_SCHEMA, clean_fixes, fix_order_key
@@ -114,9 +116,15 @@ def start_destination_labels(
 
 # --- trip chunks (assembly and length profile) ---------------------------------------
 
+SECONDS_PER_DAY = 86400
+
 
 def chunk_state(fixes: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Streaming aggregate: the fixes of each ``(trip_id, chunk)`` seen so far."""
+    """Streaming aggregate: the fixes of each ``(trip_id, chunk)`` seen so far.
+
+    In update mode every micro-batch emits the complete fix list of each
+    chunk that received fixes, however late they were.
+    """
     return (
         clean_fixes(fixes)
         .withColumn("chunk", trips.chunk_id(chunk_seconds))
@@ -125,6 +133,41 @@ def chunk_state(fixes: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFra
     )
 
 
+def _day(chunk_seconds: int):
+    return F.floor(F.col("chunk") * F.lit(chunk_seconds) / F.lit(SECONDS_PER_DAY)).cast("long")
+
+
+def _upsert_days(
+    batch: DataFrame, table: str, keys: list[str], batch_id: int, chunk_seconds: int
+) -> None:
+    """Replace the batch's rows in a day-partitioned chunk table.
+
+    Only the days the batch touches are rewritten: fresh data lands in
+    recent days, and a late fix rewrites the one old day it belongs to.
+    """
+    spark = batch.sparkSession
+    dated = batch.withColumn("day", _day(chunk_seconds))
+    days = [r["day"] for r in dated.select("day").distinct().collect()]
+    previous = tables.read_partitions(spark, table, "day", batch.schema, days)
+    kept = previous.join(batch.select(*keys), keys, "left_anti").withColumn("day", _day(chunk_seconds))
+    tables.write_partitions(kept.unionByName(dated), table, "day", order=batch_id, spread="trip_id")
+
+
+def read_chunks(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The current rows of a day-partitioned chunk table."""
+    return tables.read_partitions(spark, table, "day", schema)
+
+
+CHUNK_TABLE_SCHEMA = (
+    "trip_id string, chunk long, "
+    "points array<struct<ts: timestamp_ntz, seq: bigint, lat: double, lon: double>>"
+)
+CHUNK_SUMMARY_SCHEMA = (
+    "trip_id string, chunk long, first struct<y: int, x: int>, last struct<y: int, x: int>, "
+    "inner_changes bigint"
+)
+
+
 def chunks_to_fixes(chunks: DataFrame) -> DataFrame:
     """Fixes ``trip_id, ts, seq, lat, lon`` back from a chunk table."""
     return chunks.select("trip_id", F.inline("points"))
@@ -135,47 +178,97 @@ def assemble_from_chunks(chunks: DataFrame) -> DataFrame:
     return trips.trip_arrays(chunks_to_fixes(chunks))
 
 
+def summarize_chunk_points(chunks: DataFrame, grid=DEFAULT_GRID) -> DataFrame:
+    """Cell summary of each chunk from its full fix list.
+
+    ``first`` and ``last`` are the cells of the chunk's first and last fix
+    and ``inner_changes`` counts fixes after the first whose cell differs
+    from the previous fix's; all computed with array functions on the row.
+    """
+    pts = F.sort_array("points")
+    cells = F.transform(
+        pts,
+        lambda p: F.struct(
+            cell_index(p["lat"], grid.scale).alias("y"), cell_index(p["lon"], grid.scale).alias("x")
+        ),
+    )
+    with_cells = chunks.select("trip_id", "chunk", cells.alias("cells"))
+    n = F.size("cells")
+    changes = F.size(
+        F.filter(
+            F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
+            lambda i: (i <= n)
+            & ~F.element_at("cells", i).eqNullSafe(F.element_at("cells", i - 1)),
+        )
+    )
+    return with_cells.select(
+        "trip_id",
+        "chunk",
+        F.element_at("cells", 1).alias("first"),
+        F.element_at("cells", -1).alias("last"),
+        changes.cast("long").alias("inner_changes"),
+    )
+
+
+def lengths_from_summaries(summaries: DataFrame) -> DataFrame:
+    """``trip_id, length`` from the chunk summaries of whole trips."""
+    linked = trips.link_chunks(summaries)
+    return linked.groupBy("trip_id").agg(
+        (F.sum("inner_changes") + F.count_if("boundary_change")).cast("int").alias("length")
+    )
+
+
 def start_trip_assembly(
-    fixes: DataFrame, chunk_table: str, checkpoint: str, trigger: dict
+    fixes: DataFrame,
+    chunk_table: str,
+    checkpoint: str,
+    trigger: dict,
+    chunk_seconds: int = CHUNK_SECONDS,
 ) -> StreamingQuery:
-    """Keep every trip's fixes, chunk by chunk, in an upserted chunk table."""
+    """Keep every trip's fixes, chunk by chunk, in a day-partitioned chunk table."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _upsert(batch, chunk_table, ["trip_id", "chunk"], batch_id)
+        batch = batch.persist()
+        try:
+            _upsert_days(batch, chunk_table, ["trip_id", "chunk"], batch_id, chunk_seconds)
+        finally:
+            batch.unpersist()
 
-    return _start(chunk_state(fixes), checkpoint, publish, trigger)
+    return _start(chunk_state(fixes, chunk_seconds), checkpoint, publish, trigger)
 
 
 def start_length_profile(
     fixes: DataFrame,
-    chunk_table: str,
+    summary_table: str,
     length_table: str,
     profile_table: str,
     checkpoint: str,
     trigger: dict,
+    chunk_seconds: int = CHUNK_SECONDS,
 ) -> StreamingQuery:
     """Keep the trip length profile current while late fixes revise trips.
 
-    Per micro-batch: upsert the changed chunks, recompute the lengths of
-    the trips they belong to from all their chunks, upsert those lengths,
-    and publish the profile of all trip lengths as a new version.
+    Per micro-batch: summarise the changed chunks from their fix lists and
+    upsert those summaries (a few values per chunk, day-partitioned); relink
+    the chunk summaries of the touched trips to recompute their lengths;
+    upsert the lengths; publish the profile of all lengths as a new version.
+    Stored fixes are never re-read.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        summaries = summarize_chunk_points(batch).persist()
         try:
-            _upsert(batch, chunk_table, ["trip_id", "chunk"], batch_id)
-            chunks = tables.read_table(spark, chunk_table)
-            touched = batch.select("trip_id").distinct()
-            changed = chunks.join(touched, "trip_id", "left_semi")
-            lengths = trips.trip_lengths(chunks_to_fixes(changed))
+            _upsert_days(summaries, summary_table, ["trip_id", "chunk"], batch_id, chunk_seconds)
+            touched = summaries.select("trip_id").distinct()
+            current = tables.read_partitions(spark, summary_table, "day", CHUNK_SUMMARY_SCHEMA)
+            lengths = lengths_from_summaries(current.join(touched, "trip_id", "left_semi"))
             _upsert(lengths, length_table, ["trip_id"], batch_id)
             all_lengths = tables.read_table(spark, length_table)
             tables.write_version(
                 profile.length_distribution(all_lengths), profile_table, order=batch_id
             )
         finally:
-            batch.unpersist()
+            summaries.unpersist()
 
-    return _start(chunk_state(fixes), checkpoint, publish, trigger)
+    return _start(chunk_state(fixes, chunk_seconds), checkpoint, publish, trigger)

@@ -42,7 +42,7 @@ def test_streams_match_batch_results_across_a_restart(spark, scratch_dir):
         labels = fix_streams.start_destination_labels(stream, f"{scratch_dir}/labels", f"{scratch_dir}/ck_l", AVAILABLE_NOW)
         assembly = fix_streams.start_trip_assembly(stream, f"{scratch_dir}/chunks", f"{scratch_dir}/ck_a", AVAILABLE_NOW)
         prof = fix_streams.start_length_profile(
-            stream, f"{scratch_dir}/pchunks", f"{scratch_dir}/lengths", f"{scratch_dir}/profile",
+            stream, f"{scratch_dir}/summaries", f"{scratch_dir}/lengths", f"{scratch_dir}/profile",
             f"{scratch_dir}/ck_p", AVAILABLE_NOW,
         )
         quarantine = fix_streams.start_ping_quarantine(
@@ -58,7 +58,7 @@ def test_streams_match_batch_results_across_a_restart(spark, scratch_dir):
     run_all()
     labels = {r["trip_id"]: (r["label_lat"], r["label_lon"]) for r in tables.read_table(spark, f"{scratch_dir}/labels").collect()}
     assert labels == {"a": (34.2105, 108.9205), "b": (34.2505, 108.9505)}
-    chunks = tables.read_table(spark, f"{scratch_dir}/chunks")
+    chunks = fix_streams.read_chunks(spark, f"{scratch_dir}/chunks", fix_streams.CHUNK_TABLE_SCHEMA)
     got = sorted(map(tuple, fix_streams.assemble_from_chunks(chunks).collect()))
     assert got == _expected_arrays(spark, FEED)
     all_rows = [r for b in FEED for r in b]
