@@ -68,7 +68,13 @@ LENGTH_SLACK = 1.5
 
 
 def _group_distances(trips: list[np.ndarray], routes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``(len(trips), R)`` distances of non-empty trips of similar length."""
+    """``(len(trips), R)`` distances of non-empty trips of similar length.
+
+    ``routes`` must be sorted by length, longest first: a diagonal whose
+    cells all lie beyond a route's end cannot reach that route's result, so
+    each step only advances the prefix of routes still longer than the
+    diagonal's first row.
+    """
     g = len(trips)
     r_count, m_max = routes.shape
     n_t = np.array([len(t) for t in trips])
@@ -84,21 +90,26 @@ def _group_distances(trips: list[np.ndarray], routes: np.ndarray, lengths: np.nd
         return out
     last_diag = int(finish[pending].max())
     route_rows = routes[None, :, :]
+    # Number of routes longer than i, for every row i (lengths sorted descending).
+    longer = np.searchsorted(-lengths, -np.arange(m_max + 1), side="left")
     for d in range(last_diag + 1):
         prev2, prev1, cur = bufs[(d + 1) % 3], bufs[(d + 2) % 3], bufs[d % 3]
         i_lo = max(0, d - n_max + 1)
         i_hi = min(d, m_max - 1)
-        cost = route_rows[:, :, i_lo : i_hi + 1] - a[:, d - i_hi : d - i_lo + 1][:, None, ::-1]
+        r = int(longer[i_lo])
+        if r == 0:
+            break
+        cost = route_rows[:, :r, i_lo : i_hi + 1] - a[:, d - i_hi : d - i_lo + 1][:, None, ::-1]
         cost *= cost
         if d == 0:
-            cur[:, :, 1] = cost[:, :, 0]
+            cur[:, :r, 1] = cost[:, :, 0]
         else:
-            best = np.minimum(prev2[:, :, i_lo : i_hi + 1], prev1[:, :, i_lo : i_hi + 1])
-            np.minimum(best, prev1[:, :, i_lo + 1 : i_hi + 2], out=best)
-            np.add(cost, best, out=cur[:, :, i_lo + 1 : i_hi + 2])
-        cur[:, :, i_lo] = np.inf
-        cur[:, :, i_hi + 2] = np.inf
-        tt, rr = np.nonzero(pending & (finish == d))
+            best = np.minimum(prev2[:, :r, i_lo : i_hi + 1], prev1[:, :r, i_lo : i_hi + 1])
+            np.minimum(best, prev1[:, :r, i_lo + 1 : i_hi + 2], out=best)
+            np.add(cost, best, out=cur[:, :r, i_lo + 1 : i_hi + 2])
+        cur[:, :r, i_lo] = np.inf
+        cur[:, :r, i_hi + 2] = np.inf
+        tt, rr = np.nonzero(pending[:, :r] & (finish[:, :r] == d))
         if tt.size:
             out[tt, rr] = cur[tt, rr, lengths[rr]]
     return out
@@ -117,6 +128,9 @@ def distances_for_trips(
     out = np.full((len(trips), routes.shape[0] if routes.ndim == 2 else 0), np.nan)
     if out.size == 0 or routes.shape[1] == 0:
         return out
+    by_length = np.argsort(-lengths, kind="stable")
+    routes, lengths = routes[by_length], lengths[by_length]
+    sorted_out = np.full_like(out, np.nan)
     order = sorted((k for k, t in enumerate(trips) if len(t)), key=lambda k: len(trips[k]))
     start = 0
     while start < len(order):
@@ -129,8 +143,9 @@ def distances_for_trips(
         ):
             stop += 1
         members = order[start:stop]
-        out[members] = _group_distances([trips[k] for k in members], routes, lengths)
+        sorted_out[members] = _group_distances([trips[k] for k in members], routes, lengths)
         start = stop
+    out[:, by_length] = sorted_out
     return out
 
 

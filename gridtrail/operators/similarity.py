@@ -78,15 +78,12 @@ def _distance_batches(chunk_bc):
         ids = np.array([r[0] for r in chunk], dtype=np.int64)
         axes = {"lat": _padded([r[1] for r in chunk]), "lon": _padded([r[2] for r in chunk])}
         for batch in batches:
-            trip_ids = batch["trip_id"].tolist()
             frames = []
-            for axis, column in (("lat", "path_lat"), ("lon", "path_lon")):
-                paths = [
-                    np.asarray(p if p is not None else [], dtype=float) for p in batch[column]
-                ]
+            for axis, rows in batch.groupby("axis", sort=False):
+                trip_ids = rows["trip_id"].tolist()
+                paths = [np.asarray(p if p is not None else [], dtype=float) for p in rows["path"]]
                 mat, lengths = axes[axis]
-                dist = distances_for_trips(paths, mat, lengths)
-                flat = dist.reshape(-1)
+                flat = distances_for_trips(paths, mat, lengths).reshape(-1)
                 frames.append(
                     pd.DataFrame(
                         {
@@ -99,7 +96,8 @@ def _distance_batches(chunk_bc):
                         }
                     )
                 )
-            yield pd.concat(frames, ignore_index=True)
+            if frames:
+                yield pd.concat(frames, ignore_index=True)
 
     return score
 
@@ -124,7 +122,18 @@ def dtw_distances(
     empty or null.
     """
     spark = paths.sparkSession
-    spread = _spread(paths.select("trip_id", "path_lat", "path_lon"))
+    # One row per trip and axis, so the two axes of a long trip run in
+    # different tasks.
+    per_axis = paths.select(
+        "trip_id",
+        F.inline(
+            F.array(
+                F.struct(F.lit("lat").alias("axis"), F.col("path_lat").alias("path")),
+                F.struct(F.lit("lon").alias("axis"), F.col("path_lon").alias("path")),
+            )
+        ),
+    )
+    spread = _spread(per_axis)
     parts = []
     for chunk in route_chunks(routes, max_points):
         bc = spark.sparkContext.broadcast(chunk)
