@@ -47,7 +47,7 @@ def _midpoint(a: Column) -> Column:
 
 
 def middle_window_parts(arr: Column | str, middle: int) -> Column:
-    """The middle window as defined by the original experiment.
+    """The default middle window of the destination features.
 
     Positions ``m-q .. m-1``, then ``m``, then ``m-q+2 .. m+1``: for ``q >= 2``
     the right part starts before the centre and repeats elements (over

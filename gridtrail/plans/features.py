@@ -37,7 +37,7 @@ def back_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def middle_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Entries around the path midpoint, with the original repeated centre."""
+    """Entries around the path midpoint, with the repeated centre of the default middle window."""
     return _per_axis(spark, tables_dir, lambda a: windows.middle_window(a, MIDDLE_SIZE))
 
 
