@@ -159,22 +159,68 @@ def trip_rollup(
     the optimizer, so callers select only what they need.
     """
     cells = with_cells(fixes, grid)
-    linked = link_chunks(
-        chunk_summaries(cells, chunk_seconds, with_entries=with_path, extra_aggs=extra_chunk_aggs)
+    summaries = chunk_summaries(
+        cells, chunk_seconds, with_entries=with_path, extra_aggs=extra_chunk_aggs
     )
+    return rollup_chunks(summaries, extra_trip_aggs)
+
+
+def rollup_chunks(summaries: DataFrame, extra_trip_aggs: list[Column] | None = None) -> DataFrame:
+    """Trips from their chunk summaries (see :func:`trip_rollup` for the columns).
+
+    The summaries of a trip must all be present; they may come from a
+    stored table, so a trip can be re-rolled after some of its chunks change
+    without touching its fixes.
+    """
+    linked = link_chunks(summaries)
     aggs = [
         F.min_by(F.col("first"), F.col("chunk")).alias("first"),
         F.max_by(F.col("last"), F.col("chunk")).alias("last"),
         F.sum("n_fixes").alias("n_fixes"),
         (F.sum("inner_changes") + F.count_if("boundary_change")).cast("int").alias("length"),
     ]
-    if with_path:
+    if "entries" in linked.columns:
         chunks = F.sort_array(F.collect_list(F.struct("chunk", "entries")))
         aggs.append(F.flatten(F.transform(chunks, lambda c: c["entries"])).alias("path"))
     aggs.extend(extra_trip_aggs or [])
     return linked.groupBy("trip_id").agg(*aggs)
 
 
+def chunk_day(chunk_seconds: int = CHUNK_SECONDS) -> Column:
+    """The calendar day (days since 1970-01-01) a chunk starts in."""
+    return F.floor(F.col("chunk") * F.lit(int(chunk_seconds)) / F.lit(86400)).cast("long")
+
+
+def summary_chunks(
+    fixes: DataFrame, grid: Grid = DEFAULT_GRID, chunk_seconds: int = CHUNK_SECONDS
+) -> DataFrame:
+    """Chunk summaries carrying what a trip summary needs (adds ``in_grid_fixes``)."""
+    return chunk_summaries(
+        with_cells(fixes, grid),
+        chunk_seconds,
+        extra_aggs=[F.count_if(in_grid("y", "x", grid)).cast("long").alias("in_grid_fixes")],
+    )
+
+
+def trip_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary row per trip from :func:`summary_chunks` rows.
+
+    Columns: ``trip_id, n_fixes, first_ts, last_ts, length, in_grid_fixes,
+    label_lat, label_lon``.
+    """
+    rolled = rollup_chunks(summaries, [F.sum("in_grid_fixes").alias("in_grid_fixes")])
+    return rolled.select(
+        "trip_id",
+        F.col("n_fixes").cast("long").alias("n_fixes"),
+        F.col("first.ts").alias("first_ts"),
+        F.col("last.ts").alias("last_ts"),
+        "length",
+        F.col("in_grid_fixes").cast("long").alias("in_grid_fixes"),
+        F.col("last.lat").alias("label_lat"),
+        F.col("last.lon").alias("label_lon"),
+    )
+
+
 def path_axes(path: Column | str, grid: Grid = DEFAULT_GRID) -> tuple[Column, Column]:
     """Project a path of entries onto per-axis arrays of cell corners in degrees."""
     p = F.col(path) if isinstance(path, str) else path

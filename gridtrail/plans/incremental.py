@@ -11,14 +11,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtrail.plans.trips import pings_path, summarize_trips
+from gridtrail.plans.trips import pings_path
 from gridtrail.plans.uploads import load_lines
 from gridtrail.sources import tables
 from gridtrail.sources.pings import read_pings
 from gridtrail.streaming import incremental
 
 # Bumped when the layout of the loaded tables changes.
-LAYOUT = "v1"
+LAYOUT = "v2"
 
 
 def _input_key(tables_dir: str) -> str:
@@ -35,4 +35,4 @@ def incremental_trip_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert a stored trip summary table with each arrival day's fixes, restart-safe."""
     table = tables.table_dir(spark, f"trip_summary_daily/{_input_key(tables_dir)}")
     pings = read_pings(spark, pings_path(tables_dir))
-    return incremental.upsert_daily_summaries(pings, table, summarize_trips)
+    return incremental.upsert_daily_summaries(pings, table)

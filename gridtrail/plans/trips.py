@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtrail.config import DEFAULT_GRID, MIN_TRAINING_LENGTH
-from gridtrail.functions.grid import in_grid
 from gridtrail.operators import profile, trips
 from gridtrail.sources import tables
 from gridtrail.sources.pings import clean_fixes, project_fixes, read_pings
@@ -135,18 +134,4 @@ def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summarize_trips(fixes: DataFrame) -> DataFrame:
     """Per-trip summary of a set of clean fixes."""
-    rolled = trips.trip_rollup(
-        fixes,
-        extra_chunk_aggs=[F.count_if(in_grid("y", "x", DEFAULT_GRID)).alias("in_grid_fixes")],
-        extra_trip_aggs=[F.sum("in_grid_fixes").alias("in_grid_fixes")],
-    )
-    return rolled.select(
-        "trip_id",
-        F.col("n_fixes").cast("long").alias("n_fixes"),
-        F.col("first.ts").alias("first_ts"),
-        F.col("last.ts").alias("last_ts"),
-        "length",
-        F.col("in_grid_fixes").cast("long").alias("in_grid_fixes"),
-        F.col("last.lat").alias("label_lat"),
-        F.col("last.lon").alias("label_lon"),
-    )
+    return trips.trip_summaries(trips.summary_chunks(fixes))

@@ -116,9 +116,6 @@ def start_destination_labels(
 
 # --- trip chunks (assembly and length profile) ---------------------------------------
 
-SECONDS_PER_DAY = 86400
-
-
 def chunk_state(fixes: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Streaming aggregate: the fixes of each ``(trip_id, chunk)`` seen so far.
 
@@ -133,11 +130,7 @@ def chunk_state(fixes: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFra
     )
 
 
-def _day(chunk_seconds: int):
-    return F.floor(F.col("chunk") * F.lit(chunk_seconds) / F.lit(SECONDS_PER_DAY)).cast("long")
-
-
-def _upsert_days(
+def upsert_chunk_days(
     batch: DataFrame, table: str, keys: list[str], batch_id: int, chunk_seconds: int
 ) -> None:
     """Replace the batch's rows in a day-partitioned chunk table.
@@ -146,10 +139,12 @@ def _upsert_days(
     recent days, and a late fix rewrites the one old day it belongs to.
     """
     spark = batch.sparkSession
-    dated = batch.withColumn("day", _day(chunk_seconds))
+    dated = batch.withColumn("day", trips.chunk_day(chunk_seconds))
     days = [r["day"] for r in dated.select("day").distinct().collect()]
     previous = tables.read_partitions(spark, table, "day", batch.schema, days)
-    kept = previous.join(batch.select(*keys), keys, "left_anti").withColumn("day", _day(chunk_seconds))
+    kept = previous.join(batch.select(*keys), keys, "left_anti").withColumn(
+        "day", trips.chunk_day(chunk_seconds)
+    )
     tables.write_partitions(kept.unionByName(dated), table, "day", order=batch_id, spread="trip_id")
 
 
@@ -230,7 +225,7 @@ def start_trip_assembly(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            _upsert_days(batch, chunk_table, ["trip_id", "chunk"], batch_id, chunk_seconds)
+            upsert_chunk_days(batch, chunk_table, ["trip_id", "chunk"], batch_id, chunk_seconds)
         finally:
             batch.unpersist()
 
@@ -259,7 +254,7 @@ def start_length_profile(
         spark = batch.sparkSession
         summaries = summarize_chunk_points(batch).persist()
         try:
-            _upsert_days(summaries, summary_table, ["trip_id", "chunk"], batch_id, chunk_seconds)
+            upsert_chunk_days(summaries, summary_table, ["trip_id", "chunk"], batch_id, chunk_seconds)
             touched = summaries.select("trip_id").distinct()
             current = tables.read_partitions(spark, summary_table, "day", CHUNK_SUMMARY_SCHEMA)
             lengths = lengths_from_summaries(current.join(touched, "trip_id", "left_semi"))

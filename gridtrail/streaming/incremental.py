@@ -12,10 +12,13 @@ same final table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtrail.config import CHUNK_SECONDS
+from gridtrail.operators import trips
 from gridtrail.sources import csv_lines, tables
 from gridtrail.sources.pings import clean_fixes
 
@@ -122,43 +125,81 @@ def arrival_days(pings: DataFrame) -> list[dt.date]:
     return [r["day"] for r in rows if r["day"] is not None]
 
 
+FIX_STORE_SCHEMA = "trip_id string, ts timestamp_ntz, seq bigint, lat double, lon double, chunk bigint"
+
+
+def _stored_fix_paths(spark: SparkSession, store: str, batches: set[str], days: set[int]) -> list[str]:
+    """Folders of stored fixes for the given fix days, from the given batches only."""
+    out = []
+    for st in tables._glob(spark, f"{store}/batch=*/fix_day=*"):
+        day = st.getPath().getName().split("=", 1)[1]
+        batch = st.getPath().getParent().getName().split("=", 1)[1]
+        if batch in batches and int(day) in days:
+            out.append(f"{store}/batch={batch}/fix_day={day}")
+    return sorted(out)
+
+
 def upsert_daily_summaries(
     pings: DataFrame,
     table: str,
-    summarize,
     stop_after: int | None = None,
+    chunk_seconds: int = CHUNK_SECONDS,
 ) -> DataFrame:
     """Apply each arrival day to the trip summary table at ``table``, oldest first.
 
-    For a day, the trips with fixes arriving that day are recomputed with
-    ``summarize`` from all their fixes that have arrived so far and replace
-    their rows; other rows stay.  Days in the ledger are skipped, so a rerun
-    or a resumed run produces the same table.
+    A day's work grows with that day's arrivals, not with the history:
+
+    1. the day's clean fixes (found by ``recv_ts``) are stored, partitioned
+       by the day of their fix time;
+    2. the time chunks they fall into are re-summarised from the stored
+       fixes of just those fix days;
+    3. the chunk summaries (a few values per chunk) are upserted, and the
+       touched trips are re-rolled from their chunk summaries and replace
+       their rows in the summary table.
+
+    The ledger row for a day is written last; days in the ledger are
+    skipped, and an interrupted day is redone from the committed batches,
+    so a rerun or a resumed run produces the same table.
     """
+    from gridtrail.streaming.fix_streams import upsert_chunk_days
+
     spark = pings.sparkSession
     ledger_path = f"{table}/_ledger"
-    ledger_schema = "day date"
+    ledger_schema = "day date, batch string"
+    store = f"{table}/fixes"
     done_rows = _ledger(spark, ledger_path, ledger_schema)
-    done = set() if done_rows is None else {r["day"] for r in done_rows.collect()}
+    done = {} if done_rows is None else {r["day"]: r["batch"] for r in done_rows.collect()}
     applied = 0
     for day in arrival_days(pings):
         if day in done:
             continue
-        arrived = pings.where(F.to_date("recv_ts") <= F.lit(day))
-        touched = (
-            pings.where(F.to_date("recv_ts") == F.lit(day))
-            .where(F.col("order_id").isNotNull())
-            .select(F.col("order_id").alias("trip_id"))
-            .distinct()
+        batch = f"{day.isoformat()}-{uuid.uuid4().hex[:8]}"
+        arrivals = (
+            clean_fixes(pings.where(F.to_date("recv_ts") == F.lit(day)))
+            .withColumn("chunk", trips.chunk_id(chunk_seconds))
+            .withColumn("fix_day", trips.chunk_day(chunk_seconds))
+        )
+        arrivals.write.partitionBy("fix_day").parquet(f"{store}/batch={batch}")
+        landed = spark.read.parquet(f"{store}/batch={batch}")
+        fix_days = {r["fix_day"] for r in landed.select("fix_day").distinct().collect()}
+        touched_chunks = landed.select("trip_id", "chunk").distinct()
+        paths = _stored_fix_paths(spark, store, set(done.values()) | {batch}, fix_days)
+        fixes = spark.read.schema(FIX_STORE_SCHEMA).parquet(*paths).join(
+            touched_chunks, ["trip_id", "chunk"], "left_semi"
         )
-        fixes = clean_fixes(arrived).join(touched, "trip_id", "left_semi")
-        fresh = summarize(fixes)
+        summaries = trips.summary_chunks(fixes.drop("chunk"), chunk_seconds=chunk_seconds)
+        order = day.toordinal()
+        upsert_chunk_days(summaries, f"{table}/chunks", ["trip_id", "chunk"], order, chunk_seconds)
+        touched = touched_chunks.select("trip_id").distinct()
+        current = tables.read_partitions(spark, f"{table}/chunks", "day", summaries.schema)
+        fresh = trips.trip_summaries(current.join(touched, "trip_id", "left_semi"))
         previous = tables.read_table(spark, f"{table}/data", fresh.schema)
         merged = fresh
         if previous is not None:
             merged = previous.join(touched, "trip_id", "left_anti").unionByName(fresh)
-        tables.write_version(merged, f"{table}/data", order=day.toordinal())
-        spark.createDataFrame([(day,)], ledger_schema).write.mode("append").parquet(ledger_path)
+        tables.write_version(merged, f"{table}/data", order=order)
+        spark.createDataFrame([(day, batch)], ledger_schema).write.mode("append").parquet(ledger_path)
+        done[day] = batch
         applied += 1
         if stop_after is not None and applied >= stop_after:
             raise StopRequested(f"stopped after {applied} days")

@@ -107,9 +107,9 @@ def test_daily_upserts_resume_and_match_a_full_summary(spark, scratch_dir):
     )
     table = f"{scratch_dir}/summary"
     with pytest.raises(incremental.StopRequested):
-        incremental.upsert_daily_summaries(raw, table, summarize_trips, stop_after=1)
-    first = incremental.upsert_daily_summaries(raw, table, summarize_trips)
-    second = incremental.upsert_daily_summaries(raw, table, summarize_trips)
+        incremental.upsert_daily_summaries(raw, table, stop_after=1, chunk_seconds=60)
+    first = incremental.upsert_daily_summaries(raw, table, chunk_seconds=60)
+    second = incremental.upsert_daily_summaries(raw, table, chunk_seconds=60)
     expected = sorted(map(tuple, summarize_trips(clean_fixes(raw)).collect()))
     assert sorted(map(tuple, first.collect())) == expected == sorted(map(tuple, second.collect()))
     assert first.where(F.col("trip_id") == "a").first()["n_fixes"] == 4
