@@ -229,3 +229,19 @@ def alignments(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def route_usage(matches: DataFrame, routes: DataFrame) -> DataFrame:
+    """``route_id, n_trips, mean_distance`` for every route, unmatched routes at 0.
+
+    Counts come from the per-trip matches with a map-side combined
+    aggregation; the route table is small, so joining it keeps every route.
+    """
+    per_route = matches.groupBy("route_id").agg(
+        F.count(F.lit(1)).alias("n_trips"), F.avg("distance").alias("mean_distance")
+    )
+    return routes.select("route_id").join(per_route, "route_id", "left").select(
+        "route_id",
+        F.coalesce(F.col("n_trips"), F.lit(0)).cast("long").alias("n_trips"),
+        "mean_distance",
+    )

@@ -37,3 +37,12 @@ def dtw_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _paths(spark, tables_dir).checkpoint(eager=True)
     matches = similarity.nearest_routes(similarity.dtw_distances(paths, routes), routes)
     return similarity.alignments(paths, matches, routes)
+
+
+def route_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many trips each reference route is the nearest match for, and how closely."""
+    routes = _routes(spark, tables_dir)
+    matches = similarity.nearest_routes(
+        similarity.dtw_distances(_paths(spark, tables_dir), routes), routes
+    )
+    return similarity.route_usage(matches, routes)

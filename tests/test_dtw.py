@@ -92,6 +92,9 @@ def test_empty_inputs_give_null(spark):
         similarity.dtw_distances(paths, routes), routes), routes)
     lat_path = sorted((r["step"], r["i"], r["j"]) for r in steps.where("axis = 'lat'").collect())
     assert lat_path == [(0, 0, 0), (1, 1, 1), (2, 1, 2)]
+    usage = {r["route_id"]: (r["n_trips"], r["mean_distance"]) for r in similarity.route_usage(
+        similarity.nearest_routes(similarity.dtw_distances(paths, routes), routes), routes).collect()}
+    assert usage == {10: (1, 1.0), 11: (0, None), 12: (0, None), 13: (0, None)}
 
 
 def test_routes_are_processed_in_chunks_when_large(spark):
