@@ -1,8 +1,9 @@
 """Helpers to compare a Spark result with a DuckDB reference query.
 
-Rows are normalised (floats rounded to ``SIGNIFICANT_DIGITS`` significant
-digits, arrays and structs turned into tuples, timestamps kept) and compared as sorted multisets, so the comparison ignores
-row order but not repeats.
+Rows are normalised (arrays and structs turned into tuples, timestamps kept)
+and compared as sorted multisets, so the comparison ignores row order but not
+repeats.  Floats sort by a rounded key and compare with a relative
+tolerance, so results that differ only in summation order still match.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-SIGNIFICANT_DIGITS = 10
+SORT_DIGITS = 8
+REL_TOL = 1e-9
+ABS_TOL = 1e-12
 
 
 def _norm(v):
@@ -26,9 +29,9 @@ def _norm(v):
             return (2, "nan")
         if math.isinf(v):
             return (2, "inf" if v > 0 else "-inf")
-        return (3, float(f"{v:.{SIGNIFICANT_DIGITS}g}") + 0.0)
+        return (3, float(f"{v:.{SORT_DIGITS}g}") + 0.0, v)
     if isinstance(v, int):
-        return (3, float(v))
+        return (3, float(v), float(v))
     if isinstance(v, _dt.datetime):
         return (4, v.replace(tzinfo=None).isoformat())
     if isinstance(v, dict):
@@ -61,12 +64,20 @@ def duckdb_rows(sql: str, tables_dir: str, columns: list[str]) -> list[tuple]:
     return sorted(tuple(_norm(r[i]) for i in idx) for r in rows)
 
 
+def _close(a, b) -> bool:
+    if a[0] != b[0]:
+        return False
+    if a[0] == 3:
+        return math.isclose(a[2], b[2], rel_tol=REL_TOL, abs_tol=ABS_TOL)
+    if a[0] == 5:
+        return len(a[1]) == len(b[1]) and all(_close(x, y) for x, y in zip(a[1], b[1]))
+    return a == b
+
+
 def first_difference(left: list[tuple], right: list[tuple]) -> str | None:
-    if left == right:
-        return None
     if len(left) != len(right):
         return f"row counts differ: {len(left)} vs {len(right)}"
     for a, b in zip(left, right):
-        if a != b:
+        if not all(_close(x, y) for x, y in zip(a, b)):
             return f"first differing row:\n  {a}\n  {b}"
-    return "rows differ"
+    return None
