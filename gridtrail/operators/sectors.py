@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridtrail.config import CHUNK_SECONDS, DEFAULT_GRID, Grid
 from gridtrail.functions.grid import cell_index, in_grid, sector
 from gridtrail.operators import trips
-from gridtrail.sources.pings import fix_order_key
+from gridtrail.sources.pings import FIX_ORDER, fix_order_key
 
 # Size of the destination ranking report.
 TOP_SECTORS = 10
@@ -86,6 +86,50 @@ def sector_sequences(
     return assembled.select("trip_id", F.transform("points", lambda p: p["sector"]).alias("sectors"))
 
 
+def _in_grid_paths(
+    fixes: DataFrame, grid: Grid = DEFAULT_GRID, chunk_seconds: int = CHUNK_SECONDS
+) -> DataFrame:
+    """``trip_id, path``: cell changes between consecutive in-grid fixes, every trip.
+
+    One pass over all fixes: within a time chunk, each fix sees the last
+    in-grid cell before it (a running ``last(..., ignorenulls)``); across
+    chunks, the last in-grid cell of earlier chunks links in the same way.
+    Trips without an in-grid change get an empty path.
+    """
+    cells = trips.with_cells(fixes, grid).withColumn("chunk", trips.chunk_id(chunk_seconds))
+    inside = in_grid("y", "x", grid)
+    cell = F.when(inside, F.struct(F.col("y").alias("y"), F.col("x").alias("x")))
+    entry = F.when(inside, F.struct(*FIX_ORDER, "y", "x"))
+    before = (
+        Window.partitionBy("trip_id", "chunk")
+        .orderBy(*FIX_ORDER)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    prev = F.last(cell, ignorenulls=True).over(before)
+    marked = cells.withColumn("changed", inside & prev.isNotNull() & ~prev.eqNullSafe(cell))
+    in_order = F.when(inside, fix_order_key())
+    chunks = marked.groupBy("trip_id", "chunk").agg(
+        F.min_by(entry, in_order).alias("first"),
+        F.max_by(entry, in_order).alias("last"),
+        F.sort_array(F.collect_list(F.when(F.col("changed"), entry))).alias("inner"),
+    )
+    earlier = Window.partitionBy("trip_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+
+    def cell_of(c: str):
+        return F.when(F.col(c).isNotNull(), F.struct(F.col(f"{c}.y").alias("y"), F.col(f"{c}.x").alias("x")))
+
+    prev_last = F.last(cell_of("last"), ignorenulls=True).over(earlier)
+    boundary = F.col("first").isNotNull() & prev_last.isNotNull() & ~prev_last.eqNullSafe(cell_of("first"))
+    linked = chunks.withColumn(
+        "entries",
+        F.when(boundary, F.concat(F.array(F.col("first")), F.col("inner"))).otherwise(F.col("inner")),
+    )
+    ordered = F.sort_array(F.collect_list(F.struct("chunk", "entries")))
+    return linked.groupBy("trip_id").agg(
+        F.flatten(F.transform(ordered, lambda c: c["entries"])).alias("path")
+    )
+
+
 def compressed_sector_sequences(
     fixes: DataFrame, grid: Grid = DEFAULT_GRID, chunk_seconds: int = CHUNK_SECONDS
 ) -> DataFrame:
@@ -95,32 +139,24 @@ def compressed_sector_sequences(
     two distinct cells sharing a number both count.  Every trip gets a row;
     trips without an in-grid change have an empty array.
     """
-    cells = trips.with_cells(fixes, grid)
-    inside = cells.where(in_grid("y", "x", grid)).select(*fixes.columns)
-    rolled = trips.trip_rollup(inside, grid, chunk_seconds, with_path=True)
-    seqs = rolled.select(
+    paths = _in_grid_paths(fixes, grid, chunk_seconds)
+    return paths.select(
         "trip_id",
         F.transform("path", lambda e: sector(e["y"], e["x"], grid).cast("int")).alias("sectors"),
     )
-    all_trips = fixes.select("trip_id").distinct()
-    return all_trips.join(seqs, "trip_id", "left").select(
-        "trip_id", F.coalesce("sectors", F.array().cast("array<int>")).alias("sectors")
-    )
 
 
 def sector_transition_counts(
     fixes: DataFrame, grid: Grid = DEFAULT_GRID, chunk_seconds: int = CHUNK_SECONDS
 ) -> DataFrame:
     """``from_sector, to_sector, n_moves`` over adjacent compressed in-grid sectors."""
-    cells = trips.with_cells(fixes, grid)
-    inside = cells.where(in_grid("y", "x", grid)).select(*fixes.columns)
-    rolled = trips.trip_rollup(inside, grid, chunk_seconds, with_path=True)
-    seq = F.transform("path", lambda e: sector(e["y"], e["x"], grid).cast("int"))
-    moves = rolled.select(
+    seq = compressed_sector_sequences(fixes, grid, chunk_seconds)
+    n = F.greatest(F.size("sectors") - 1, F.lit(0))
+    moves = seq.select(
         F.explode(
             F.arrays_zip(
-                F.slice(seq, 1, F.greatest(F.size(seq) - 1, F.lit(0))).alias("a"),
-                F.slice(seq, 2, F.greatest(F.size(seq) - 1, F.lit(0))).alias("b"),
+                F.slice("sectors", 1, n).alias("a"),
+                F.slice("sectors", 2, n).alias("b"),
             )
         ).alias("m")
     )

@@ -134,3 +134,24 @@ def test_trip_lengths_sum_in_distribution(spark):
     lengths = trips.trip_lengths(trip_rows(spark, rows))
     dist = profile.length_distribution(lengths)
     assert dist.agg(F.sum("n_trips")).first()[0] == 9
+
+
+@pytest.mark.parametrize("chunk_seconds", [1, 9, 600])
+def test_in_grid_compression_matches_brute_force(spark, chunk_seconds):
+    rnd = random.Random(chunk_seconds)
+    rows = []
+    for k in range(400):
+        trip = rnd.choice(["hot", "hot", "a", "b", "out"])
+        # Latitudes straddle the grid's lower edge, so some fixes fall outside.
+        lat = 34.1985 + rnd.randint(0, 4) * 0.001 if trip != "out" else 30.0
+        rows.append((trip, rnd.randint(0, 400), lat, 108.9505 + rnd.randint(0, 1) * 0.001, k))
+    expected = {}
+    for trip in {r[0] for r in rows}:
+        fixes = sorted((t, seq, lat, lon) for tr, t, lat, lon, seq in rows if tr == trip)
+        cells = [(math.trunc(lat * 1000), math.trunc(lon * 1000)) for _, _, lat, lon in fixes]
+        inside = [c for c in cells if 34200 <= c[0] <= 34290 and 108910 <= c[1] <= 109000]
+        expected[trip] = [
+            (c[0] - 34200) * 90 + (c[1] - 108910) for p, c in zip(inside, inside[1:]) if c != p
+        ]
+    got = sectors.compressed_sector_sequences(trip_rows(spark, rows), chunk_seconds=chunk_seconds)
+    assert {r["trip_id"]: list(r["sectors"]) for r in got.collect()} == expected
