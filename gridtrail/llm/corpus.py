@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,11 @@ def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/labels.parquet")
 
 
+def reference_sql(name: str) -> str:
+    """DuckDB SQL that states the result of a job, from the file beside its module."""
+    return (Path(__file__).parent / f"{name}.sql").read_text()
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder`` (default: ``$TOKENIZER_DIR``)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -225,4 +225,4 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page under the shared folder and list the records as read back."""
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url", "html")
     folder = f"{storage_root(spark)}/archives/{uuid.uuid4().hex}"
-    return read_archives(write_archives(pages, folder))
+    return read_archives(write_archives(pages, folder)).drop("url")
