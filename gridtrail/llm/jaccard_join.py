@@ -38,6 +38,9 @@ SPLITS = 3
 # Nodes with more sets are split again, and after the last split compared in blocks of this size.
 BLOCK = 1500
 
+# A text with very many copies is looked up in this many parts.
+LANES = 32
+
 _WORD64 = (1 << 64) - 1
 _COLUMNS = 4096
 
@@ -208,6 +211,7 @@ def linked_members(
     ids connect all members that links connect.  ``links`` counts documents, and
     only those not met in an earlier node.
     """
+    members = list({m["doc_id"]: m for m in members}.values())
     sets = [np.frombuffer(m["shingles"], dtype=np.uint32) for m in members]
     size = np.array([len(s) for s in sets], dtype=np.float32)
     common = common_runs(sets)
@@ -314,16 +318,19 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
-    """``doc_id, class_id, n_links`` of every document (``doc_id`` unique, ``text``).
+    """``doc_id, class_id, n_links`` of every document; reads ``doc_id`` and ``text``.
 
     ``class_id`` is the smallest ``doc_id`` of the documents that chains of links
     connect; ``n_links`` is the number of other documents that are equal or
-    similar enough.  Documents without words stand alone.
+    similar enough.  Documents without words or without an id stand alone.  Rows
+    that repeat a ``doc_id`` count as one document, whose texts must be equal.
     """
-    sketched = sketched_sets(documents).checkpoint()
+    lane = F.pmod(F.xxhash64("doc_id"), F.lit(LANES)).cast("int").alias("lane")
+    sketched = sketched_sets(documents).dropDuplicates(["doc_id"]).select("*", lane).checkpoint()
     equal = sketched.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    copied = equal.where("copies > 1")
-    known = sketched.join(copied, "set_key", "left").select(
+    lanes = F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))).alias("lane")
+    copied = equal.where("copies > 1").select("*", lanes)
+    known = sketched.join(copied, ["set_key", "lane"], "left").select(
         "doc_id", F.coalesce("first", "doc_id").alias("first"), F.coalesce("copies", F.lit(1)).alias("copies"),
         "signature", "nodes",
     )

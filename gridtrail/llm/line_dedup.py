@@ -43,7 +43,8 @@ def line_keys(text: Column) -> Column:
 
 def hashed_lines(documents: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
     """``doc_id``, ``position`` and the two hash halves of each line long enough to count."""
-    lines = documents.select("doc_id", F.posexplode(line_keys(F.col("text"))).alias("position", "key"))
+    known = documents.where(F.col("doc_id").isNotNull())
+    lines = known.select("doc_id", F.posexplode(line_keys(F.col("text"))).alias("position", "key"))
     return lines.where(F.char_length("key") >= min_chars).select(
         "doc_id",
         "position",
@@ -88,22 +89,26 @@ def _kept_text(lines: Column, drops: Column) -> Column:
 def dedup_lines(documents: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
     """The documents without repeated lines, with ``n_lines`` (before) and ``n_dropped``.
 
-    ``doc_id`` must be unique.  All columns stay; ``text`` is null only where it
-    was null.  A document that loses every line keeps an empty text.
+    Rows that repeat a ``doc_id`` must repeat its text as well; rows without one
+    keep every line and make no other row lose any.  All columns stay, but for
+    ``n_lines`` and ``n_dropped``, which are replaced.  ``text`` is null only where
+    it was null.  A document that loses every line keeps an empty text.
     """
-    drops = drop_bitmaps(repeated_lines(documents, min_chars)).withColumnRenamed("doc_id", "_doc")
-    documents = documents.drop("n_lines", "n_dropped", "drops")
-    joined = documents.join(drops.hint("shuffle_hash"), F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    drops = drop_bitmaps(repeated_lines(documents, min_chars))
+    others = [c for c in documents.columns if c not in ("doc_id", "text", "n_lines", "n_dropped")]
+    held = documents.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
+    joined = held.join(drops.hint("shuffle_hash"), "doc_id", "left")
     lines = F.split("text", "\n")
     dropped = F.aggregate(
         F.map_values("drops"), F.lit(0).cast("long"), lambda total, bits: total + F.bit_count(bits)
     )
+    kept = F.when(F.col("drops").isNull(), F.col("text")).otherwise(_kept_text(lines, F.col("drops")))
+    columns = {"doc_id": F.col("doc_id"), "text": kept} | {c: F.col("others")[c] for c in others}
     return joined.select(
-        *[c for c in documents.columns if c != "text"],
-        F.when(F.col("drops").isNull(), F.col("text")).otherwise(_kept_text(lines, F.col("drops"))).alias("text"),
+        *[columns[c].alias(c) for c in documents.columns if c in columns],
         F.coalesce(F.size(lines), F.lit(1)).cast("long").alias("n_lines"),
         F.coalesce(dropped, F.lit(0)).cast("long").alias("n_dropped"),
-    ).select(*documents.columns, "n_lines", "n_dropped")
+    )
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

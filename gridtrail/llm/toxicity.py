@@ -115,7 +115,7 @@ def build_index(
     return NeighbourIndex(
         numbers, idf, np.array([e[1] for e in examples] + [0] * (padded - len(examples))),
         np.array([e[0] for e in examples] + [0] * (padded - len(examples))),
-        weights, weights.reshape(len(numbers), -1, BLOCK).max(axis=2), background,
+        weights, weights.reshape(len(numbers), padded // BLOCK, BLOCK).max(axis=2), background,
     )
 
 

@@ -166,9 +166,10 @@ def nearest_vectors(
     are compared.  Each task holds one shard and one block of queries.
     """
     shape = F.size("embedding").alias("size")
+    usable = usable_vector("embedding") & F.col("vec_id").isNotNull()
     wide = F.col("embedding").cast("array<double>").alias("vector")
-    rows = vectors.where(usable_vector("embedding")).select("vec_id", shape, wide)
-    asked = queries.where(usable_vector("embedding")).select("vec_id", shape, wide)
+    rows = vectors.where(usable).select("vec_id", shape, wide)
+    asked = queries.where(usable).select("vec_id", shape, wide)
     shards = max(1, math.ceil(rows.count() / shard_vectors))
     blocks = max(1, math.ceil(asked.count() / query_block))
 

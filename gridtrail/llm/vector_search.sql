@@ -1,9 +1,9 @@
 WITH usable AS (
-    SELECT vec_id, list_transform(embedding, x -> x::DOUBLE) AS v
+    SELECT vec_id, list_transform(embedding, lambda x: x::DOUBLE) AS v
     FROM embeddings
     WHERE len(embedding) > 0
-      AND len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
-      AND len(list_filter(embedding, x -> x <> 0)) > 0
+      AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v) AS score
     FROM usable q JOIN usable c ON q.vec_id <> c.vec_id AND len(q.v) = len(c.v)

@@ -39,7 +39,15 @@ COMPRESSION_LEVEL = 3
 
 _DICTIONARY_FRAME = 0x184D2A5D
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_RECORD = "<urn:page:%d>"
+
+
+def record_id(page_id: int | None) -> str:
+    return f"<urn:page:{'' if page_id is None else page_id}>"
+
+
+def page_number(urn: str | None) -> int | None:
+    digits = (urn or "").strip("<>").rpartition(":")[2]
+    return int(digits) if digits else None
 
 
 def build_dictionary(samples: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
@@ -58,7 +66,7 @@ def page_record(page: dict, when: str) -> bytes:
     block = http.encode() + body
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": _RECORD % page["page_id"],
+        "WARC-Record-ID": record_id(page["page_id"]),
         "WARC-Date": when,
         "WARC-Target-URI": "".join((page["url"] or "").split()) or f"urn:page:{page['page_id']}",
         "WARC-Payload-Digest": f"sha1:{page['payload_digest']}",
@@ -66,7 +74,7 @@ def page_record(page: dict, when: str) -> bytes:
         "Content-Length": str(len(block)),
     }
     if revisit:
-        fields |= {"WARC-Refers-To": _RECORD % page["refers_to"], "WARC-Profile": _PROFILE}
+        fields |= {"WARC-Refers-To": record_id(page["refers_to"]), "WARC-Profile": _PROFILE}
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + "\r\n"
     return head.encode("utf-8") + block + b"\r\n\r\n"
 
@@ -78,7 +86,7 @@ class ArchiveWriter:
         files, path = FileSystem.from_uri(folder)
         files.create_dir(path, recursive=True)
         self.name = f"{uuid.uuid4().hex}.warc.zst"
-        self.out = files.open_output_stream(f"{path}/{self.name}")
+        self.out = files.open_output_stream(f"{path}/{self.name}", compression=None)
         self.records = 0
         self.out.write(struct.pack("<II", _DICTIONARY_FRAME, len(dictionary)) + dictionary)
         words = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
@@ -104,7 +112,7 @@ def _fields(reader: io.BufferedReader) -> dict[str, str]:
 def read_archive(uri: str) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
     """WARC fields, HTTP fields and body of each record, in order."""
     files, path = FileSystem.from_uri(uri)
-    with files.open_input_stream(path) as stream:
+    with files.open_input_stream(path, compression=None) as stream:
         magic, size = struct.unpack("<II", stream.read(8))
         if magic != _DICTIONARY_FRAME:
             raise ValueError(f"{uri} does not begin with a dictionary frame")
@@ -188,9 +196,6 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def number(urn: str | None) -> int | None:
-            return int(urn.strip("<>").rpartition(":")[2]) if urn else None
-
         names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"]
         types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]
 
@@ -206,8 +211,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     if kind == "response":
                         size, digest = len(body), hashlib.sha1(body).hexdigest()
                     rows.append((
-                        number(fields["warc-record-id"]), size, digest, kind,
-                        number(fields.get("warc-refers-to")), fields["warc-target-uri"],
+                        page_number(fields["warc-record-id"]), size, digest, kind,
+                        page_number(fields.get("warc-refers-to")), fields["warc-target-uri"],
                     ))
                     if len(rows) == 4096:
                         yield batch_of(rows)
