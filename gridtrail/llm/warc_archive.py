@@ -160,10 +160,12 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     """
     folder = folder.rstrip("/")
     payloads = page_payloads(pages)
-    sample = payloads.select("page_id", F.substring("payload", 1, SAMPLE_BYTES).alias("payload"))
-    chosen = sample.where("length(payload) > 0").orderBy(F.xxhash64("page_id")).limit(SAMPLE_PAGES)
+    chosen = pages.where("html <> ''").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
+    sample = payloads.join(F.broadcast(chosen.distinct()), "page_id", "left_semi")
     when = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    dictionary = build_dictionary([bytes(r["payload"]) for r in chosen.collect()])
+    dictionary = build_dictionary(
+        [bytes(r[0]) for r in sample.select(F.substring("payload", 1, SAMPLE_BYTES)).collect()]
+    )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, writer, size = [], None, 0

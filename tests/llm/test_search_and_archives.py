@@ -80,7 +80,7 @@ def test_each_record_can_be_read_alone(spark, tmp_path):
     data = (tmp_path / uri.rpartition("/")[2]).read_bytes()
     size = int.from_bytes(data[4:8], "little")
     words = zstandard.ZstdCompressionDict(data[8 : 8 + size])
-    first = zstandard.ZstdDecompressor(dict_data=words).stream_reader(data[8 + size :]).read()
+    first = zstandard.ZstdDecompressor(dict_data=words).decompress(data[8 + size :])
     assert first.startswith(b"WARC/1.1\r\n") and first.count(b"WARC/1.1") == 1
 
 
