@@ -204,7 +204,8 @@ def encode_text(text: Column | str, ranks_path: str, pattern: str = SPLIT_PATTER
         ids = pa.array(np.frombuffer(b"".join(packed), dtype=np.int32))
         return pa.ListArray.from_arrays(pa.array(offsets), ids)
 
-    return F.arrow_udf(encode, "array<int>")(text)
+    # Not marked deterministic, so that a plan with several uses of the ids still encodes once.
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
 
 def decode_ids(ids: Column | str, ranks_path: str) -> Column:
