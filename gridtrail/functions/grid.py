@@ -37,8 +37,12 @@ def in_grid(y: Column | str, x: Column | str, grid: Grid = DEFAULT_GRID) -> Colu
 
 
 def sector(y: Column | str, x: Column | str, grid: Grid = DEFAULT_GRID) -> Column:
-    """Row-major sector number ``(y - min_y) * stride + (x - min_x)``, unchecked."""
-    return (_col(y) - F.lit(grid.min_y)) * F.lit(grid.stride) + (_col(x) - F.lit(grid.min_x))
+    """Row-major sector number ``(y - min_y) * stride + (x - min_x)``, unchecked.
+
+    Null for cells so far off that the number does not fit an int.
+    """
+    row, column = (_col(c).cast("long") - F.lit(low) for c, low in ((y, grid.min_y), (x, grid.min_x)))
+    return (row * F.lit(grid.stride) + column).try_cast("int")
 
 
 def is_finite(value: Column | str) -> Column:

@@ -30,18 +30,10 @@ MODEL_SEED = 42
 AXES = ("lat", "lon")
 MODEL_KINDS = ("forest", "gbt")
 
-# Concurrent fits.  A fit on a small example table is a chain of short jobs
-# whose time is mostly scheduling latency, so many fits in flight keep the
-# cluster busy; on large tables each fit's own jobs fill the cluster and
-# caches its own copy of the data, so few run at once.
+# Fits that run at once.  A fit on few examples is a chain of short jobs whose
+# time is mostly scheduling latency, so many in flight keep the cluster busy.
+# Lower it where single fits fill the cluster: each caches its own training data.
 FIT_PARALLELISM = 32
-LARGE_FIT_PARALLELISM = 4
-LARGE_TRAINING_ROWS = 1_000_000
-
-
-def fit_parallelism(n_train: int) -> int:
-    """How many fits to run at once for a training set of ``n_train`` rows."""
-    return FIT_PARALLELISM if n_train < LARGE_TRAINING_ROWS else LARGE_FIT_PARALLELISM
 
 
 def make_regressor(kind: str, seed: int = MODEL_SEED):
@@ -157,7 +149,7 @@ def prefix_sweep(
     trips_with_split: DataFrame,
     fronts: range,
     seed: int = MODEL_SEED,
-    parallelism: int | None = None,
+    parallelism: int = FIT_PARALLELISM,
 ) -> DataFrame:
     """Repeat the four-model comparison for every prefix length in ``fronts``.
 
@@ -207,8 +199,6 @@ def prefix_sweep(
         m = scored.agg(rmse(e).alias("rmse"), r2(e, F.col("label")).alias("r2")).first()
         return row[:5] + (m["rmse"], m["r2"])
 
-    if parallelism is None:
-        parallelism = fit_parallelism(max(n for n, _ in counts.values()))
     try:
         rows = _run(tasks, run, parallelism)
     finally:
@@ -220,8 +210,10 @@ def prefix_sweep(
 
 
 def fit_axis_forests(long_examples: DataFrame, seed: int = MODEL_SEED) -> dict:
-    """One fitted forest per axis, trained on the ``train`` rows."""
+    """One fitted forest per axis, trained on the ``train`` rows; none without such rows."""
     vec = vectorize(long_examples)
+    if vec.where(F.col("split") == TRAIN).isEmpty():
+        return {}
 
     def run(axis: str):
         train = vec.where((F.col("split") == TRAIN) & (F.col("axis") == axis))
@@ -232,6 +224,9 @@ def fit_axis_forests(long_examples: DataFrame, seed: int = MODEL_SEED) -> dict:
 
 def score_trips(models: dict, features: DataFrame) -> DataFrame:
     """``trip_id, pred_lat, pred_lon`` for trips with ``features_lat``/``features_lon``."""
+    if not models:
+        empty = [F.lit(None).cast("double").alias(f"pred_{axis}") for axis in AXES]
+        return features.select("trip_id", *empty).limit(0)
     out = features
     for axis in AXES:
         vec = out.withColumn("features_vec", array_to_vector(F.col(f"features_{axis}")))

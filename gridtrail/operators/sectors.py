@@ -39,7 +39,7 @@ def destination_sectors(fixes: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFram
     ends = _endpoint_cells(fixes, grid)
     return ends.select(
         "trip_id",
-        sector("dy", "dx", grid).cast("int").alias("sector"),
+        sector("dy", "dx", grid).alias("sector"),
         in_grid("dy", "dx", grid).alias("in_grid"),
     )
 
@@ -70,8 +70,8 @@ def origin_destination_counts(fixes: DataFrame, grid: Grid = DEFAULT_GRID) -> Da
     """``origin_sector, dest_sector, n_trips`` for trips starting and ending in the grid."""
     ends = _endpoint_cells(fixes, grid).where(in_grid("oy", "ox", grid) & in_grid("dy", "dx", grid))
     return ends.groupBy(
-        sector("oy", "ox", grid).cast("int").alias("origin_sector"),
-        sector("dy", "dx", grid).cast("int").alias("dest_sector"),
+        sector("oy", "ox", grid).alias("origin_sector"),
+        sector("dy", "dx", grid).alias("dest_sector"),
     ).agg(F.count(F.lit(1)).alias("n_trips"))
 
 
@@ -79,7 +79,7 @@ def sector_sequences(
     fixes: DataFrame, grid: Grid = DEFAULT_GRID, chunk_seconds: int = CHUNK_SECONDS
 ) -> DataFrame:
     """``trip_id, sectors``: sectors of a trip's in-grid fixes in order, repeats kept."""
-    cells = trips.with_cells(fixes, grid).withColumn("sector", sector("y", "x", grid).cast("int"))
+    cells = trips.with_cells(fixes, grid).withColumn("sector", sector("y", "x", grid))
     assembled = trips.assemble_trips(
         cells, payload=["sector"], chunk_seconds=chunk_seconds, keep=in_grid("y", "x", grid)
     )

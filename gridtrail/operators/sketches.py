@@ -20,8 +20,8 @@ LENGTH_QUANTILES = (0.5, 0.9, 0.99)
 # percentile_approx accuracy: the rank error is at most N / accuracy.
 QUANTILE_ACCURACY = 10_000
 
-# Relative standard deviation of the distinct-trip sketch per cell.
-DISTINCT_RSD = 0.01
+# The distinct-trip sketch of a cell has two to this power of registers.
+DISTINCT_LG_REGISTERS = 14
 
 # A heavy-hitter cell holds at least this share of all clean fixes.
 HEAVY_HITTER_SHARE = 0.0003
@@ -46,12 +46,12 @@ def length_quantiles(
 
 
 def approx_cell_trips(
-    fixes: DataFrame, grid: Grid = DEFAULT_GRID, rsd: float = DISTINCT_RSD
+    fixes: DataFrame, grid: Grid = DEFAULT_GRID, lg_registers: int = DISTINCT_LG_REGISTERS
 ) -> DataFrame:
     """``y, x, approx_trips``: sketch of distinct trips through each in-grid cell."""
     cells = trips.with_cells(fixes, grid).where(in_grid("y", "x", grid))
     return cells.groupBy("y", "x").agg(
-        F.greatest(F.approx_count_distinct("trip_id", rsd), F.lit(1)).alias("approx_trips")
+        F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", lg_registers)).alias("approx_trips")
     )
 
 

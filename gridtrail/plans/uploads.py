@@ -48,7 +48,7 @@ def csv_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.table_dir(spark, "csv_judged_lines"),
         partition_by=["accepted"],
     )
-    valid = spark.read.parquet(f"{parsed_dir}/accepted=true")
+    valid = spark.read.schema(judged.schema).parquet(parsed_dir).where("accepted")
     fixes = csv_lines.fixes_from_uploads(valid)
     dist = profile.length_distribution(trips.trip_lengths(fixes))
     return tables.replace_table(dist, tables.table_dir(spark, "csv_length_profile"))

@@ -211,22 +211,31 @@ def header_report(lines: DataFrame) -> DataFrame:
     )
 
 
+# Microseconds since the epoch must fit 64 bits.
+MAX_EPOCH_SECONDS = 9_000_000_000_000
+
+
 def epoch_to_timestamp_ntz(seconds: Column | str) -> Column:
-    """Epoch seconds as a zone-less timestamp of the UTC wall clock."""
-    s = F.col(seconds) if isinstance(seconds, str) else seconds
+    """Epoch seconds as a zone-less timestamp of the UTC wall clock.
+
+    Null for times that a timestamp can't hold, which is far beyond those given
+    in milliseconds by mistake.
+    """
+    s = (F.col(seconds) if isinstance(seconds, str) else seconds).cast("long")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return epoch + F.make_dt_interval(secs=s.cast("decimal(18,6)"))
+    since = F.make_dt_interval(F.floor(s / 86400).cast("int"), secs=F.pmod(s, F.lit(86400)).cast("decimal(18,6)"))
+    return F.when(F.abs(s) < MAX_EPOCH_SECONDS, epoch + since)
 
 
 def fixes_from_uploads(valid: DataFrame) -> DataFrame:
     """Valid upload rows as fixes ``trip_id, ts, seq, lat, lon`` for trip operators.
 
-    Upload trips are ordered by time, then position; ``seq`` is constant.
+    Upload trips are ordered by time, then position; ``seq`` repeats the time.
     """
     return valid.select(
         "trip_id",
         epoch_to_timestamp_ntz("ts_epoch").alias("ts"),
-        F.lit(0).cast("long").alias("seq"),
+        F.col("ts_epoch").cast("long").alias("seq"),
         "lat",
         "lon",
     )

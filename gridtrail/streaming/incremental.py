@@ -12,6 +12,7 @@ same final table.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,13 +117,17 @@ def read_ingested(spark: SparkSession, table: str, accepted: bool = True) -> Dat
 # --- daily trip summary upserts ----------------------------------------------------------
 
 
-def arrival_days(pings: DataFrame) -> list[dt.date]:
-    """Calendar days of ``recv_ts`` present in the feed, oldest first.
+def arrival_days(pings: DataFrame) -> dict[dt.date, tuple[int, int]]:
+    """Calendar days of ``recv_ts`` in the feed, oldest first, each with the state of its rows.
 
-    The list is bounded by the feed's time span, not by its size.
+    The state is their number and a checksum, so it changes when rows land on a
+    day later on.  The days are bounded by the feed's time span, not by its size.
     """
-    rows = pings.select(F.to_date("recv_ts").alias("day")).distinct().orderBy("day").collect()
-    return [r["day"] for r in rows if r["day"] is not None]
+    state = pings.groupBy(F.to_date("recv_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*pings.columns)).alias("checksum")
+    )
+    found = state.where("day is not null").orderBy("day").collect()
+    return {r["day"]: (r["rows"], r["checksum"]) for r in found}
 
 
 FIX_STORE_SCHEMA = "trip_id string, ts timestamp_ntz, seq bigint, lat double, lon double, chunk bigint"
@@ -157,21 +162,24 @@ def upsert_daily_summaries(
        touched trips are re-rolled from their chunk summaries and replace
        their rows in the summary table.
 
-    The ledger row for a day is written last; days in the ledger are
-    skipped, and an interrupted day is redone from the committed batches,
-    so a rerun or a resumed run produces the same table.
+    The ledger row for a day is written last.  Days whose rows are as the ledger
+    says are skipped.  A day that gained rows since is applied again as a whole,
+    its new batch taking the place of the old one, and so is an interrupted day;
+    a rerun or a resumed run therefore produces the same table.
     """
     from gridtrail.streaming.fix_streams import upsert_chunk_days
 
     spark = pings.sparkSession
     ledger_path = f"{table}/_ledger"
-    ledger_schema = "day date, batch string"
+    ledger_schema = "day date, batch string, rows long, checksum long, written long"
     store = f"{table}/fixes"
     done_rows = _ledger(spark, ledger_path, ledger_schema)
-    done = {} if done_rows is None else {r["day"]: r["batch"] for r in done_rows.collect()}
+    entries = [] if done_rows is None else sorted(done_rows.collect(), key=lambda r: r["written"])
+    done = {r["day"]: r["batch"] for r in entries}
+    applied_state = {r["day"]: (r["rows"], r["checksum"]) for r in entries}
     applied = 0
-    for day in arrival_days(pings):
-        if day in done:
+    for day, state in arrival_days(pings).items():
+        if applied_state.get(day) == state:
             continue
         batch = f"{day.isoformat()}-{uuid.uuid4().hex[:8]}"
         arrivals = (
@@ -183,12 +191,12 @@ def upsert_daily_summaries(
         landed = spark.read.parquet(f"{store}/batch={batch}")
         fix_days = {r["fix_day"] for r in landed.select("fix_day").distinct().collect()}
         touched_chunks = landed.select("trip_id", "chunk").distinct()
-        paths = _stored_fix_paths(spark, store, set(done.values()) | {batch}, fix_days)
+        paths = _stored_fix_paths(spark, store, {*(done | {day: batch}).values()}, fix_days)
         fixes = spark.read.schema(FIX_STORE_SCHEMA).parquet(*paths).join(
             touched_chunks, ["trip_id", "chunk"], "left_semi"
         )
         summaries = trips.summary_chunks(fixes.drop("chunk"), chunk_seconds=chunk_seconds)
-        order = day.toordinal()
+        order = time.time_ns()  # later writes must sort after earlier ones
         upsert_chunk_days(summaries, f"{table}/chunks", ["trip_id", "chunk"], order, chunk_seconds)
         touched = touched_chunks.select("trip_id").distinct()
         current = tables.read_partitions(spark, f"{table}/chunks", "day", summaries.schema)
@@ -198,7 +206,7 @@ def upsert_daily_summaries(
         if previous is not None:
             merged = previous.join(touched, "trip_id", "left_anti").unionByName(fresh)
         tables.write_version(merged, f"{table}/data", order=order)
-        spark.createDataFrame([(day, batch)], ledger_schema).write.mode("append").parquet(ledger_path)
+        spark.createDataFrame([(day, batch, *state, order)], ledger_schema).write.mode("append").parquet(ledger_path)
         done[day] = batch
         applied += 1
         if stop_after is not None and applied >= stop_after:
