@@ -193,19 +193,33 @@ def codec(path: str, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
     return BytePairCodec(read_ranks(path), pattern)
 
 
+def _id_lists(packed: list[bytes]) -> pa.Array:
+    offsets = np.zeros(len(packed) + 1, dtype=np.int32)
+    np.cumsum([len(p) // 4 for p in packed], out=offsets[1:])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+
+
 def encode_text(text: Column | str, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of a text column as ``array<int>``; null and empty texts give an empty array."""
 
     def encode(texts: pa.Array) -> pa.Array:
         encoder = codec(ranks_path, pattern)
-        packed = [encoder.encode(t.as_py() or "") for t in texts]
-        offsets = np.zeros(len(packed) + 1, dtype=np.int32)
-        np.cumsum([len(p) // 4 for p in packed], out=offsets[1:])
-        ids = pa.array(np.frombuffer(b"".join(packed), dtype=np.int32))
-        return pa.ListArray.from_arrays(pa.array(offsets), ids)
+        return _id_lists([encoder.encode(t.as_py() or "") for t in texts])
+
+    return F.arrow_udf(encode, "array<int>")(text)
+
+
+def encode_and_decode(text: Column | str, ranks_path: str) -> Column:
+    """``struct<ids, decoded>``: a text's token ids and the bytes they stand for, in one pass."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        coder = codec(ranks_path)
+        packed = [coder.encode(t.as_py() or "") for t in texts]
+        decoded = pa.array((coder.decode(np.frombuffer(p, dtype=np.int32).tolist()) for p in packed), pa.binary())
+        return pa.StructArray.from_arrays([_id_lists(packed), decoded], ["ids", "decoded"])
 
-    # Not marked deterministic, so that a plan with several uses of the ids still encodes once.
-    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
+    # Not marked deterministic, so that a plan with several uses of the result still computes it once.
+    return F.arrow_udf(both, "struct<ids:array<int>,decoded:binary>").asNondeterministic()(text)
 
 
 def decode_ids(ids: Column | str, ranks_path: str) -> Column:
@@ -230,9 +244,9 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
     encoded = documents.select(
         "doc_id",
         F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256"),
-        encode_text("text", ranks_path).alias("ids"),
+        encode_and_decode("text", ranks_path).alias("coded"),
     )
-    decoded = encoded.select("*", decode_ids("ids", ranks_path).alias("decoded"))
+    decoded = encoded.select("doc_id", "text_sha256", "coded.*")
     digests = decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -1,3 +1,4 @@
+import hashlib
 import struct
 import zlib
 
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from gridtrail.llm import byte_bpe, packing
-from gridtrail.llm.corpus import tokenizer_file
+from gridtrail.llm.corpus import read_documents, tokenizer_file
 
 ODD_TEXTS = [None, "", " ", "a", "It's  two\n\n spaces \t", "日本語 Ünïcode ²½ \x00\x1c\x85", "ab" * 5000, "!" * 3000, "we'll WE'LL"]
 
@@ -89,3 +90,11 @@ def test_the_fullest_sequence_closes_first():
 def test_empty_tables_give_empty_results(documents, ranks_path):
     assert packing.pack_documents(documents()).count() == 0
     assert documents().select(byte_bpe.encode_text("text", ranks_path)).count() == 0
+
+
+def test_digests_are_those_of_the_ids_and_the_text(spark, odd_tables, reference):
+    texts = {r["doc_id"]: r["text"] or "" for r in read_documents(spark, odd_tables).collect()}
+    for row in byte_bpe.token_digests(spark, odd_tables).collect():
+        ids = reference.encode_ordinary(texts[row["doc_id"]])
+        assert row["n_tokens"] == len(ids) and row["round_trip"]
+        assert row["ids_sha256"] == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
