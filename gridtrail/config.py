@@ -27,7 +27,13 @@ class Grid:
         return replace(self, stride=stride)
 
     def with_scale(self, scale: float) -> "Grid":
-        return replace(self, scale=scale)
+        """The same area in cells of ``1/scale`` degree: bounds and stride follow the scale."""
+        low_y, high_y, low_x, high_x = (
+            round(bound * scale / self.scale)
+            for bound in (self.min_y, self.max_y, self.min_x, self.max_x)
+        )
+        stride = high_x - low_x + self.stride - (self.max_x - self.min_x)
+        return Grid(low_y, high_y, low_x, high_x, scale, stride)
 
     @property
     def collision_free_stride(self) -> int:

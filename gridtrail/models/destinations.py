@@ -275,6 +275,25 @@ def classify_sectors(examples: DataFrame, seed: int = MODEL_SEED) -> DataFrame:
     )
 
 
+def sector_scores(examples: DataFrame, seed: int = MODEL_SEED) -> tuple:
+    """``n_train, n_eval, n_classes, n_unseen, accuracy`` of the sector classifier.
+
+    The accuracy is null without train or evaluation trips.
+    """
+    classes = examples.groupBy("label_sector").agg(
+        F.count_if(F.col("split") == TRAIN).alias("n_train"),
+        F.count_if(F.col("split") == EVAL).alias("n_eval"),
+    )
+    unseen = F.when(F.col("n_train") == 0, F.col("n_eval")).otherwise(0)
+    counts = classes.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_train", "n_eval")],
+        F.count_if(F.col("n_train") > 0),
+        F.coalesce(F.sum(unseen), F.lit(0)),
+    ).first()
+    right = (F.col("predicted_sector") == F.col("label_sector")).cast("double")
+    return *counts, classify_sectors(examples, seed).agg(F.avg(right)).first()[0]
+
+
 def regress_sectors(examples: DataFrame, seed: int = MODEL_SEED) -> DataFrame:
     """Regress the sector number with a 20-tree forest; ``trip_id, label, prediction``."""
     vec = sector_examples(examples).withColumn("label", F.col("label_sector").cast("double"))

@@ -11,15 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtrail.config import (
-    DEFAULT_BACK,
-    DEFAULT_FRONT,
-    DEFAULT_MIDDLE,
-    MIN_TRAINING_LENGTH,
-    SPLIT_BOUNDS,
-    SPLIT_SEED,
-)
-from gridtrail.functions.windows import fixed_length_features
+from gridtrail.config import MIN_TRAINING_LENGTH, SPLIT_BOUNDS, SPLIT_SEED
 
 TRAIN, UNUSED, EVAL = "train", "unused", "eval"
 
@@ -52,21 +44,15 @@ def long_trips(compressed: DataFrame, min_length: int = MIN_TRAINING_LENGTH) ->
     return compressed.where(F.col("length") >= F.lit(min_length))
 
 
-def training_examples(
-    compressed: DataFrame,
-    front: int = DEFAULT_FRONT,
-    back: int = DEFAULT_BACK,
-    middle: int = DEFAULT_MIDDLE,
-    min_length: int = MIN_TRAINING_LENGTH,
-) -> DataFrame:
-    """``trip_id, features_lat, features_lon, label_lat, label_lon`` for long trips."""
-    return long_trips(compressed, min_length).select(
-        "trip_id",
-        fixed_length_features("path_lat", front, back, middle).alias("features_lat"),
-        fixed_length_features("path_lon", front, back, middle).alias("features_lon"),
-        "label_lat",
-        "label_lon",
-    )
+def training_examples(windowed: DataFrame, min_length: int = MIN_TRAINING_LENGTH) -> DataFrame:
+    """``trip_id, features_lat, features_lon, label_lat, label_lon`` for long trips.
+
+    ``windowed`` holds trips whose paths are already reduced to the feature
+    windows; columns that it has beside those are kept.
+    """
+    return long_trips(windowed, min_length).withColumnsRenamed(
+        {"path_lat": "features_lat", "path_lon": "features_lon"}
+    ).drop("length")
 
 
 def per_axis_examples(examples: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ table and no subquery that would recompute the trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Bands of the length distribution: 0-29, 30-59, 60-89, 90-119 and 120+.
@@ -20,6 +20,9 @@ LAST_BAND = 4
 # Number of bins of the length histograms.
 HISTOGRAM_BINS = 30
 
+# Lengths that one row expands to when a distribution lists unused lengths.
+LENGTH_BLOCK = 10_000
+
 
 def value_counts(df: DataFrame, column: str, count_name: str = "n") -> DataFrame:
     """``column, count_name``: how many rows hold each value."""
@@ -34,21 +37,43 @@ def max_length(lengths: DataFrame) -> DataFrame:
 def length_distribution(lengths: DataFrame) -> DataFrame:
     """``length, n_trips`` for every length from 0 to the maximum, zeros included.
 
-    The trips are counted per length in one map-side combined aggregation;
-    the per-length counts (one entry per distinct length) are then gathered
-    into a single row and expanded over ``0..max``, so the trips are scanned
-    once and no join or subquery re-reads them.  With no trips the result is
-    the single row ``(0, 0)``.
+    The trips are counted per length in one map-side combined aggregation.
+    Each length then also answers for the unused lengths below it, which are
+    generated in blocks of ``LENGTH_BLOCK`` over many tasks, since one very
+    long trip can leave a wide gap.  Only the sort of the distinct lengths
+    runs in one task, and they are few: ``k`` of them take ``k * k / 2`` fixes.
+    With no trips the result is the single row ``(0, 0)``.
     """
-    counts = value_counts(lengths, "length", "n_trips")
-    row = counts.agg(
-        F.coalesce(F.max("length"), F.lit(0)).cast("int").alias("hi"),
-        F.map_from_entries(F.collect_list(F.struct("length", "n_trips"))).alias("m"),
+    none = lengths.sparkSession.range(1).select(
+        F.lit(0).alias("length"), F.lit(0).cast("long").alias("n_trips")
+    )
+    counts = (
+        value_counts(lengths, "length", "n_trips")
+        .unionByName(none)
+        .groupBy("length")
+        .agg(F.sum("n_trips").alias("n_trips"))
+    )
+    block = F.lit(LENGTH_BLOCK)
+    below = F.coalesce(F.lag("length").over(Window.orderBy("length")) + 1, F.lit(0))
+    blocks = (
+        counts.withColumn("low", below)
+        .withColumn(
+            "block",
+            F.explode(
+                F.sequence(
+                    F.floor(F.col("low") / block).cast("int"), F.floor(F.col("length") / block).cast("int")
+                )
+            ),
+        )
+        .repartition("block")
     )
-    spine = row.select(F.explode(F.sequence(F.lit(0), F.col("hi"))).alias("length"), "m")
-    return spine.select(
-        F.col("length").cast("int").alias("length"),
-        F.coalesce(F.try_element_at("m", F.col("length")), F.lit(0)).cast("long").alias("n_trips"),
+    first = F.greatest("low", F.col("block") * block)
+    last = F.least("length", F.col("block") * block + block - 1)
+    return blocks.select(
+        F.explode(F.sequence(first, last)).alias("value"), "length", "n_trips"
+    ).select(
+        F.col("value").cast("int").alias("length"),
+        F.when(F.col("value") == F.col("length"), F.col("n_trips")).otherwise(0).cast("long").alias("n_trips"),
     )
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ MAX_BROADCAST_POINTS = 2_000_000
 AXES = ("lat", "lon")
 
 DISTANCE_SCHEMA = "trip_id string, route_id long, axis string, distance double"
+ROUTES_SCHEMA = "trip_id string, axis string, route_ids array<long>, distances array<double>"
 ALIGNMENT_SCHEMA = "trip_id string, route_id long, axis string, step int, i int, j int"
 
 
@@ -38,10 +40,10 @@ def _route_points(routes: DataFrame) -> DataFrame:
     )
 
 
-def route_chunks(routes: DataFrame, max_points: int = MAX_BROADCAST_POINTS) -> list[list]:
+def route_chunks(routes: DataFrame, max_points: int = MAX_BROADCAST_POINTS) -> Iterator[list]:
     """Collect the routes in chunks whose point count stays under ``max_points``.
 
-    Returns lists of ``(route_id, lat, lon)`` tuples.  The size is measured
+    Chunks are read one at a time, as the caller asks for them.  Yields lists of ``(route_id, lat, lon)`` tuples.  The size is measured
     with a distributed aggregate before anything is collected.
     """
     stats = _route_points(routes).agg(
@@ -49,17 +51,15 @@ def route_chunks(routes: DataFrame, max_points: int = MAX_BROADCAST_POINTS) -> l
         F.coalesce(F.sum(F.greatest("n_lat", "n_lon") + 1), F.lit(0)).alias("points"),
     ).first()
     if stats["n"] == 0:
-        return []
+        return
     n_chunks = max(1, math.ceil(2 * stats["points"] / max_points))
     keyed = routes.select(
         "route_id", "lat", "lon", F.pmod(F.xxhash64("route_id"), F.lit(n_chunks)).alias("chunk")
     )
-    chunks = []
     for c in range(n_chunks):
         rows = keyed.where(F.col("chunk") == c).select("route_id", "lat", "lon").collect()
         if rows:
-            chunks.append([(r["route_id"], r["lat"], r["lon"]) for r in rows])
-    return chunks
+            yield [(r["route_id"], r["lat"], r["lon"]) for r in rows]
 
 
 def _padded(values: list) -> tuple[np.ndarray, np.ndarray]:
@@ -102,14 +102,30 @@ def _distance_batches(chunk_bc):
     return score
 
 
+def _path_rows(paths: DataFrame) -> DataFrame:
+    """One row per trip and axis, so the two axes of a long trip run in different tasks."""
+    return paths.select(
+        "trip_id",
+        F.inline(
+            F.array(
+                F.struct(F.lit("lat").alias("axis"), F.col("path_lat").alias("path")),
+                F.struct(F.lit("lon").alias("axis"), F.col("path_lon").alias("path")),
+            )
+        ),
+    )
+
+
 def _spread(df: DataFrame) -> DataFrame:
     """Spread rows over all task slots before a CPU-bound Python stage.
 
     Adaptive execution packs a small trip table into few partitions, which
-    would leave most cores idle while the warping kernels run.
+    would leave most cores idle while the warping kernels run.  Large tables
+    get as many partitions as the session shuffles into, the setting that
+    users size by their data.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(2 * slots, 1))
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    return df.repartition(max(2 * slots, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def dtw_distances(
@@ -122,18 +138,7 @@ def dtw_distances(
     empty or null.
     """
     spark = paths.sparkSession
-    # One row per trip and axis, so the two axes of a long trip run in
-    # different tasks.
-    per_axis = paths.select(
-        "trip_id",
-        F.inline(
-            F.array(
-                F.struct(F.lit("lat").alias("axis"), F.col("path_lat").alias("path")),
-                F.struct(F.lit("lon").alias("axis"), F.col("path_lon").alias("path")),
-            )
-        ),
-    )
-    spread = _spread(per_axis)
+    spread = _spread(_path_rows(paths))
     parts = []
     for chunk in route_chunks(routes, max_points):
         bc = spark.sparkContext.broadcast(chunk)
@@ -146,26 +151,67 @@ def dtw_distances(
     return out
 
 
-def nearest_routes(distances: DataFrame, routes: DataFrame) -> DataFrame:
+def _route_batches(chunk_bc):
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chunk = chunk_bc.value
+        ids = [r[0] for r in chunk]
+        axes = {"lat": _padded([r[1] for r in chunk]), "lon": _padded([r[2] for r in chunk])}
+        for batch in batches:
+            for axis, rows in batch.groupby("axis", sort=False):
+                paths = [np.asarray(p, dtype=float) for p in rows["path"]]
+                distances = distances_for_trips(paths, *axes[axis])
+                yield pd.DataFrame(
+                    {
+                        "trip_id": rows["trip_id"],
+                        "axis": axis,
+                        "route_ids": [ids] * len(rows),
+                        "distances": list(distances),
+                    }
+                )
+
+    return score
+
+
+def nearest_routes(
+    paths: DataFrame, routes: DataFrame, max_points: int = MAX_BROADCAST_POINTS
+) -> DataFrame:
     """``trip_id, route_id, distance``: the candidate route with the least total.
 
     Candidates have non-empty latitude and longitude arrays; the total is the
     sum of both axes' distances, ties go to the smaller route id.  Trips with
-    an empty path have no match.
+    an empty path have no match.  Each trip and axis gives one row with its
+    distances to all broadcast routes, so two small rows per trip are shuffled
+    instead of one per route.
     """
+    spark = paths.sparkSession
     candidates = _route_points(routes).where((F.col("n_lat") > 0) & (F.col("n_lon") > 0))
-    totals = (
-        distances.groupBy("trip_id", "route_id")
-        .agg(
-            F.sum(F.when(F.col("axis") == "lat", F.col("distance"))).alias("d_lat"),
-            F.sum(F.when(F.col("axis") == "lon", F.col("distance"))).alias("d_lon"),
+    usable = routes.join(candidates.select("route_id"), "route_id", "left_semi")
+    spread = _spread(_path_rows(paths).where(F.size("path") > 0))
+    parts = []
+    for chunk in route_chunks(usable, max_points):
+        bc = spark.sparkContext.broadcast(chunk)
+        by_axis = (
+            spread.mapInPandas(_route_batches(bc), ROUTES_SCHEMA)
+            .groupBy("trip_id")
+            .agg(
+                F.first("route_ids").alias("route_ids"),
+                *[
+                    F.first(F.when(F.col("axis") == a, F.col("distances")), ignorenulls=True).alias(a)
+                    for a in AXES
+                ],
+            )
         )
-        .join(candidates.select("route_id"), "route_id", "left_semi")
-        .where(F.col("d_lat").isNotNull() & F.col("d_lon").isNotNull())
-        .select("trip_id", "route_id", (F.col("d_lat") + F.col("d_lon")).alias("total"))
+        totals = F.zip_with("lat", "lon", lambda a, b: a + b).alias("total")
+        zipped = F.arrays_zip(totals, F.col("route_ids").alias("route_id"))
+        parts.append(by_axis.where("lat IS NOT NULL AND lon IS NOT NULL").select(
+            "trip_id", F.array_min(zipped).alias("best")
+        ))
+    if not parts:
+        return spark.createDataFrame([], "trip_id string, route_id long, distance double")
+    best = reduce(DataFrame.unionByName, parts).groupBy("trip_id").agg(F.min("best").alias("best"))
+    return best.select(
+        "trip_id", F.col("best.route_id").alias("route_id"), F.col("best.total").alias("distance")
     )
-    best = totals.groupBy("trip_id").agg(F.min(F.struct("total", "route_id")).alias("b"))
-    return best.select("trip_id", F.col("b.route_id").alias("route_id"), F.col("b.total").alias("distance"))
 
 
 def _alignment_batches(chunk_bc):

@@ -27,6 +27,8 @@ on ``(trip_id, chunk)``, so Spark plans a single shuffle of the fix rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -250,6 +252,70 @@ def compressed_trips(
     )
 
 
+def windowed_trips(
+    fixes: DataFrame,
+    positions: Callable[[Column], Column],
+    grid: Grid = DEFAULT_GRID,
+    chunk_seconds: int = CHUNK_SECONDS,
+) -> DataFrame:
+    """:func:`compressed_trips` with only the wanted entries of each path.
+
+    ``positions`` maps a path's number of entries to the array of 0-based
+    positions to return, in output order (see ``gridtrail.functions.windows``).
+    Entries are first counted per chunk; only chunks that hold a wanted
+    position then give up entries, so a trip of any length costs no more than
+    its window.  Counts and entries share one shuffle of the fixes.
+    """
+    chunks = chunk_summaries(with_cells(fixes, grid), chunk_seconds, with_entries=True)
+    trip = Window.partitionBy("trip_id")
+    ordered = trip.orderBy("chunk")
+    counted = (
+        link_chunks(chunks.drop("inner_entries"))
+        .withColumn("n_entries", F.col("inner_changes") + F.col("boundary_change").cast("int"))
+        .select(
+            "trip_id",
+            "chunk",
+            "boundary_change",
+            "n_entries",
+            F.col("last.lat").alias("last_lat"),
+            F.col("last.lon").alias("last_lon"),
+            F.lead("chunk").over(ordered).isNull().alias("ends_trip"),
+            (F.sum("n_entries").over(ordered) - F.col("n_entries")).alias("before"),
+            F.sum("n_entries").over(trip).cast("int").alias("length"),
+        )
+    )
+    wanted = F.transform(
+        positions(F.col("length")),
+        lambda p, k: F.struct(k.alias("k"), (p - F.col("before")).cast("int").alias("at")),
+    )
+    needed = counted.withColumn(
+        "wanted", F.filter(wanted, lambda e: (e["at"] >= 0) & (e["at"] < F.col("n_entries")))
+    ).where((F.size("wanted") > 0) | F.col("ends_trip"))
+    entries = F.when(
+        F.col("boundary_change"), F.concat(F.array("first"), F.col("inner_entries"))
+    ).otherwise(F.col("inner_entries"))
+    found = needed.join(
+        chunks.select("trip_id", "chunk", "first", "inner_entries"), ["trip_id", "chunk"]
+    ).withColumn("entries", entries)
+    picked = F.transform(
+        "wanted",
+        lambda e: F.struct(
+            e["k"].alias("k"),
+            F.get("entries", e["at"])["y"].alias("y"),
+            F.get("entries", e["at"])["x"].alias("x"),
+        ),
+    )
+    windows = found.groupBy("trip_id", "length").agg(
+        F.sort_array(F.flatten(F.collect_list(picked))).alias("path"),
+        F.max(F.when(F.col("ends_trip"), F.col("last_lat"))).alias("label_lat"),
+        F.max(F.when(F.col("ends_trip"), F.col("last_lon"))).alias("label_lon"),
+    )
+    plat, plon = path_axes("path", grid)
+    return windows.select(
+        "trip_id", plat.alias("path_lat"), plon.alias("path_lon"), "label_lat", "label_lon", "length"
+    )
+
+
 def trip_lengths(
     fixes: DataFrame, grid: Grid = DEFAULT_GRID, chunk_seconds: int = CHUNK_SECONDS
 ) -> DataFrame:

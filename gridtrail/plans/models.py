@@ -8,12 +8,21 @@ fit reads a small materialised table instead of recomputing the trips.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtrail.config import DEFAULT_FRONT, DEFAULT_GRID, MIN_TRAINING_LENGTH
+from gridtrail.config import (
+    DEFAULT_BACK,
+    DEFAULT_FRONT,
+    DEFAULT_GRID,
+    DEFAULT_MIDDLE,
+    MIN_TRAINING_LENGTH,
+    Grid,
+)
 from gridtrail.functions.grid import cell_index, in_grid, sector
-from gridtrail.functions.windows import fixed_length_features
+from gridtrail.functions.windows import feature_positions
 from gridtrail.models import destinations
 from gridtrail.models.metrics import metrics_for_groups
 from gridtrail.models.examples import (
@@ -31,31 +40,48 @@ from gridtrail.sources import tables
 # Prefix lengths of the sweep: the first 1 to 49 compressed entries.
 SWEEP_FRONTS = range(1, 50)
 
+# Windows that are compared with each other: 3 front entries, a middle window of
+# size 6 (5 values) and 2 back entries.  Each has its first position (from 1) and
+# its size within the values of all three joined.
+COMPARED_SIZES = {"front": 3, "middle": 6, "back": 2}
+COMPARED_WINDOWS = {"front": (1, 3), "middle": (4, 5), "back": (9, 2), "all": (1, 10)}
+
+# Scales of the grids that are compared as classes of destinations.
+COMPARED_SCALES = (1000, 500, 200, 100)
+
 
 def _compressed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.compressed_trips(load_fixes(spark, tables_dir))
 
 
-def _long_trips_with_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Long trips with their split, checkpointed for repeated model fits."""
-    trips_df = with_split(long_trips(_compressed(spark, tables_dir)))
+def _windowed(
+    spark: SparkSession,
+    tables_dir: str,
+    front: int = DEFAULT_FRONT,
+    back: int = DEFAULT_BACK,
+    middle: int = DEFAULT_MIDDLE,
+) -> DataFrame:
+    """Trips whose paths hold the entries of the feature windows and no others."""
+    return trips.windowed_trips(
+        load_fixes(spark, tables_dir), lambda n: feature_positions(n, front, back, middle)
+    )
+
+
+def _long_trips_with_split(spark: SparkSession, tables_dir: str, **windows: int) -> DataFrame:
+    """Feature windows of long trips with their split, checkpointed for repeated model fits."""
+    trips_df = with_split(long_trips(_windowed(spark, tables_dir, **windows)))
     return trips_df.checkpoint(eager=True)
 
 
-def _examples(long_split: DataFrame, front: int = DEFAULT_FRONT) -> DataFrame:
-    return long_split.select(
-        "trip_id",
-        "split",
-        fixed_length_features("path_lat", front).alias("features_lat"),
-        fixed_length_features("path_lon", front).alias("features_lon"),
-        "label_lat",
-        "label_lon",
-    )
+def _examples(long_split: DataFrame) -> DataFrame:
+    return build_examples(long_split).drop("bucket")
 
 
 def training_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First three compressed entries per axis and the raw destination, long trips only."""
-    return build_examples(_compressed(spark, tables_dir))
+    return build_examples(_windowed(spark, tables_dir)).select(
+        "trip_id", "features_lat", "features_lon", "label_lat", "label_lon"
+    )
 
 
 def three_way_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,14 +174,10 @@ def gbt_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def destination_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict a destination for every trip with at least three compressed entries."""
-    compressed = _compressed(spark, tables_dir).checkpoint(eager=True)
-    long_split = with_split(long_trips(compressed))
+    windowed = _windowed(spark, tables_dir).checkpoint(eager=True)
+    long_split = with_split(long_trips(windowed))
     models = destinations.fit_axis_forests(per_axis_examples(_examples(long_split)))
-    scorable = compressed.where(F.size("path_lat") >= DEFAULT_FRONT).select(
-        "trip_id",
-        F.slice("path_lat", 1, DEFAULT_FRONT).alias("features_lat"),
-        F.slice("path_lon", 1, DEFAULT_FRONT).alias("features_lon"),
-    )
+    scorable = build_examples(windowed, min_length=DEFAULT_FRONT)
     return destinations.score_trips(models, scorable)
 
 
@@ -177,11 +199,37 @@ def destination_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prefix_length_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four-model comparison for prefix lengths 1 to 49, written as a series table."""
-    long_split = _long_trips_with_split(spark, tables_dir)
+    long_split = _long_trips_with_split(spark, tables_dir, front=max(SWEEP_FRONTS))
     metrics = destinations.prefix_sweep(long_split, SWEEP_FRONTS)
     return tables.replace_table(metrics, tables.table_dir(spark, "prefix_sweep_metrics"))
 
 
+def window_position_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Models trained on the start, the middle, the end or all of these, as a metrics table.
+
+    The back window holds the truncated destination itself: its error is a floor
+    to compare the others with.
+    """
+    examples = _examples(_long_trips_with_split(spark, tables_dir, **COMPARED_SIZES))
+    parts = []
+    for window, (start, size) in COMPARED_WINDOWS.items():
+        part = per_axis_examples(examples).withColumn("features", F.slice("features", start, size))
+        parts.append(
+            destinations.compare_models(part).select(
+                F.lit(window).alias("window"),
+                "model",
+                "axis",
+                F.lit(size).alias("n_features"),
+                "n_train",
+                "n_eval",
+                "rmse",
+                "r2",
+            )
+        )
+    metrics = reduce(DataFrame.unionByName, parts)
+    return tables.replace_table(metrics, tables.table_dir(spark, "window_position_metrics"))
+
+
 def metric_series(metrics: DataFrame, front: int) -> DataFrame:
     """Long series ``metric, model, axis, front, value`` from model metrics."""
     return metrics.select(
@@ -203,9 +251,11 @@ def metric_series_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sector_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    grid = DEFAULT_GRID
-    long_split = _long_trips_with_split(spark, tables_dir)
-    examples = _examples(long_split)
+    return _with_sectors(_examples(_long_trips_with_split(spark, tables_dir)), DEFAULT_GRID)
+
+
+def _with_sectors(examples: DataFrame, grid: Grid) -> DataFrame:
+    """Examples that end inside the grid, with the sector they end in."""
     y = cell_index("label_lat", grid.scale)
     x = cell_index("label_lon", grid.scale)
     return examples.where(in_grid(y, x, grid)).withColumn(
@@ -236,6 +286,23 @@ def sector_classifier_accuracy(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def sector_grid_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the sector classifier on ever coarser grids.
+
+    Fewer classes are easier to learn: ``n_unseen`` counts evaluation trips that
+    end in a sector where no train trip does, which no model can get right.
+    """
+    examples = _examples(_long_trips_with_split(spark, tables_dir))
+    rows = [
+        (scale, *destinations.sector_scores(_with_sectors(examples, DEFAULT_GRID.with_scale(scale))))
+        for scale in COMPARED_SCALES
+    ]
+    return spark.createDataFrame(
+        rows,
+        "scale int, n_train long, n_eval long, n_classes long, n_unseen long, accuracy double",
+    )
+
+
 def sector_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric destination sector of eval trips from a 20-tree forest regressor."""
     return destinations.regress_sectors(_sector_examples(spark, tables_dir))

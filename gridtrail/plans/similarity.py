@@ -26,23 +26,19 @@ def dtw_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_nearest_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The route each trip follows most closely (least summed warping distance)."""
-    routes = _routes(spark, tables_dir)
-    distances = similarity.dtw_distances(_paths(spark, tables_dir), routes)
-    return similarity.nearest_routes(distances, routes)
+    return similarity.nearest_routes(_paths(spark, tables_dir), _routes(spark, tables_dir))
 
 
 def dtw_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warping path aligning each trip with its nearest route, per axis."""
     routes = _routes(spark, tables_dir)
     paths = _paths(spark, tables_dir).checkpoint(eager=True)
-    matches = similarity.nearest_routes(similarity.dtw_distances(paths, routes), routes)
+    matches = similarity.nearest_routes(paths, routes)
     return similarity.alignments(paths, matches, routes)
 
 
 def route_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many trips each reference route is the nearest match for, and how closely."""
     routes = _routes(spark, tables_dir)
-    matches = similarity.nearest_routes(
-        similarity.dtw_distances(_paths(spark, tables_dir), routes), routes
-    )
+    matches = similarity.nearest_routes(_paths(spark, tables_dir), routes)
     return similarity.route_usage(matches, routes)

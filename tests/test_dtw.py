@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from gridtrail.functions.dtw import cost_matrix, distances_for_trips, distances_to_routes, warping_path
 from gridtrail.operators import similarity
+from gridtrail.plans import similarity as route_jobs
 
 
 def _all_paths(m, n):
@@ -86,14 +87,13 @@ def test_empty_inputs_give_null(spark):
     assert dist[("t1", 10, "lat")] == 1.0
     assert dist[("t1", 11, "lat")] is None and dist[("t1", 12, "lon")] is None
     assert dist[("t2", 10, "lat")] is None
-    matches = similarity.nearest_routes(similarity.dtw_distances(paths, routes), routes).collect()
+    matches = similarity.nearest_routes(paths, routes).collect()
     assert [(r["trip_id"], r["route_id"]) for r in matches] == [("t1", 10)]
-    steps = similarity.alignments(paths, similarity.nearest_routes(
-        similarity.dtw_distances(paths, routes), routes), routes)
+    steps = similarity.alignments(paths, similarity.nearest_routes(paths, routes), routes)
     lat_path = sorted((r["step"], r["i"], r["j"]) for r in steps.where("axis = 'lat'").collect())
     assert lat_path == [(0, 0, 0), (1, 1, 1), (2, 1, 2)]
     usage = {r["route_id"]: (r["n_trips"], r["mean_distance"]) for r in similarity.route_usage(
-        similarity.nearest_routes(similarity.dtw_distances(paths, routes), routes), routes).collect()}
+        similarity.nearest_routes(paths, routes), routes).collect()}
     assert usage == {10: (1, 1.0), 11: (0, None), 12: (0, None), 13: (0, None)}
 
 
@@ -107,8 +107,25 @@ def test_routes_are_processed_in_chunks_when_large(spark):
     )
     whole = sorted(map(tuple, similarity.dtw_distances(paths, routes).collect()))
     chunked = sorted(map(tuple, similarity.dtw_distances(paths, routes, max_points=10).collect()))
-    assert len(similarity.route_chunks(routes, max_points=10)) > 1
+    assert len(list(similarity.route_chunks(routes, max_points=10))) > 1
     assert whole == chunked
+    # Ties go to the smaller id, within a chunk and across chunks.
+    nearest = similarity.nearest_routes(paths, routes.union(routes.selectExpr("route_id - 100", "lat", "lon")), 10)
+    assert [tuple(r) for r in nearest.collect()] == [("t", -100, 0.0)]
+
+
+def test_nearest_route_is_the_least_sum_of_both_distances(spark, odd_tables):
+    found = {r["trip_id"]: (r["distance"], r["route_id"]) for r in route_jobs.route_nearest_match(spark, odd_tables).collect()}
+    sums = {}
+    for r in route_jobs.dtw_distance(spark, odd_tables).where("distance IS NOT NULL").collect():
+        sums.setdefault((r["trip_id"], r["route_id"]), []).append(r["distance"])
+    best = {}
+    for (trip, route), both in sums.items():
+        if len(both) == 2:
+            best[trip] = min(best.get(trip, (math.inf, 0)), (sum(both), route))
+    assert found.keys() == best.keys() and found
+    for trip, (distance, route) in best.items():
+        assert found[trip][1] == route and math.isclose(found[trip][0], distance, rel_tol=1e-9)
 
 
 @settings(max_examples=30, deadline=None)

@@ -8,7 +8,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from gridtrail.functions import windows
 from gridtrail.operators import profile, sectors, trips
+from gridtrail.plans.trips import load_fixes
 from tests.helpers import FOUR_TRIPS, pings, trip_rows
 
 
@@ -155,3 +157,27 @@ def test_in_grid_compression_matches_brute_force(spark, chunk_seconds):
         ]
     got = sectors.compressed_sector_sequences(trip_rows(spark, rows), chunk_seconds=chunk_seconds)
     assert {r["trip_id"]: list(r["sectors"]) for r in got.collect()} == expected
+
+
+def test_windowed_trips_hold_what_full_paths_hold(spark, odd_tables):
+    fixes = load_fixes(spark, odd_tables)
+    whole = trips.compressed_trips(fixes)
+    for positions, window in (
+        (windows.back_positions, windows.back_window),
+        (windows.middle_positions, windows.middle_window),
+        (lambda n: windows.feature_positions(n, 3, 2, 6), lambda a: windows.fixed_length_features(a, 3, 2, 6)),
+    ):
+        expected = whole.select(
+            "trip_id", window("path_lat"), window("path_lon"), "label_lat", "label_lon", "length"
+        )
+        for chunk_seconds in (60, 86400):
+            found = trips.windowed_trips(fixes, positions, chunk_seconds=chunk_seconds)
+            assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_length_distribution_fills_wide_gaps(spark):
+    lengths = spark.createDataFrame([(3,), (25_001,), (3,)], "length int")
+    rows = [tuple(r) for r in profile.length_distribution(lengths).orderBy("length").collect()]
+    assert [r[0] for r in rows] == list(range(25_002))
+    assert {k: n for k, n in rows if n} == {3: 2, 25_001: 1}
+    assert [tuple(r) for r in profile.length_distribution(lengths.where("false")).collect()] == [(0, 0)]
