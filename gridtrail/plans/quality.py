@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtrail.operators import quality
+from gridtrail.operators import lateness, quality
 from gridtrail.plans.trips import load_fixes, pings_path
 from gridtrail.sources import tables
 from gridtrail.sources.pings import read_pings
@@ -38,3 +38,8 @@ def late_ping_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tied_fix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips with fix times shared by different positions."""
     return quality.tied_fixes(load_fixes(spark, tables_dir))
+
+
+def late_cutoff_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips lost or changed if fixes later than each of six waits are dropped."""
+    return lateness.cutoff_impact(read_pings(spark, pings_path(tables_dir)))

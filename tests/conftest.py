@@ -48,6 +48,11 @@ def small_tables(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def mid_tables(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_tables(data_root) -> str:
     return os.path.join(data_root, "odd")

@@ -7,9 +7,12 @@ import random
 
 from pyspark.sql import functions as F
 
+from gridtrail.config import DEFAULT_GRID
 from gridtrail.models import destinations
 from gridtrail.models.examples import split_bucket, with_split
 from gridtrail.models.metrics import metrics_for_groups, regression_metrics
+from gridtrail.plans import models as model_jobs
+from gridtrail.plans import trips as trip_jobs
 
 
 def test_metrics_example_and_constant_labels(spark):
@@ -92,3 +95,42 @@ def test_sweep_has_one_row_per_front_model_and_axis(spark):
     assert len(out) == 2 * 2 * 2
     assert len({(r["n_train"], r["n_eval"]) for r in out if r["axis"] == "lat"}) == 1
     assert all(r["rmse"] is not None and r["rmse"] >= 0 for r in out)
+
+
+def test_grid_bounds_follow_the_scale():
+    coarse = DEFAULT_GRID.with_scale(100)
+    assert (coarse.min_y, coarse.max_y, coarse.min_x, coarse.max_x) == (3420, 3429, 10891, 10900)
+    assert coarse.stride == 9 and DEFAULT_GRID.with_stride(91).with_scale(100).stride == 10
+
+
+def test_coarser_grids_have_fewer_classes(spark, mid_tables):
+    rows = model_jobs.sector_grid_experiment(spark, mid_tables).orderBy(F.desc("scale")).collect()
+    assert [r["scale"] for r in rows] == [1000, 500, 200, 100]
+    assert rows[-1]["n_classes"] < rows[0]["n_classes"]
+    for r in rows:
+        assert r["n_train"] > 0 and r["n_eval"] > 0
+        assert 0 <= r["accuracy"] <= 1 - r["n_unseen"] / r["n_eval"]
+
+
+def test_the_end_of_a_trip_tells_most_about_its_destination(spark, mid_tables):
+    rows = {
+        (r["window"], r["model"], r["axis"]): r
+        for r in model_jobs.window_position_experiment(spark, mid_tables).collect()
+    }
+    assert len(rows) == 16
+    assert {(k[0], r["n_features"]) for k, r in rows.items()} == {
+        ("front", 3), ("middle", 5), ("back", 2), ("all", 10)
+    }
+    assert len({(r["n_train"], r["n_eval"]) for r in rows.values()}) == 1
+    for axis in ("lat", "lon"):
+        assert rows["back", "forest", axis]["rmse"] < rows["front", "forest", axis]["rmse"]
+
+
+def test_scoring_and_sector_models_run_on_stored_fixes(spark, mid_tables):
+    scored = model_jobs.destination_scoring(spark, mid_tables)
+    assert scored.where("pred_lat IS NULL OR pred_lon IS NULL").isEmpty()
+    long_enough = trip_jobs.trip_length(spark, mid_tables).where("length >= 3")
+    assert scored.count() == long_enough.count() > 0
+    regressed = model_jobs.sector_regressor(spark, mid_tables)
+    accuracy = model_jobs.sector_classifier_accuracy(spark, mid_tables).first()
+    assert accuracy["n_eval"] == regressed.count() > 0 and 0 <= accuracy["accuracy"] <= 1

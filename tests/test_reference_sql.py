@@ -56,6 +56,7 @@ JOBS = {
     "ping_dedup": quality.ping_dedup,
     "late_ping_report": quality.late_ping_report,
     "tied_fix_report": quality.tied_fix_report,
+    "late_cutoff_impact": quality.late_cutoff_impact,
     "front_window": features.front_window,
     "back_window": features.back_window,
     "middle_window": features.middle_window,
