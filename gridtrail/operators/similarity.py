@@ -184,8 +184,7 @@ def nearest_routes(
     instead of one per route.
     """
     spark = paths.sparkSession
-    candidates = _route_points(routes).where((F.col("n_lat") > 0) & (F.col("n_lon") > 0))
-    usable = routes.join(candidates.select("route_id"), "route_id", "left_semi")
+    usable = routes.where((F.size("lat") > 0) & (F.size("lon") > 0))
     spread = _spread(_path_rows(paths).where(F.size("path") > 0))
     parts = []
     for chunk in route_chunks(usable, max_points):
