@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtrail.config import GBT_ROUNDS, NUM_TREES
-from gridtrail.models.examples import EVAL, TRAIN, per_axis_examples
+from gridtrail.models.examples import EVAL, TRAIN, UNUSED, per_axis_examples
 from gridtrail.models.metrics import metrics_for_groups, r2, rmse
 
 MODEL_SEED = 42
@@ -36,17 +36,26 @@ MODEL_KINDS = ("forest", "gbt")
 FIT_PARALLELISM = 32
 
 
-def make_regressor(kind: str, seed: int = MODEL_SEED):
+# Splits from the root of a tree to its leaves, at most.
+TREE_DEPTH = 5
+
+
+def make_regressor(kind: str, seed: int = MODEL_SEED, depth: int = TREE_DEPTH):
     """A 20-tree random forest or 20-round squared-loss boosted-tree regressor."""
     if kind == "forest":
         return RandomForestRegressor(
-            numTrees=NUM_TREES, seed=seed, featuresCol="features_vec", labelCol="label"
+            numTrees=NUM_TREES,
+            maxDepth=depth,
+            seed=seed,
+            featuresCol="features_vec",
+            labelCol="label",
         )
     if kind == "gbt":
         # The example table is already checkpointed, so the boosting loop does
         # not checkpoint its intermediate predictions again.
         return GBTRegressor(
             maxIter=GBT_ROUNDS,
+            maxDepth=depth,
             lossType="squared",
             seed=seed,
             checkpointInterval=-1,
@@ -209,6 +218,81 @@ def prefix_sweep(
     )
 
 
+def tune_depth(
+    long_examples: DataFrame, depths: tuple[int, ...], seed: int = MODEL_SEED
+) -> DataFrame:
+    """Forests of several depths, of which the part of the split named ``unused`` chooses one per axis.
+
+    Returns ``axis, max_depth, n_train, n_valid, n_eval, valid_rmse, chosen,
+    eval_rmse``.  Only the chosen forests see evaluation trips.  Ties go to the
+    smaller depth; without train or validation trips none is chosen.
+    """
+    vec = vectorize(long_examples)
+    counts = {
+        (r["axis"], r["split"]): r["count"] for r in vec.groupBy("axis", "split").count().collect()
+    }
+
+    def error(model, axis: str, split: str) -> float | None:
+        part = vec.where((F.col("split") == split) & (F.col("axis") == axis))
+        return model.transform(part).agg(rmse(F.col("prediction") - F.col("label"))).first()[0]
+
+    def fit(task: tuple[str, int]):
+        axis, depth = task
+        if not (counts.get((axis, TRAIN)) and counts.get((axis, UNUSED))):
+            return None, None
+        train = vec.where((F.col("split") == TRAIN) & (F.col("axis") == axis))
+        model = make_regressor("forest", seed, depth).fit(train)
+        return model, error(model, axis, UNUSED)
+
+    tasks = [(axis, depth) for axis in AXES for depth in depths]
+    fitted = dict(zip(tasks, _run(tasks, fit)))
+    rows = []
+    for axis in AXES:
+        tried = [(fitted[axis, depth][1], depth) for depth in depths if fitted[axis, depth][0]]
+        best = min(tried)[1] if tried else None
+        sizes = [counts.get((axis, split), 0) for split in (TRAIN, UNUSED, EVAL)]
+        for depth in depths:
+            model, valid = fitted[axis, depth]
+            held_out = error(model, axis, EVAL) if depth == best else None
+            rows.append((axis, depth, *sizes, valid, depth == best, held_out))
+    return long_examples.sparkSession.createDataFrame(
+        rows,
+        "axis string, max_depth int, n_train long, n_valid long, n_eval long, valid_rmse double, "
+        "chosen boolean, eval_rmse double",
+    )
+
+
+def backtest(long_examples: DataFrame, seed: int = MODEL_SEED) -> DataFrame:
+    """Each week's trips forecast by forests fitted on the trips that ended before the week.
+
+    ``long_examples`` has ``axis, features, label, week_start`` (the Monday of
+    the week in which the trip starts) and ``end_date``.  Returns ``week_start,
+    axis, n_train, n_eval, rmse, baseline_rmse`` for every week with trips but
+    the first; the baseline predicts the mean label of the train trips.  Both
+    errors are null without train trips.
+    """
+    vec = vectorize(long_examples)
+    weeks = sorted(r[0] for r in vec.select("week_start").distinct().collect())
+
+    def run(task):
+        week, axis = task
+        of_axis = vec.where(F.col("axis") == axis)
+        train = of_axis.where(F.col("end_date") < F.lit(week))
+        evaluation = of_axis.where(F.col("week_start") == F.lit(week))
+        n_train, mean = train.agg(F.count(F.lit(1)), F.avg("label")).first()
+        if not n_train:
+            return week, axis, 0, evaluation.count(), None, None
+        scored = make_regressor("forest", seed).fit(train).transform(evaluation)
+        errors = [rmse(F.lit(p) - F.col("label")) for p in (F.col("prediction"), mean)]
+        return week, axis, n_train, *scored.agg(F.count(F.lit(1)), *errors).first()
+
+    rows = _run([(week, axis) for week in weeks[1:] for axis in AXES], run)
+    return long_examples.sparkSession.createDataFrame(
+        rows,
+        "week_start date, axis string, n_train long, n_eval long, rmse double, baseline_rmse double",
+    )
+
+
 def fit_axis_forests(long_examples: DataFrame, seed: int = MODEL_SEED) -> dict:
     """One fitted forest per axis, trained on the ``train`` rows; none without such rows."""
     vec = vectorize(long_examples)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from gridtrail.config import CHUNK_SECONDS, DEFAULT_GRID, Grid
 from gridtrail.functions.grid import cell_index, in_grid
 from gridtrail.functions.time import seconds_between
-from gridtrail.operators.trips import chunk_id
+from gridtrail.operators.medians import group_medians
+from gridtrail.operators.trips import chunk_id, inside_grid
 from gridtrail.sources.pings import FIX_ORDER, fix_order_key
 
 # Mean Earth radius in metres, for great-circle distances.
@@ -31,6 +32,10 @@ SPEED_BANDS = (
     ("70+", 70.0),
 )
 
+# Detours are told by zones of 1/100 degree, from this many trips between two of them.
+ZONE_SCALE = 100
+TYPICAL_FROM_TRIPS = 5
+
 
 def consecutive_pairs(fixes: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """``trip_id, prev, cur`` for every pair of neighbouring fixes in trip order.
@@ -109,3 +114,38 @@ def dwell_cells(
         .groupBy("y", "x")
         .agg(F.sum("seconds").alias("dwell_seconds"), F.count(F.lit(1)).alias("n_intervals"))
     )
+
+
+def detours(
+    fixes: DataFrame,
+    grid: Grid = DEFAULT_GRID,
+    zone_scale: float = ZONE_SCALE,
+    least_trips: int = TYPICAL_FROM_TRIPS,
+    chunk_seconds: int = CHUNK_SECONDS,
+) -> DataFrame:
+    """What each trip drove inside the grid against the median between the same two zones.
+
+    Returns ``trip_id, from_y, from_x, to_y, to_x, driven_km, typical_km, ratio``
+    for trips with fixes at two times or more.  ``typical_km`` is null for
+    fewer than ``least_trips`` trips between two zones.
+    """
+    pairs = pair_motion(consecutive_pairs(inside_grid(fixes, grid), chunk_seconds))
+    driven = pairs.groupBy("trip_id").agg(
+        F.min("prev").alias("first"),
+        F.max("cur").alias("last"),
+        (F.sum("metres") / 1000).alias("driven_km"),
+    )
+    zones = {
+        name: cell_index(f"{fix}.{axis}", zone_scale).alias(name)
+        for name, fix, axis in (
+            ("from_y", "first", "lat"), ("from_x", "first", "lon"), ("to_y", "last", "lat"), ("to_x", "last", "lon")
+        )
+    }
+    trips = driven.where(F.col("first.ts") < F.col("last.ts")).select("trip_id", *zones.values(), "driven_km").checkpoint()
+    medians = group_medians(trips, list(zones), "driven_km")
+    typical = medians.where(F.col("size") >= least_trips).withColumnRenamed("median", "typical_km").drop("size")
+    # One row for two zones of the grid, however many trips there are.
+    return trips.join(F.broadcast(typical), list(zones), "left").select(
+        "trip_id", *zones, "driven_km", "typical_km",
+        F.when(F.col("typical_km") > 0, F.col("driven_km") / F.col("typical_km")).alias("ratio"),
+    )

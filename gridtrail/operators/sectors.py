@@ -7,6 +7,8 @@ number; ``Grid.with_stride(91)`` numbers every in-grid cell uniquely.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from gridtrail.sources.pings import FIX_ORDER, fix_order_key
 # Size of the destination ranking report.
 TOP_SECTORS = 10
 
+# A drop-off cell is busy if it has this many times the trips of an average cell.
+BUSY_TIMES = 2
+
 
 def _endpoint_cells(fixes: DataFrame, grid: Grid) -> DataFrame:
     """Per trip: cells of the first and last fix (``oy, ox, dy, dx``)."""
@@ -86,15 +91,15 @@ def sector_sequences(
     return assembled.select("trip_id", F.transform("points", lambda p: p["sector"]).alias("sectors"))
 
 
-def _in_grid_paths(
+def _in_grid_entries(
     fixes: DataFrame, grid: Grid = DEFAULT_GRID, chunk_seconds: int = CHUNK_SECONDS
 ) -> DataFrame:
-    """``trip_id, path``: cell changes between consecutive in-grid fixes, every trip.
+    """``trip_id, chunk, entries``: cell changes between consecutive in-grid fixes.
 
     One pass over all fixes: within a time chunk, each fix sees the last
     in-grid cell before it (a running ``last(..., ignorenulls)``); across
     chunks, the last in-grid cell of earlier chunks links in the same way.
-    Trips without an in-grid change get an empty path.
+    Every time chunk gets a row; those without an in-grid change have no entries.
     """
     cells = trips.with_cells(fixes, grid).withColumn("chunk", trips.chunk_id(chunk_seconds))
     inside = in_grid("y", "x", grid)
@@ -120,14 +125,13 @@ def _in_grid_paths(
 
     prev_last = F.last(cell_of("last"), ignorenulls=True).over(earlier)
     boundary = F.col("first").isNotNull() & prev_last.isNotNull() & ~prev_last.eqNullSafe(cell_of("first"))
-    linked = chunks.withColumn(
-        "entries",
-        F.when(boundary, F.concat(F.array(F.col("first")), F.col("inner"))).otherwise(F.col("inner")),
-    )
-    ordered = F.sort_array(F.collect_list(F.struct("chunk", "entries")))
-    return linked.groupBy("trip_id").agg(
-        F.flatten(F.transform(ordered, lambda c: c["entries"])).alias("path")
-    )
+    entries = F.when(boundary, F.concat(F.array(F.col("first")), F.col("inner")))
+    return chunks.select("trip_id", "chunk", entries.otherwise(F.col("inner")).alias("entries"))
+
+
+def _entry_sectors(entries: DataFrame, grid: Grid) -> DataFrame:
+    numbered = F.transform("entries", lambda e: sector(e["y"], e["x"], grid))
+    return entries.select("trip_id", "chunk", numbered.alias("sectors"))
 
 
 def compressed_sector_sequences(
@@ -139,30 +143,31 @@ def compressed_sector_sequences(
     two distinct cells sharing a number both count.  Every trip gets a row;
     trips without an in-grid change have an empty array.
     """
-    paths = _in_grid_paths(fixes, grid, chunk_seconds)
-    return paths.select(
-        "trip_id",
-        F.transform("path", lambda e: sector(e["y"], e["x"], grid).cast("int")).alias("sectors"),
+    entries = _entry_sectors(_in_grid_entries(fixes, grid, chunk_seconds), grid)
+    ordered = F.sort_array(F.collect_list(F.struct("chunk", "sectors")))
+    return entries.groupBy("trip_id").agg(
+        F.flatten(F.transform(ordered, lambda c: c["sectors"])).alias("sectors")
     )
 
 
 def sector_transition_counts(
     fixes: DataFrame, grid: Grid = DEFAULT_GRID, chunk_seconds: int = CHUNK_SECONDS
 ) -> DataFrame:
-    """``from_sector, to_sector, n_moves`` over adjacent compressed in-grid sectors."""
-    seq = compressed_sector_sequences(fixes, grid, chunk_seconds)
-    n = F.greatest(F.size("sectors") - 1, F.lit(0))
-    moves = seq.select(
-        F.explode(
-            F.arrays_zip(
-                F.slice("sectors", 1, n).alias("a"),
-                F.slice("sectors", 2, n).alias("b"),
-            )
-        ).alias("m")
+    """``from_sector, to_sector, n_moves`` over adjacent compressed in-grid sectors.
+
+    Moves are counted within each time chunk, to which the last sector of the
+    chunks before it is carried on, so no trip is ever gathered whole.
+    """
+    chunks = _entry_sectors(_in_grid_entries(fixes, grid, chunk_seconds), grid).where(
+        F.size("sectors") > 0
     )
-    return moves.groupBy(
-        F.col("m.a").alias("from_sector"), F.col("m.b").alias("to_sector")
-    ).agg(F.count(F.lit(1)).alias("n_moves"))
+    before = F.lag(F.element_at("sectors", -1)).over(Window.partitionBy("trip_id").orderBy("chunk"))
+    seen = chunks.select(F.array_compact(F.concat(F.array(before), "sectors")).alias("seen"))
+    n = F.size("seen") - 1
+    moves = seen.select(
+        F.inline(F.arrays_zip(F.slice("seen", 1, n).alias("from_sector"), F.slice("seen", 2, n).alias("to_sector")))
+    )
+    return moves.groupBy("from_sector", "to_sector").agg(F.count(F.lit(1)).alias("n_moves"))
 
 
 def cell_visit_counts(fixes: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
@@ -171,3 +176,49 @@ def cell_visit_counts(fixes: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     return cells.groupBy("y", "x").agg(
         F.count(F.lit(1)).alias("n_fixes"), F.countDistinct("trip_id").alias("n_trips")
     )
+
+
+def touching_zones(busy: np.ndarray) -> np.ndarray:
+    """Number of the zone of each busy cell: the least row-major number in it.
+
+    Busy cells that touch at a side or a corner share a zone.  Every turn takes
+    the least number among a cell's neighbours and then that cell's own number,
+    so long chains settle in few turns.
+    """
+    rows, columns = busy.shape
+    none = busy.size
+    zone = np.where(busy, np.arange(none).reshape(busy.shape), none)
+    while True:
+        framed = np.pad(zone, 1, constant_values=none)
+        around = [framed[r : r + rows, c : c + columns] for r in range(3) for c in range(3)]
+        lowest = np.where(busy, np.minimum.reduce(around), none)
+        lowest[busy] = lowest.ravel()[lowest[busy]]
+        if (lowest == zone).all():
+            return zone
+        zone = lowest
+
+
+def destination_zones(
+    fixes: DataFrame, grid: Grid = DEFAULT_GRID, busy_times: int = BUSY_TIMES
+) -> DataFrame:
+    """``y, x, n_trips, zone, zone_trips`` of busy drop-off cells, merged where they touch.
+
+    One task merges the cells, as many as the grid has at most; trips are
+    counted before.
+    """
+    rows, columns = grid.max_y - grid.min_y + 1, grid.max_x - grid.min_x + 1
+    ends = _endpoint_cells(fixes, grid).where(in_grid("dy", "dx", grid))
+    cells = ends.groupBy(F.col("dy").alias("y"), F.col("dx").alias("x")).agg(
+        F.count(F.lit(1)).alias("n_trips")
+    )
+
+    def merge(cells: pd.DataFrame) -> pd.DataFrame:
+        least = busy_times * cells["n_trips"].sum()
+        cells = cells[cells["n_trips"] * rows * columns >= least]
+        at = (cells["y"].to_numpy() - grid.min_y, cells["x"].to_numpy() - grid.min_x)
+        busy = np.zeros((rows, columns), dtype=bool)
+        busy[at] = True
+        cells = cells.assign(zone=touching_zones(busy)[at])
+        return cells.assign(zone_trips=cells.groupby("zone")["n_trips"].transform("sum"))
+
+    return cells.groupBy().applyInPandas(merge, "y int, x int, n_trips long, zone int, zone_trips long")

@@ -260,6 +260,8 @@ def windowed_trips(
 ) -> DataFrame:
     """:func:`compressed_trips` with only the wanted entries of each path.
 
+    ``start_ts`` and ``end_ts``, the times of the first and last fix, are added.
+
     ``positions`` maps a path's number of entries to the array of 0-based
     positions to return, in output order (see ``gridtrail.functions.windows``).
     Entries are first counted per chunk; only chunks that hold a wanted
@@ -279,6 +281,8 @@ def windowed_trips(
             "n_entries",
             F.col("last.lat").alias("last_lat"),
             F.col("last.lon").alias("last_lon"),
+            F.min("first.ts").over(trip).alias("start_ts"),
+            F.max("last.ts").over(trip).alias("end_ts"),
             F.lead("chunk").over(ordered).isNull().alias("ends_trip"),
             (F.sum("n_entries").over(ordered) - F.col("n_entries")).alias("before"),
             F.sum("n_entries").over(trip).cast("int").alias("length"),
@@ -309,10 +313,19 @@ def windowed_trips(
         F.sort_array(F.flatten(F.collect_list(picked))).alias("path"),
         F.max(F.when(F.col("ends_trip"), F.col("last_lat"))).alias("label_lat"),
         F.max(F.when(F.col("ends_trip"), F.col("last_lon"))).alias("label_lon"),
+        F.max("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
     )
     plat, plon = path_axes("path", grid)
     return windows.select(
-        "trip_id", plat.alias("path_lat"), plon.alias("path_lon"), "label_lat", "label_lon", "length"
+        "trip_id",
+        plat.alias("path_lat"),
+        plon.alias("path_lon"),
+        "label_lat",
+        "label_lon",
+        "length",
+        "start_ts",
+        "end_ts",
     )
 
 

@@ -23,7 +23,7 @@ from gridtrail.config import (
 )
 from gridtrail.functions.grid import cell_index, in_grid, sector
 from gridtrail.functions.windows import feature_positions
-from gridtrail.models import destinations
+from gridtrail.models import destinations, similar_trips
 from gridtrail.models.metrics import metrics_for_groups
 from gridtrail.models.examples import (
     EVAL,
@@ -49,6 +49,12 @@ COMPARED_WINDOWS = {"front": (1, 3), "middle": (4, 5), "back": (9, 2), "all": (1
 # Scales of the grids that are compared as classes of destinations.
 COMPARED_SCALES = (1000, 500, 200, 100)
 
+# Depths of the trees that are compared with each other.
+COMPARED_DEPTHS = (2, 5, 10)
+
+# Path entries by which the beginnings of two trips are compared.
+COMPARED_ENTRIES = 49
+
 
 def _compressed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.compressed_trips(load_fixes(spark, tables_dir))
@@ -230,6 +236,39 @@ def window_position_experiment(spark: SparkSession, tables_dir: str) -> DataFram
     return tables.replace_table(metrics, tables.table_dir(spark, "window_position_metrics"))
 
 
+def destination_model_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tree depth of the destination forests, chosen on trips kept out of training and evaluation."""
+    long = per_axis_examples(_examples(_long_trips_with_split(spark, tables_dir)))
+    return destinations.tune_depth(long, COMPARED_DEPTHS)
+
+
+def destination_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of destination forests on each week's trips, learning from earlier trips only."""
+    long = per_axis_examples(build_examples(_windowed(spark, tables_dir)))
+    start = F.col("start_ts").cast("date")
+    dated = long.select(
+        "axis",
+        "features",
+        "label",
+        F.date_sub(start, F.weekday(start)).alias("week_start"),
+        F.col("end_ts").cast("date").alias("end_date"),
+    )
+    return destinations.backtest(dated.checkpoint())
+
+
+def similar_trip_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Destinations of evaluation trips, from the train trips that began most like them."""
+    long_split = _long_trips_with_split(spark, tables_dir, front=COMPARED_ENTRIES)
+    cells = [
+        F.transform(f"path_{axis}", lambda v: F.round(v * DEFAULT_GRID.scale).cast("int")).alias(f"cells_{axis}")
+        for axis in destinations.AXES
+    ]
+    begun = long_split.select("trip_id", "split", "label_lat", "label_lon", *cells)
+    return similar_trips.forecast_from_similar(
+        begun.where(F.col("split") == EVAL), begun.where(F.col("split") == TRAIN)
+    )
+
+
 def metric_series(metrics: DataFrame, front: int) -> DataFrame:
     """Long series ``metric, model, axis, front, value`` from model metrics."""
     return metrics.select(

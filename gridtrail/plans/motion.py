@@ -16,3 +16,8 @@ def trip_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dwell_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time trips spend in each in-grid cell, from each fix to the trip's next fix."""
     return motion.dwell_cells(load_fixes(spark, tables_dir))
+
+
+def detour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distance each trip drove against what is typical between the same two zones."""
+    return motion.detours(load_fixes(spark, tables_dir))

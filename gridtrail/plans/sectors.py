@@ -55,6 +55,11 @@ def top_destination_sectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sectors.top_destination_sectors(load_fixes(spark, tables_dir))
 
 
+def destination_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busy drop-off cells, merged into zones where they touch."""
+    return sectors.destination_zones(load_fixes(spark, tables_dir))
+
+
 def approx_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of compressed trip length."""
     return sketches.length_quantiles(trips.trip_lengths(load_fixes(spark, tables_dir)))

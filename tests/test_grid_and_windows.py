@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gridtrail.config import DEFAULT_GRID
 from gridtrail.functions import windows
 from gridtrail.functions.grid import cell_index, in_grid, sector
+from gridtrail.operators.sectors import touching_zones
 
 
 @pytest.mark.parametrize(
@@ -88,3 +90,11 @@ def test_windows_never_fail_on_any_length(spark):
         windows.back_window("a", 2),
     )
     assert out.count() == 15
+
+
+def test_touching_cells_share_a_zone_however_long_the_chain():
+    # Made-up cells: a spiral around a lone cell, and two that touch at a corner.
+    cells = ["#######.", "......#.", "####..#.", "#.....#.", "#..#..#.", "#.....#.", "#######.", ".......#"]
+    zones = touching_zones(np.array([[c == "#" for c in row] for row in cells]))
+    assert set(zones.ravel()) == {0, 4 * 8 + 3, 64}
+    assert (zones == 35).sum() == 1 and zones[7, 7] == 0

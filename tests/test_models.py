@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gridtrail.config import DEFAULT_GRID
-from gridtrail.models import destinations
+from gridtrail.functions.dtw import cost_matrix
+from gridtrail.models import destinations, similar_trips
 from gridtrail.models.examples import split_bucket, with_split
 from gridtrail.models.metrics import metrics_for_groups, regression_metrics
 from gridtrail.plans import models as model_jobs
@@ -134,3 +138,67 @@ def test_scoring_and_sector_models_run_on_stored_fixes(spark, mid_tables):
     regressed = model_jobs.sector_regressor(spark, mid_tables)
     accuracy = model_jobs.sector_classifier_accuracy(spark, mid_tables).first()
     assert accuracy["n_eval"] == regressed.count() > 0 and 0 <= accuracy["accuracy"] <= 1
+
+
+def test_depth_is_chosen_without_evaluation_trips(spark):
+    examples = destinations.long_format(_made_up_examples(spark))
+    rows = destinations.tune_depth(examples, (1, 4)).collect()
+    assert len(rows) == 4
+    for axis in destinations.AXES:
+        tried = sorted((r["valid_rmse"], r["max_depth"], r["chosen"]) for r in rows if r["axis"] == axis)
+        assert [chosen for _, _, chosen in tried] == [True, False]
+    assert all((r["eval_rmse"] is not None) == r["chosen"] for r in rows)
+    without = destinations.tune_depth(examples.where("split <> 'unused'"), (1, 4)).collect()
+    assert not any(r["chosen"] or r["valid_rmse"] or r["eval_rmse"] for r in without)
+    assert all(r["n_valid"] == 0 and r["n_train"] > 0 for r in without)
+
+
+def test_backtest_learns_from_trips_that_ended_before_the_week(spark):
+    monday = dt.date(2026, 8, 31)
+    later = [monday + dt.timedelta(days=7 * k) for k in range(4)]
+    # Made-up trips: in the first week one ends late, on the second Monday.
+    trips = [(later[0], later[0], 1.0), (later[0], later[1], 3.0), (later[1], later[1], 2.0), (later[3], later[3], 2.0)]
+    rows = [(axis, [label] * 3, label, week, end) for axis in ("lat", "lon") for week, end, label in trips]
+    examples = spark.createDataFrame(
+        rows, "axis string, features array<double>, label double, week_start date, end_date date"
+    )
+    found = {(r["week_start"], r["axis"]): r for r in destinations.backtest(examples).collect()}
+    assert set(found) == {(week, axis) for week in (later[1], later[3]) for axis in ("lat", "lon")}
+    second, last = found[later[1], "lat"], found[later[3], "lon"]
+    assert (second["n_train"], second["n_eval"], second["baseline_rmse"]) == (1, 1, 1.0)
+    assert (last["n_train"], last["n_eval"], last["baseline_rmse"]) == (3, 1, 0.0)
+    never_ended = destinations.backtest(examples.withColumn("end_date", F.lit(later[3]))).collect()
+    assert {(r["n_train"], r["rmse"], r["baseline_rmse"]) for r in never_ended} == {(0, None, None)}
+
+
+def test_backtest_on_stored_fixes(spark, mid_tables):
+    rows = model_jobs.destination_backtest(spark, mid_tables).orderBy("axis", "week_start").collect()
+    assert rows and all(r["week_start"].weekday() == 0 and r["n_eval"] > 0 for r in rows)
+    for a, b in zip(rows, rows[1:]):
+        assert a["axis"] != b["axis"] or a["n_train"] <= b["n_train"]
+
+
+@pytest.mark.parametrize("past_trips, asking_trips", [(16_384, 1024), (17, 5)])
+def test_similar_trips_match_brute_force(spark, monkeypatch, past_trips, asking_trips):
+    monkeypatch.setattr(similar_trips, "PAST_TRIPS", past_trips)
+    monkeypatch.setattr(similar_trips, "ASKING_TRIPS", asking_trips)
+    monkeypatch.setattr(similar_trips, "STEP", 8)
+    random_ = np.random.default_rng(3)
+    steps = random_.integers(-1, 2, (90, 2, 12))
+    paths = random_.integers(0, 12, (90, 2, 1)) + steps.cumsum(axis=2)
+    paths[40:50] = paths[30:40]  # equal beginnings tie
+    rows = [(f"t{k:02}", *p.tolist(), float(k), float(-k)) for k, p in enumerate(paths)]
+    schema = "trip_id string, cells_lat array<int>, cells_lon array<int>, label_lat double, label_lon double"
+    past, asking = spark.createDataFrame(rows[:70], schema), spark.createDataFrame(rows[70:], schema)
+    got = {r["trip_id"]: r for r in similar_trips.forecast_from_similar(asking, past).collect()}
+    assert len(got) == 20
+    for trip_id, *path, _, _ in rows[70:]:
+        near = sorted(
+            (sum(cost_matrix(np.array(a), np.array(b))[-1, -1] for a, b in zip(path, other[1:3])), other[0], other[3])
+            for other in rows[:70]
+        )[:5]
+        row = got[trip_id]
+        assert (row["distance"], row["nearest_trip_id"]) == near[0][:2]
+        assert math.isclose(row["pred_lat"], sum(n[2] for n in near) / 5) and row["pred_lon"] == -row["pred_lat"]
+    alone = similar_trips.forecast_from_similar(asking, past.where("false")).collect()
+    assert len(alone) == 20 and {(r["pred_lat"], r["distance"]) for r in alone} == {(None, None)}

@@ -50,6 +50,7 @@ JOBS = {
     "origin_destination_counts": sectors.origin_destination_counts,
     "destination_sector_counts": sectors.destination_sector_counts,
     "top_destination_sectors": sectors.top_destination_sectors,
+    "destination_zones": sectors.destination_zones,
     "heavy_hitter_cells": sectors.heavy_hitter_cells,
     "ping_validation_report": quality.ping_validation_report,
     "ping_quarantine": quality.ping_quarantine,
@@ -72,6 +73,7 @@ JOBS = {
     "regression_metrics": models.regression_metrics,
     "trip_speed_profile": motion.trip_speed_profile,
     "dwell_cells": motion.dwell_cells,
+    "detour_report": motion.detour_report,
     "csv_ingest_job": incremental.csv_ingest_job,
     "incremental_trip_upsert": incremental.incremental_trip_upsert,
 }

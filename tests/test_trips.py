@@ -161,14 +161,16 @@ def test_in_grid_compression_matches_brute_force(spark, chunk_seconds):
 
 def test_windowed_trips_hold_what_full_paths_hold(spark, odd_tables):
     fixes = load_fixes(spark, odd_tables)
-    whole = trips.compressed_trips(fixes)
+    times = fixes.groupBy("trip_id").agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
+    whole = trips.compressed_trips(fixes).join(times, "trip_id")
     for positions, window in (
         (windows.back_positions, windows.back_window),
         (windows.middle_positions, windows.middle_window),
         (lambda n: windows.feature_positions(n, 3, 2, 6), lambda a: windows.fixed_length_features(a, 3, 2, 6)),
     ):
         expected = whole.select(
-            "trip_id", window("path_lat"), window("path_lon"), "label_lat", "label_lon", "length"
+            "trip_id", window("path_lat"), window("path_lon"), "label_lat", "label_lon", "length",
+            "start_ts", "end_ts",
         )
         for chunk_seconds in (60, 86400):
             found = trips.windowed_trips(fixes, positions, chunk_seconds=chunk_seconds)
