@@ -18,7 +18,7 @@ from gridtrail.sources.pings import read_pings
 from gridtrail.streaming import incremental
 
 # Bumped when the layout of the loaded tables changes.
-LAYOUT = "v2"
+LAYOUT = "v3"
 
 
 def _input_key(tables_dir: str) -> str:

@@ -11,8 +11,9 @@ restarts neither lose nor repeat anything.
 
 State is kept per ``(trip, time chunk)`` rather than per trip, so a trip
 that spans a month never becomes one huge state value, and a late fix only
-rewrites the chunk it falls into.  Chunk tables are partitioned by day and
-a micro-batch rewrites only the days it touches.
+rewrites the chunk it falls into.  Chunk tables are partitioned by day, tables
+of trips by a hash of the trip id, and a micro-batch rewrites only the
+partitions it touches.
 """
 
 from __future__ import annotations
@@ -29,6 +30,12 @@ from gridtrail.sources.pings import PINGS_SCHEMA, clean_fixes, fix_order_key
 
 POINT_FIELDS = ("ts", "seq", "lat", "lon")
 
+# Parts of the tables that hold one row per trip.
+TRIP_PARTS = 32
+
+LABEL_SCHEMA = "trip_id string, label_lat double, label_lon double"
+LENGTH_SCHEMA = "trip_id string, length int"
+
 
 def read_fix_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The fix feed as a stream of Parquet files landing in ``landing_dir``.
@@ -51,15 +58,22 @@ def _start(df: DataFrame, checkpoint: str, batch_fn, trigger: dict, mode: str =
     return writer.trigger(**trigger).start()
 
 
-def _upsert(batch: DataFrame, table: str, keys: list[str], batch_id: int) -> None:
-    """Publish the previous version minus the batch's keys, plus the batch rows."""
-    spark = batch.sparkSession
-    previous = tables.read_table(spark, table, batch.schema)
-    merged = batch
-    if previous is not None:
-        kept = previous.join(batch.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(batch)
-    tables.write_version(merged, table, order=batch_id)
+def upsert_trips(rows: DataFrame, table: str, order: int, parts: int = TRIP_PARTS) -> None:
+    """Replace the rows of some trips in a table with one row per trip.
+
+    The table is split by a hash of ``trip_id``, and only the parts that hold
+    one of these trips are written again.  ``rows`` is read more than once.
+    """
+    part = F.pmod(F.xxhash64("trip_id"), F.lit(parts)).cast("int").alias("part")
+    touched = [r["part"] for r in rows.select(part).distinct().collect()]
+    previous = tables.read_partitions(rows.sparkSession, table, "part", rows.schema, touched)
+    kept = previous.join(rows.select("trip_id"), "trip_id", "left_anti")
+    tables.write_partitions(kept.unionByName(rows).select("*", part), table, "part", order=order)
+
+
+def read_trips(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The current rows of a table kept by :func:`upsert_trips`."""
+    return tables.read_partitions(spark, table, "part", schema)
 
 
 # --- quarantine -----------------------------------------------------------------
@@ -99,7 +113,8 @@ def start_destination_labels(
     """Keep ``trip_id, label_lat, label_lon`` up to date, upserted by trip id.
 
     The label is the latest fix in trip order; a fix that arrives late but
-    is later in time replaces it, an earlier one does not.
+    is later in time replaces it, an earlier one does not.  Read the labels with
+    ``read_trips(spark, table, LABEL_SCHEMA)``.
     """
     latest = clean_fixes(fixes).groupBy("trip_id").agg(
         F.max_by(F.struct("lat", "lon"), fix_order_key()).alias("last")
@@ -108,8 +123,11 @@ def start_destination_labels(
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             "trip_id", F.col("last.lat").alias("label_lat"), F.col("last.lon").alias("label_lon")
-        )
-        _upsert(rows, table, ["trip_id"], batch_id)
+        ).persist()
+        try:
+            upsert_trips(rows, table, batch_id)
+        finally:
+            rows.unpersist()
 
     return _start(latest, checkpoint, publish, trigger)
 
@@ -257,9 +275,12 @@ def start_length_profile(
             upsert_chunk_days(summaries, summary_table, ["trip_id", "chunk"], batch_id, chunk_seconds)
             touched = summaries.select("trip_id").distinct()
             current = tables.read_partitions(spark, summary_table, "day", CHUNK_SUMMARY_SCHEMA)
-            lengths = lengths_from_summaries(current.join(touched, "trip_id", "left_semi"))
-            _upsert(lengths, length_table, ["trip_id"], batch_id)
-            all_lengths = tables.read_table(spark, length_table)
+            lengths = lengths_from_summaries(current.join(touched, "trip_id", "left_semi")).persist()
+            try:
+                upsert_trips(lengths, length_table, batch_id)
+            finally:
+                lengths.unpersist()
+            all_lengths = read_trips(spark, length_table, LENGTH_SCHEMA)
             tables.write_version(
                 profile.length_distribution(all_lengths), profile_table, order=batch_id
             )

@@ -22,19 +22,14 @@ from gridtrail.config import CHUNK_SECONDS
 from gridtrail.operators import trips
 from gridtrail.sources import csv_lines, tables
 from gridtrail.sources.pings import clean_fixes
+from gridtrail.streaming.fix_streams import read_trips, upsert_chunk_days, upsert_trips
 
-# Files are loaded in this many hash buckets, one commit per bucket.
-INGEST_BUCKETS = 8
-
+UPLOAD_LEDGER_SCHEMA = "file_name string, batch string"
 FIX_TABLE_SCHEMA = (
     "file_name string, line_no long, trip_id string, ts timestamp_ntz, lat double, lon double"
 )
 
 
-class StopRequested(RuntimeError):
-    """Raised by the loaders' ``stop_after`` hook to imitate a stop mid-run."""
-
-
 def _ledger(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     if not tables.path_exists(spark, path):
         return None
@@ -44,35 +39,23 @@ def _ledger(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
 # --- CSV uploads -------------------------------------------------------------------
 
 
-def ingest_uploads(
-    lines: DataFrame,
-    table: str,
-    buckets: int = INGEST_BUCKETS,
-    stop_after: int | None = None,
-) -> DataFrame:
+def ingest_uploads(lines: DataFrame, table: str) -> DataFrame:
     """Load every not-yet-loaded upload into the fix table at ``table``.
 
-    Files are split into ``buckets`` by a hash of their name and loaded one
-    bucket at a time, skipping files the ledger already lists.  Each bucket
-    writes its parsed lines once, partitioned into accepted fixes and
-    quarantined lines with their reason, then appends its file names to the
-    ledger.  Returns the fix table.
+    One pass parses the files that the ledger does not list and writes their
+    lines, partitioned into accepted fixes and quarantined lines with their
+    reason; then their names are appended to the ledger.  Returns the fix table.
     """
     spark = lines.sparkSession
-    ledger_path = f"{table}/_ledger"
-    ledger_schema = "file_name string, batch string"
-    run = tables.new_version_name().split("=", 1)[1]
-    committed = 0
-    for bucket in range(buckets):
-        todo = lines.where(F.pmod(F.xxhash64("file_name"), F.lit(buckets)) == bucket)
-        ledger = _ledger(spark, ledger_path, ledger_schema)
-        if ledger is not None:
-            todo = todo.join(ledger.select("file_name"), "file_name", "left_anti")
-        files = todo.select("file_name").distinct()
-        if files.isEmpty():
-            continue
-        batch = f"{run}-{bucket:05d}"
-        judged = csv_lines.judge_lines(todo).select(
+    ledger = _ledger(spark, f"{table}/_ledger", UPLOAD_LEDGER_SCHEMA)
+    todo = lines
+    if ledger is not None:
+        todo = lines.join(ledger.select("file_name"), "file_name", "left_anti")
+    # The list is stored first, so that lines and ledger agree if uploads land meanwhile.
+    files = todo.select("file_name").distinct().checkpoint()
+    if not files.isEmpty():
+        batch = tables.new_version_name().split("=", 1)[1]
+        judged = csv_lines.judge_lines(lines.join(files, "file_name", "left_semi")).select(
             "file_name",
             "line_no",
             "line",
@@ -85,16 +68,13 @@ def ingest_uploads(
         )
         judged.write.partitionBy("accepted").parquet(f"{table}/batches/batch={batch}")
         files.select("file_name", F.lit(batch).alias("batch")).write.mode("append").parquet(
-            ledger_path
+            f"{table}/_ledger"
         )
-        committed += 1
-        if stop_after is not None and committed >= stop_after:
-            raise StopRequested(f"stopped after {committed} committed buckets")
     return read_ingested(spark, table)
 
 
 def _committed_batches(spark: SparkSession, table: str) -> list[str]:
-    ledger = _ledger(spark, f"{table}/_ledger", "file_name string, batch string")
+    ledger = _ledger(spark, f"{table}/_ledger", UPLOAD_LEDGER_SCHEMA)
     if ledger is None:
         return []
     return sorted(r["batch"] for r in ledger.select("batch").distinct().collect())
@@ -130,6 +110,10 @@ def arrival_days(pings: DataFrame) -> dict[dt.date, tuple[int, int]]:
     return {r["day"]: (r["rows"], r["checksum"]) for r in found}
 
 
+SUMMARY_SCHEMA = (
+    "trip_id string, n_fixes long, first_ts timestamp_ntz, last_ts timestamp_ntz, length int, "
+    "in_grid_fixes long, label_lat double, label_lon double"
+)
 FIX_STORE_SCHEMA = "trip_id string, ts timestamp_ntz, seq bigint, lat double, lon double, chunk bigint"
 
 
@@ -145,10 +129,7 @@ def _stored_fix_paths(spark: SparkSession, store: str, batches: set[str], days:
 
 
 def upsert_daily_summaries(
-    pings: DataFrame,
-    table: str,
-    stop_after: int | None = None,
-    chunk_seconds: int = CHUNK_SECONDS,
+    pings: DataFrame, table: str, chunk_seconds: int = CHUNK_SECONDS
 ) -> DataFrame:
     """Apply each arrival day to the trip summary table at ``table``, oldest first.
 
@@ -160,15 +141,13 @@ def upsert_daily_summaries(
        fixes of just those fix days;
     3. the chunk summaries (a few values per chunk) are upserted, and the
        touched trips are re-rolled from their chunk summaries and replace
-       their rows in the summary table.
+       their rows in the parts of the summary table that hold them.
 
     The ledger row for a day is written last.  Days whose rows are as the ledger
     says are skipped.  A day that gained rows since is applied again as a whole,
     its new batch taking the place of the old one, and so is an interrupted day;
     a rerun or a resumed run therefore produces the same table.
     """
-    from gridtrail.streaming.fix_streams import upsert_chunk_days
-
     spark = pings.sparkSession
     ledger_path = f"{table}/_ledger"
     ledger_schema = "day date, batch string, rows long, checksum long, written long"
@@ -177,7 +156,6 @@ def upsert_daily_summaries(
     entries = [] if done_rows is None else sorted(done_rows.collect(), key=lambda r: r["written"])
     done = {r["day"]: r["batch"] for r in entries}
     applied_state = {r["day"]: (r["rows"], r["checksum"]) for r in entries}
-    applied = 0
     for day, state in arrival_days(pings).items():
         if applied_state.get(day) == state:
             continue
@@ -195,24 +173,21 @@ def upsert_daily_summaries(
         fixes = spark.read.schema(FIX_STORE_SCHEMA).parquet(*paths).join(
             touched_chunks, ["trip_id", "chunk"], "left_semi"
         )
-        summaries = trips.summary_chunks(fixes.drop("chunk"), chunk_seconds=chunk_seconds)
+        summaries = trips.summary_chunks(fixes.drop("chunk"), chunk_seconds=chunk_seconds).persist()
         order = time.time_ns()  # later writes must sort after earlier ones
         upsert_chunk_days(summaries, f"{table}/chunks", ["trip_id", "chunk"], order, chunk_seconds)
+        summaries.unpersist()
         touched = touched_chunks.select("trip_id").distinct()
         current = tables.read_partitions(spark, f"{table}/chunks", "day", summaries.schema)
-        fresh = trips.trip_summaries(current.join(touched, "trip_id", "left_semi"))
-        previous = tables.read_table(spark, f"{table}/data", fresh.schema)
-        merged = fresh
-        if previous is not None:
-            merged = previous.join(touched, "trip_id", "left_anti").unionByName(fresh)
-        tables.write_version(merged, f"{table}/data", order=order)
+        fresh = trips.trip_summaries(current.join(touched, "trip_id", "left_semi")).persist()
+        try:
+            upsert_trips(fresh, f"{table}/data", order)
+        finally:
+            fresh.unpersist()
         spark.createDataFrame([(day, batch, *state, order)], ledger_schema).write.mode("append").parquet(ledger_path)
         done[day] = batch
-        applied += 1
-        if stop_after is not None and applied >= stop_after:
-            raise StopRequested(f"stopped after {applied} days")
     return read_summaries(spark, table)
 
 
-def read_summaries(spark: SparkSession, table: str) -> DataFrame | None:
-    return tables.read_table(spark, f"{table}/data")
+def read_summaries(spark: SparkSession, table: str) -> DataFrame:
+    return read_trips(spark, f"{table}/data", SUMMARY_SCHEMA)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridtrail.operators import profile, trips
@@ -23,6 +26,22 @@ FEED = [
 ]
 
 
+@contextmanager
+def stopped_at_write(monkeypatch, number):
+    """Let the given Parquet write fail, as if the job was stopped there."""
+    write, seen = DataFrameWriter.parquet, []
+
+    def parquet(self, *args, **kwargs):
+        seen.append(args)
+        if len(seen) == number:
+            raise KeyboardInterrupt
+        return write(self, *args, **kwargs)
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(DataFrameWriter, "parquet", parquet)
+        yield
+
+
 def _land(spark, root, batches):
     for k, rows in enumerate(batches):
         pings(spark, rows).coalesce(1).write.parquet(f"{root}/day={k:05d}")
@@ -52,11 +71,11 @@ def test_streams_match_batch_results_across_a_restart(spark, scratch_dir):
             q.awaitTermination()
 
     run_all()
-    labels = {r["trip_id"]: (r["label_lat"], r["label_lon"]) for r in tables.read_table(spark, f"{scratch_dir}/labels").collect()}
+    labels = {r["trip_id"]: (r["label_lat"], r["label_lon"]) for r in fix_streams.read_trips(spark, f"{scratch_dir}/labels", fix_streams.LABEL_SCHEMA).collect()}
     assert labels["a"] == (34.2025, 108.9115)
     pings(spark, FEED[2]).coalesce(1).write.parquet(f"{landing}/day=00002")
     run_all()
-    labels = {r["trip_id"]: (r["label_lat"], r["label_lon"]) for r in tables.read_table(spark, f"{scratch_dir}/labels").collect()}
+    labels = {r["trip_id"]: (r["label_lat"], r["label_lon"]) for r in fix_streams.read_trips(spark, f"{scratch_dir}/labels", fix_streams.LABEL_SCHEMA).collect()}
     assert labels == {"a": (34.2105, 108.9205), "b": (34.2505, 108.9505)}
     chunks = fix_streams.read_chunks(spark, f"{scratch_dir}/chunks", fix_streams.CHUNK_TABLE_SCHEMA)
     got = sorted(map(tuple, fix_streams.assemble_from_chunks(chunks).collect()))
@@ -70,7 +89,7 @@ def test_streams_match_batch_results_across_a_restart(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/clean").count() == len(all_rows) - 2
 
 
-def test_upload_ingest_resumes_after_a_stop_and_skips_loaded_files(spark, scratch_dir):
+def test_upload_ingest_resumes_after_a_stop_and_skips_loaded_files(spark, scratch_dir, monkeypatch):
     # Made-up uploads for the test.
     rows = []
     for f in range(12):
@@ -80,19 +99,22 @@ def test_upload_ingest_resumes_after_a_stop_and_skips_loaded_files(spark, scratc
         rows.append((f"up-{f}.csv", 7, "broken"))
     lines = spark.createDataFrame(rows, csv_lines.PING_LINES_SCHEMA)
     table = f"{scratch_dir}/fixes"
-    with pytest.raises(incremental.StopRequested):
-        incremental.ingest_uploads(lines, table, buckets=4, stop_after=1)
-    partial = incremental.read_ingested(spark, table).count()
-    assert 0 < partial < 60
-    full = incremental.ingest_uploads(lines, table, buckets=4)
-    again = incremental.ingest_uploads(lines, table, buckets=4)
+    early = lines.where("file_name < 'up-4'")
+    loaded = incremental.ingest_uploads(early, table).count()
+    assert 0 < loaded < 60
+    # Lines are written, but the ledger does not list their files yet.
+    with stopped_at_write(monkeypatch, 2):
+        incremental.ingest_uploads(lines, table)
+    assert incremental.read_ingested(spark, table).count() == loaded
+    full = incremental.ingest_uploads(lines, table)
+    again = incremental.ingest_uploads(lines, table)
     expected = csv_lines.parse_fixes(lines).count()
     assert full.count() == again.count() == expected == 60
     assert full.select("file_name", "line_no").distinct().count() == 60
     assert incremental.read_ingested(spark, table, accepted=False).count() == 12
 
 
-def test_daily_upserts_resume_and_match_a_full_summary(spark, scratch_dir):
+def test_daily_upserts_resume_and_match_a_full_summary(spark, scratch_dir, monkeypatch):
     day = 86400
     raw = pings(
         spark,
@@ -106,10 +128,25 @@ def test_daily_upserts_resume_and_match_a_full_summary(spark, scratch_dir):
         ],
     )
     table = f"{scratch_dir}/summary"
-    with pytest.raises(incremental.StopRequested):
-        incremental.upsert_daily_summaries(raw, table, stop_after=1, chunk_seconds=60)
+    # Each day writes fixes, chunks, summaries and its ledger row: stop before each of the last three.
+    for write in (2, 7, 4):
+        with stopped_at_write(monkeypatch, write):
+            incremental.upsert_daily_summaries(raw, table, chunk_seconds=60)
     first = incremental.upsert_daily_summaries(raw, table, chunk_seconds=60)
     second = incremental.upsert_daily_summaries(raw, table, chunk_seconds=60)
     expected = sorted(map(tuple, summarize_trips(clean_fixes(raw)).collect()))
     assert sorted(map(tuple, first.collect())) == expected == sorted(map(tuple, second.collect()))
     assert first.where(F.col("trip_id") == "a").first()["n_fixes"] == 4
+
+
+def test_upserts_rewrite_only_the_parts_they_touch(spark, scratch_dir):
+    table = f"{scratch_dir}/lengths"
+    every = spark.createDataFrame([(f"t{k}", k) for k in range(200)], fix_streams.LENGTH_SCHEMA)
+    fix_streams.upsert_trips(every, table, 1)
+    before = set(tables.partition_paths(spark, table, "part"))
+    one = spark.createDataFrame([("t7", 700)], fix_streams.LENGTH_SCHEMA)
+    fix_streams.upsert_trips(one, table, 2)
+    after = set(tables.partition_paths(spark, table, "part"))
+    assert len(after - before) == 1 and len(before) == len(after) == fix_streams.TRIP_PARTS
+    rows = dict(map(tuple, fix_streams.read_trips(spark, table, fix_streams.LENGTH_SCHEMA).collect()))
+    assert rows == {f"t{k}": k for k in range(200)} | {"t7": 700}
