@@ -9,8 +9,8 @@ that exist.  The distance is ``D(m-1, n-1)`` with no square root and no band
 The matrix is filled one anti-diagonal at a time, each diagonal vectorised
 across all routes at once; every cell is computed with exactly the same
 operations as the cell-by-cell recurrence, so results are bit-identical to
-it.  Only two diagonals are kept for distances; the full matrix is built
-only for alignments, for one route.
+it.  Only the last diagonals are kept; alignments also keep one byte a cell,
+for one route at a time.
 """
 
 from __future__ import annotations
@@ -149,43 +149,44 @@ def distances_for_trips(
     return out
 
 
-def cost_matrix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The full cumulative matrix ``D`` (shape ``(len(b), len(a))``)."""
-    n, m = len(a), len(b)
-    full = np.full((m + 1, n + 1), np.inf)
-    for d in range(m + n - 1):
-        i = np.arange(max(0, d - n + 1), min(d, m - 1) + 1)
-        j = d - i
-        cost = b[i] - a[j]
-        cost = cost * cost
-        if d == 0:
-            best = np.zeros_like(cost)
-        else:
-            best = np.minimum(np.minimum(full[i, j], full[i, j + 1]), full[i + 1, j])
-        full[i + 1, j + 1] = cost + best
-    return full[1:, 1:]
+# Steps back from a cell: to the row before, the column before, or both.  Of
+# equally cheap ones the first is taken.
+BACK = ((1, 0), (0, 1), (1, 1))
 
 
-def warping_path(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
-    """Cells ``(i, j)`` of the warping path from ``(0, 0)`` to ``(m-1, n-1)``.
+def cheapest_steps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each cell, which step of ``BACK`` leads to it at the least cost.
 
-    Stepping back from the end: on the first row go left, on the first
-    column go up, otherwise to the least of ``(i-1, j)``, ``(i, j-1)``,
-    ``(i-1, j-1)``, ties in that order.
+    One byte a cell is kept, and three diagonals of costs.
     """
+    n, m = len(a), len(b)
+    steps = np.zeros((m, n), dtype=np.uint8)
+    costs = [np.full(m + 2, np.inf) for _ in range(3)]  # by i + 1; inf outside a diagonal
+    for d in range(m + n - 1):
+        before2, before1, here = costs[(d + 1) % 3], costs[(d + 2) % 3], costs[d % 3]
+        low, high = max(0, d - n + 1), min(d, m - 1)
+        i = np.arange(low, high + 1)
+        cost = (b[i] - a[d - i]) ** 2
+        if d:
+            ways = np.stack([before1[i], before1[i + 1], before2[i]])
+            steps[i, d - i] = ways.argmin(axis=0)
+            cost += ways.min(axis=0)
+        here[low], here[high + 2] = np.inf, np.inf
+        here[i + 1] = cost
+    return steps
+
+
+def warping_path(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cells ``(i, j)`` of the warping path from ``(0, 0)`` to ``(m-1, n-1)``, one a row."""
     if len(a) == 0 or len(b) == 0:
-        return []
-    dmat = cost_matrix(a, b)
+        return np.empty((0, 2), dtype=np.int32)
+    steps = cheapest_steps(a, b)
     i, j = len(b) - 1, len(a) - 1
-    path = [(i, j)]
-    while (i, j) != (0, 0):
-        if i == 0:
-            j -= 1
-        elif j == 0:
-            i -= 1
-        else:
-            options = ((i - 1, j), (i, j - 1), (i - 1, j - 1))
-            i, j = min(options, key=lambda c: dmat[c])
-        path.append((i, j))
-    path.reverse()
-    return path
+    path = np.empty((i + j + 1, 2), dtype=np.int32)
+    at = len(path) - 1
+    path[at] = i, j
+    while i or j:
+        up, left = BACK[steps[i, j]]
+        i, j, at = i - up, j - left, at - 1
+        path[at] = i, j
+    return path[at:]

@@ -43,8 +43,9 @@ def _route_points(routes: DataFrame) -> DataFrame:
 def route_chunks(routes: DataFrame, max_points: int = MAX_BROADCAST_POINTS) -> Iterator[list]:
     """Collect the routes in chunks whose point count stays under ``max_points``.
 
-    Chunks are read one at a time, as the caller asks for them.  Yields lists of ``(route_id, lat, lon)`` tuples.  The size is measured
-    with a distributed aggregate before anything is collected.
+    Chunks are read one at a time, as the caller asks for them.  Yields lists of
+    ``(route_id, lat, lon)`` tuples.  The size is measured with a distributed
+    aggregate before anything is collected.
     """
     stats = _route_points(routes).agg(
         F.count(F.lit(1)).alias("n"),
@@ -217,33 +218,15 @@ def _alignment_batches(chunk_bc):
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunk = {r[0]: (r[1], r[2]) for r in chunk_bc.value}
         for batch in batches:
-            rows = {"trip_id": [], "route_id": [], "axis": [], "step": [], "i": [], "j": []}
-            for trip_id, route_id, plat, plon in zip(
+            for trip_id, route_id, *paths in zip(
                 batch["trip_id"], batch["route_id"], batch["path_lat"], batch["path_lon"]
             ):
-                if route_id not in chunk:
-                    continue
-                route = chunk[route_id]
-                for k, (axis, path) in enumerate((("lat", plat), ("lon", plon))):
-                    a = np.asarray(path if path is not None else [], dtype=float)
-                    b = np.asarray(route[k] if route[k] is not None else [], dtype=float)
+                for axis, path, route in zip(AXES, paths, chunk.get(route_id, ())):
+                    a, b = (np.asarray(p if p is not None else [], dtype=float) for p in (path, route))
                     cells = warping_path(a, b)
-                    rows["trip_id"].extend([trip_id] * len(cells))
-                    rows["route_id"].extend([route_id] * len(cells))
-                    rows["axis"].extend([axis] * len(cells))
-                    rows["step"].extend(range(len(cells)))
-                    rows["i"].extend(c[0] for c in cells)
-                    rows["j"].extend(c[1] for c in cells)
-            yield pd.DataFrame(
-                {
-                    "trip_id": rows["trip_id"],
-                    "route_id": pd.array(rows["route_id"], dtype="int64"),
-                    "axis": rows["axis"],
-                    "step": pd.array(rows["step"], dtype="int32"),
-                    "i": pd.array(rows["i"], dtype="int32"),
-                    "j": pd.array(rows["j"], dtype="int32"),
-                }
-            )
+                    found = {"trip_id": trip_id, "route_id": route_id, "axis": axis}
+                    steps = np.arange(len(cells), dtype=np.int32)
+                    yield pd.DataFrame({**found, "step": steps, "i": cells[:, 0], "j": cells[:, 1]})
 
     return align
 

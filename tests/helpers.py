@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtrail.sources.pings import PINGS_SCHEMA
@@ -37,6 +38,16 @@ def trip_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return clean_fixes(pings(spark, rows))
 
 
+def cost_matrix(a, b) -> np.ndarray:
+    """Least cost of warping ``a`` to ``b`` up to every cell, filled cell by cell."""
+    full = np.full((len(b) + 1, len(a) + 1), np.inf)
+    full[0, 0] = 0
+    for i, value in enumerate(b):
+        for j, other in enumerate(a):
+            full[i + 1, j + 1] = (value - other) ** 2 + min(full[i, j], full[i, j + 1], full[i + 1, j])
+    return full[1:, 1:]
+
+
 # The four hand-made trips: rows deliberately out of time order.
 FOUR_TRIPS = [
     ("A", 3, 34.2015, 108.9105),

@@ -9,9 +9,10 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridtrail.functions.dtw import cost_matrix, distances_for_trips, distances_to_routes, warping_path
+from gridtrail.functions.dtw import distances_for_trips, distances_to_routes, warping_path
 from gridtrail.operators import similarity
 from gridtrail.plans import similarity as route_jobs
+from tests.helpers import cost_matrix
 
 
 def _all_paths(m, n):
@@ -36,7 +37,7 @@ def test_worked_example():
     a, b = np.array([1.0, 2.0, 3.0]), np.array([1.0, 3.0])
     assert cost_matrix(a, b).tolist() == [[0.0, 1.0, 5.0], [4.0, 1.0, 1.0]]
     assert distances_to_routes(a, b[None, :], np.array([2])).tolist() == [1.0]
-    assert warping_path(a, b) == [(0, 0), (1, 1), (1, 2)]
+    assert warping_path(a, b).tolist() == [[0, 0], [1, 1], [1, 2]]
 
 
 values = st.lists(st.integers(-3, 3).map(float), min_size=1, max_size=5)
@@ -62,12 +63,16 @@ def test_symmetry_zero_on_self_and_path_cost(a, b):
     d_ba = distances_to_routes(b_, a_[None, :], np.array([len(a)]))[0]
     assert math.isclose(d_ab, d_ba, abs_tol=1e-12)
     assert distances_to_routes(a_, a_[None, :], np.array([len(a)]))[0] == 0.0
-    path = warping_path(a_, b_)
+    path = [tuple(cell) for cell in warping_path(a_, b_).tolist()]
     assert path[0] == (0, 0) and path[-1] == (len(b) - 1, len(a) - 1)
     assert all(
         (i2 - i1, j2 - j1) in {(1, 0), (0, 1), (1, 1)} for (i1, j1), (i2, j2) in itertools.pairwise(path)
     )
     assert math.isclose(sum((b[i] - a[j]) ** 2 for i, j in path), d_ab, abs_tol=1e-12)
+    costs = cost_matrix(a, b)
+    for (i, j), cell in itertools.pairwise(reversed(path)):
+        back = [(i - 1, j), (i, j - 1), (i - 1, j - 1)]
+        assert cell == min((c for c in back if min(c) >= 0), key=lambda c: costs[c])
 
 
 def test_empty_inputs_give_null(spark):

@@ -11,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtrail.config import DEFAULT_GRID
-from gridtrail.functions.dtw import cost_matrix
 from gridtrail.models import destinations, similar_trips
 from gridtrail.models.examples import split_bucket, with_split
 from gridtrail.models.metrics import metrics_for_groups, regression_metrics
 from gridtrail.plans import models as model_jobs
 from gridtrail.plans import trips as trip_jobs
+from tests.helpers import cost_matrix
 
 
 def test_metrics_example_and_constant_labels(spark):
@@ -194,7 +194,7 @@ def test_similar_trips_match_brute_force(spark, monkeypatch, past_trips, asking_
     assert len(got) == 20
     for trip_id, *path, _, _ in rows[70:]:
         near = sorted(
-            (sum(cost_matrix(np.array(a), np.array(b))[-1, -1] for a, b in zip(path, other[1:3])), other[0], other[3])
+            (sum(cost_matrix(a, b)[-1, -1] for a, b in zip(path, other[1:3])), other[0], other[3])
             for other in rows[:70]
         )[:5]
         row = got[trip_id]
