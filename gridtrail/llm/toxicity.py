@@ -1,24 +1,24 @@
 """Score toxicity by the nearest labelled examples.
 
-Examples and texts are compared by the cosine of their TF-IDF vectors over the
-words that go with the toxic label.  An inverted index holds each word's weight
-in every example.  Examples lie in blocks, and the index also keeps each word's
-largest weight in every block: from these follows a bound on the cosine that any
-example of a block can reach, so blocks that can't hold a nearer neighbour are
-skipped and the neighbours found are exactly the nearest ones.
+Examples and texts are compared by the cosine of their TF-IDF vectors over all
+words, where a word weighs more the more surely it goes with the toxic label.
+An inverted index holds each word's weight in every example.  For the common
+words, whose lists are long, examples lie in blocks, and the index also keeps
+each word's largest weight in every block: from these follows a bound on the
+cosine that an example can reach, so examples that can't be nearer neighbours
+are skipped and the neighbours found are exactly the nearest ones.
 
 The neighbours vote with their cosines as weights, and the vote is drawn towards
-the rate of toxic texts among those without any such word, the less the
-neighbours resemble the text the more.
+the rate of toxic texts among the examples, the less the neighbours resemble the
+text the more.
 """
 
 from __future__ import annotations
 
 import math
 import re
-import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,13 +27,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtrail.llm.corpus import held_out, read_documents, read_labels, sliced
+from gridtrail.llm.jaccard_join import POSITIONS, shingles, signature
 
 # Labelled documents that serve as examples, at most.
 EXAMPLES = 16_000
 NEIGHBOURS = 10
 BLOCK = 64
-# A word counts as toxic if chance would spread it so unevenly less often than this.
+# Texts that are compared with a block at a time.
+TEXTS = 64
+# A word gets half the weight of a surely toxic one if chance would spread it so unevenly this often.
 WORD_CHANCE = 1e-6
+# The weight of a word that says nothing about the label, against 1 for a surely toxic one.
+PLAIN_WEIGHT = 0.01
+# Words in at least this share of the examples are common.
+COMMON_SHARE = 1 / 16
 # The weight of the background rate in a vote.
 PRIOR_WEIGHT = 0.2
 
@@ -44,146 +51,217 @@ def word_counts(text: str | None) -> Counter:
     return Counter(_WORD.findall(text.lower())) if text else Counter()
 
 
-def copy_sketch(text: str | None) -> int:
-    """A number that near copies of a text mostly share: the least hash of its five-word runs."""
-    words = (text or "").lower().split()
-    runs = (" ".join(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
-    return min(zlib.crc32(run.encode("utf-8", "replace")) for run in runs)
+@dataclass
+class WordRows:
+    """A matrix of words x examples that holds only the weights above 0."""
+
+    starts: np.ndarray
+    examples: np.ndarray
+    weights: np.ndarray
+    width: int
+
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        found = np.zeros((len(rows), self.width), dtype=np.float32)
+        for at, row in enumerate(rows):
+            held = slice(self.starts[row], self.starts[row + 1])
+            found[at, self.examples[held]] = self.weights[held]
+        return found
+
+    def products(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """``weights @ self[rows]``, from the weights above 0 only."""
+        if not len(rows):
+            return np.zeros(self.width)
+        low, high = self.starts[rows], self.starts[rows + 1]
+        held = [slice(a, b) for a, b in zip(low.tolist(), high.tolist())]
+        times = np.repeat(weights, high - low)
+        times *= np.concatenate([self.weights[h] for h in held])
+        return np.bincount(np.concatenate([self.examples[h] for h in held]), times, self.width)
 
 
 @dataclass
 class NeighbourIndex:
-    """Examples by word, in blocks; vectors have unit length."""
+    """Examples by word, in blocks; vectors have unit length and common words come first."""
 
     words: dict[str, int]
-    idf: np.ndarray
+    importance: np.ndarray
     toxic: np.ndarray
     doc_ids: np.ndarray
-    weights: np.ndarray  # words x examples, padded to whole blocks
-    block_max: np.ndarray  # words x blocks
+    weights: WordRows  # words x examples, padded to whole blocks
+    common: np.ndarray  # blocks x common words x examples of a block
+    block_max: np.ndarray  # common words x blocks
     background: float
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray] | None:
         """Word numbers and unit-length weights of a text; None without an indexed word."""
-        found = [(self.words[w], n) for w, n in counts.items() if w in self.words]
+        found = {self.words[w]: n for w, n in counts.items() if w in self.words}
         if not found:
             return None
-        rows, times = (np.array(x) for x in zip(*sorted(found)))
-        weights = (1 + np.log(times)) * self.idf[rows]
+        rows = np.fromiter(found, np.int64, len(found))
+        order = np.argsort(rows)
+        rows, times = rows[order], np.fromiter(found.values(), np.float64, len(found))[order]
+        weights = (1 + np.log(times)) * self.importance[rows]
         return rows, weights / np.sqrt((weights**2).sum())
 
     def nearest(self, rows: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
         """The ``k`` examples of largest cosine above 0, ties to the smaller ``doc_id``."""
-        bounds = weights @ self.block_max[rows]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(best) == k and bounds[block] < best[-1][0] - 1e-9):
-                break
-            start = block * BLOCK
-            cosines = weights @ self.weights[rows, start : start + BLOCK]
-            best += [(cosines[i], start + i) for i in np.flatnonzero(cosines > 0)]
-            best.sort(key=lambda x: (-round(x[0], 9), x[1]))  # examples are in order of doc_id
-            del best[k:]
-        return best
-
-    def score(self, text: str | None, k: int = NEIGHBOURS) -> tuple[float, list[int]]:
-        """Chance that a text is toxic, and the examples that speak for it."""
-        vector = self.vector(word_counts(text))
-        if vector is None:
-            return self.background, []
-        near = self.nearest(*vector, k)
+        return self.nearest_of([(rows, weights)], k)[0]
+
+    def nearest_of(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[list[tuple[float, int]]]:
+        """``nearest`` for several texts at once."""
+        splits = [np.searchsorted(rows, len(self.block_max)) for rows, _ in vectors]
+        shares = np.zeros((len(vectors), len(self.block_max)), dtype=np.float32)
+        for share, split, (rows, weights) in zip(shares, splits, vectors):
+            share[rows[:split]] = weights[:split]
+        rare = np.array([self.weights.products(r[s:], w[s:]) for s, (r, w) in zip(splits, vectors)])
+        k = min(k, rare.shape[1])
+        cosines = rare.astype(np.float32).reshape(len(vectors), -1, BLOCK)
+        reached = np.partition(rare, -k, axis=1)[:, -k, None]
+        within_reach = cosines.max(axis=2) + shares @ self.block_max >= reached - 1e-5
+        for block, texts in enumerate(within_reach.T):
+            texts = np.flatnonzero(texts)
+            if len(texts):
+                cosines[texts, block] += shares[texts] @ self.common[block]
+        cosines = cosines.reshape(rare.shape)
+        least = np.partition(cosines, -k, axis=1)[:, -k] - 1e-5
+        found = []
+        for at, (split, (rows, weights)) in enumerate(zip(splits, vectors)):
+            near = np.flatnonzero(cosines[at] >= max(least[at], 1e-9))
+            held = self.common[near[:, None] // BLOCK, rows[:split], near[:, None] % BLOCK]
+            exact = (rare[at, near] + held @ weights[:split]).round(9)
+            order = np.argsort(-exact, kind="stable")[:k]  # examples are in order of doc_id
+            found.append([(c, i) for c, i in zip(exact[order].tolist(), near[order].tolist()) if c > 0])
+        return found
+
+    def scores(self, texts: list[str | None], k: int = NEIGHBOURS) -> list[tuple[float, list[int]]]:
+        """Chance that each text is toxic, and the examples that speak for it."""
+        vectors = [self.vector(word_counts(t)) for t in texts]
+        compared = [v for v in vectors if v is not None]
+        near = iter(self.nearest_of(compared, k) if compared else [])
+        return [(self.background, []) if v is None else self._vote(next(near)) for v in vectors]
+
+    def _vote(self, near: list[tuple[float, int]]) -> tuple[float, list[int]]:
         cosines, which = np.array([c for c, _ in near]), [i for _, i in near]
         votes = float(cosines @ self.toxic[which]) if near else 0.0
         score = (votes + PRIOR_WEIGHT * self.background) / (cosines.sum() + PRIOR_WEIGHT)
         return min(max(float(score), 0.0), 1.0), [int(self.doc_ids[i]) for i in which]
 
 
+def _unevenness(toxic: np.ndarray, total: np.ndarray, rate: float) -> np.ndarray:
+    """Minus the log of a bound on the chance of so many toxic examples among a word's ``total``."""
+    share = toxic / total
+    clean = np.where(share < 1, (1 - share) * np.log(np.maximum(1 - share, 1e-12) / max(1 - rate, 1e-12)), 0.0)
+    found = total * (share * np.log(np.maximum(share, 1e-12) / max(rate, 1e-12)) + clean)
+    return np.where(share > rate, found, 0.0)
+
+
 def build_index(
-    examples: list[tuple[int, int, dict[str, int]]], words: list[str], background: float
+    examples: Iterable[tuple[int, int, dict[str, int]]], words: Iterable[str], background: float,
+    word_chance: float = WORD_CHANCE,
 ) -> NeighbourIndex:
-    """Index ``(doc_id, toxic, word counts)`` examples over ``words``."""
-    examples = sorted(e for e in examples if e[2]) if words else []
+    """Index ``(doc_id, toxic, word counts)`` examples, in order of ``doc_id``, over ``words``."""
     numbers = {w: i for i, w in enumerate(sorted(words))}
-    padded = max(1, math.ceil(len(examples) / BLOCK)) * BLOCK
-    weights = np.zeros((len(numbers), padded))
-    for column, (_, _, counts) in enumerate(examples):
-        for word, times in counts.items():
-            weights[numbers[word], column] = 1 + math.log(times)
-    idf = 1 + np.log((1 + len(examples)) / (1 + (weights > 0).sum(axis=1)))
-    weights *= idf[:, None]
-    weights /= np.maximum(np.sqrt((weights**2).sum(axis=0)), 1e-12)
+    doc_ids, toxic, rows, times = [], [], [np.empty(0, np.int32)], [np.empty(0, np.float32)]
+    for doc_id, is_toxic, counts in examples:
+        doc_ids.append(doc_id)
+        toxic.append(is_toxic)
+        rows.append(np.fromiter(map(numbers.__getitem__, counts), np.int32, len(counts)))
+        times.append(1 + np.log(np.fromiter(counts.values(), np.float32, len(counts))))
+    padding = [0] * (max(1, math.ceil(len(doc_ids) / BLOCK)) * BLOCK - len(doc_ids))
+    column = np.repeat(np.arange(len(doc_ids), dtype=np.int32), [len(r) for r in rows[1:]])
+    row, weights = np.concatenate(rows), np.concatenate(times)
+    toxic = np.array(toxic + padding)
+
+    total = np.bincount(row, minlength=len(numbers))
+    order = np.argsort(-total, kind="stable")
+    place = np.empty(len(order), dtype=np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    numbers = {w: i for w, i in zip(numbers, place.tolist())}
+    row, total = place[row], total[order]
+
+    uneven = _unevenness(np.bincount(row, toxic[column], len(total)), np.maximum(total, 1), toxic.sum() / max(1, len(doc_ids)))
+    importance = PLAIN_WEIGHT + uneven / (uneven - math.log(word_chance))
+    importance *= 1 + np.log((1 + len(doc_ids)) / (1 + total))
+    weights = weights * importance[row]
+    weights /= np.sqrt(np.bincount(column, weights**2, len(toxic)))[column]
+    by_word = np.argsort(row, kind="stable")
+    held = WordRows(
+        np.concatenate([[0], np.cumsum(total)]), column[by_word], weights[by_word].astype(np.float32), len(toxic)
+    )
+    common = held[np.arange(int((total >= max(1, COMMON_SHARE * len(doc_ids))).sum()))]
+    common = np.ascontiguousarray(common.reshape(len(common), len(toxic) // BLOCK, BLOCK).swapaxes(0, 1))
     return NeighbourIndex(
-        numbers, idf, np.array([e[1] for e in examples] + [0] * (padded - len(examples))),
-        np.array([e[0] for e in examples] + [0] * (padded - len(examples))),
-        weights, weights.reshape(len(numbers), padded // BLOCK, BLOCK).max(axis=2), background,
+        numbers, importance, toxic, np.array(doc_ids + padding), held, common, common.max(axis=2).T, background
     )
 
 
 def _example_words(examples: DataFrame) -> DataFrame:
-    """``doc_id, toxic, sketch`` and a map of word counts of each example."""
+    """``doc_id, toxic``, the signature of each example, its words and how often each occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             texts = batch["text"].to_pylist()
-            counts = [list(word_counts(t).items()) for t in texts]
+            counts = [word_counts(t) for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["toxic"], pa.array(map(copy_sketch, texts), pa.int64()),
-                 pa.array(counts, pa.map_(pa.string(), pa.int32()))],
-                ["doc_id", "toxic", "sketch", "counts"],
+                [batch["doc_id"], batch["toxic"],
+                 pa.array([signature(shingles(t)).tobytes() for t in texts], pa.binary()),
+                 pa.array([" ".join(c) for c in counts], pa.string()),
+                 pa.array([np.array([*c.values()], dtype=np.int32).tobytes() for c in counts], pa.binary())],
+                ["doc_id", "toxic", "signature", "words", "times"],
             )
 
     return examples.select("doc_id", "toxic", "text").mapInArrow(
-        count, "doc_id long, toxic int, sketch long, counts map<string,int>"
+        count, "doc_id long, toxic int, signature binary, words string, times binary"
     )
 
 
-def _unevenness(toxic: Column, total: Column, rate: float) -> Column:
-    """Log of a bound on the chance of so many toxic documents among a word's ``total``."""
-    share = toxic / total
-    other = F.when(share < 1, (1 - share) * F.ln((1 - share) / (1 - rate))).otherwise(0.0)
-    return F.when(share > rate, -total * (share * F.ln(share / rate) + other)).otherwise(0.0)
+def without_copies(signatures: np.ndarray, labels: np.ndarray) -> list[int]:
+    """The rows left when of texts with the same first min-hash only the first stays."""
+    return np.sort(np.unique(signatures[:, 0], return_index=True)[1]).tolist()
 
 
 def fit_toxicity_index(
     documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES, word_chance: float = WORD_CHANCE
 ) -> NeighbourIndex:
-    """Choose words and examples from up to ``examples`` labelled documents.
+    """Index every word of up to ``examples`` labelled documents.
 
-    Of near copies one example stays, so that a text copied many times does not
-    make all its words look toxic.  Without toxic examples every text scores 0.
+    Of near copies one example stays, so that a text copied
+    many times does not make all its words look toxic.  Without toxic examples
+    every text scores 0.
     """
     labelled = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic is not null and doc_id is not null")
     chosen = labelled.where(~held_out()).orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(examples)
-    counted = _example_words(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    first = counted.groupBy("sketch").agg(F.min_by(F.struct("doc_id", "toxic", "counts"), "doc_id").alias("e"))
-    distinct = first.select("e.*").checkpoint()
-    total, toxic = distinct.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if not 0 < toxic < total:
-        return build_index([], [], float(toxic > 0))
-    rate = toxic / total
-    spread = distinct.select("toxic", F.explode(F.map_keys("counts")).alias("word")).groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.count("*").alias("total")
+    found = _example_words(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).toArrow()
+    doc_ids, toxic = found["doc_id"].to_numpy(), found["toxic"].to_numpy()
+    order = np.lexsort((toxic, doc_ids))
+    packed = b"".join(found["signature"].to_pylist())
+    signatures = np.frombuffer(packed, dtype=np.uint32).reshape(-1, POSITIONS)
+    distinct = order[without_copies(signatures[order], toxic[order])] if len(order) else order
+    total, n_toxic = len(distinct), int(toxic[distinct].sum())
+    if not 0 < n_toxic < total:
+        return build_index([], [], float(n_toxic > 0))
+    words, times = found["words"].to_pylist(), found["times"].to_pylist()
+    counted = (
+        (int(doc_ids[i]), int(toxic[i]), dict(zip(words[i].split(" "), np.frombuffer(times[i], np.int32).tolist())))
+        for i in distinct if words[i]
     )
-    uneven = spread.where(_unevenness(F.col("toxic"), F.col("total"), rate) < math.log(word_chance))
-    words = sorted(r["word"] for r in uneven.select("word").collect())
-    wanted = F.array(*map(F.lit, words)).cast("array<string>")
-    kept = F.map_filter("counts", lambda word, _: F.array_contains(wanted, word))
-    found = distinct.select("doc_id", "toxic", kept.alias("counts"))
-    with_word = [tuple(r) for r in found.where(F.size("counts") > 0).collect()]
-    others = total - len(with_word)
-    missed = toxic - sum(e[1] for e in with_word)
-    return build_index(with_word, words, (missed + rate) / (others + 1))
+    known = set()
+    for i in distinct:
+        known.update(words[i].split())
+    return build_index(counted, known, n_toxic / total, word_chance)
 
 
 def toxicity_of(text: Column | str, index: NeighbourIndex) -> Column:
     """``struct<score, evidence>``: the chance that a text is toxic and its nearest examples.
 
-    Null and empty texts, and texts without an indexed word, get the background
+    Null and empty texts, and texts that share no word with any example, get the background
     rate and no evidence.
     """
 
     def score(texts: pa.Array) -> pa.Array:
-        scores, evidence = zip(*(index.score(t.as_py()) for t in texts)) if len(texts) else ((), ())
+        found = []
+        for start in range(0, len(texts), TEXTS):
+            found += index.scores(texts[start : start + TEXTS].to_pylist())
+        scores, evidence = zip(*found) if found else ((), ())
         return pa.StructArray.from_arrays(
             [pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], ["score", "evidence"]
         )

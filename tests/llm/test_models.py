@@ -1,5 +1,6 @@
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -94,6 +95,22 @@ def test_toxic_texts_are_told_by_their_words(spark, documents):
     assert {r[0] for r in docs.select(toxicity.toxicity_of("text", nobody)["score"]).collect()} == {0.0}
 
 
+def test_rare_toxic_words_and_resembling_texts_count(spark, documents):
+    # Made-up texts: random words, a made-up insult in only four examples, and one toxic text without any.
+    chance = random.Random(6)
+    learnt = [i for i in range(800) if zlib.crc32(str(i).encode()) % 5]
+    insulting, toxic = learnt[10:400:100], learnt[500]
+    texts = {i: " ".join(chance.choices([f"{a}{b}" for a in "abcdefghijklmnop" for b in "qrstuvwxyz"], k=30)) for i in learnt}
+    texts |= {i: f"{texts[i]} schimpfwort" for i in insulting}
+    texts[toxic] = " ".join(f"own{a}{b}" for a in "abcde" for b in "fghij")
+    labels = [(i, int(i in insulting or i == toxic)) for i in learnt]
+    index = toxicity.fit_toxicity_index(documents(*texts.items()), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    resembling = " ".join(texts[toxic].split()[:20])
+    found = index.scores([f"schimpfwort {texts[learnt[0]][:30]}", resembling, texts[learnt[1]]])
+    assert [score >= 0.5 for score, _ in found] == [True, True, False]
+    assert set(insulting) <= set(found[0][1]) and found[1][1] == [toxic]
+
+
 def slow_basics(text):
     """The same counts written out plainly."""
     words = [w for w in "".join(" " if c in "\t\n\x0b\f\r" else c for c in text or "").split(" ") if w]
