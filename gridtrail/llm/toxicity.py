@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -43,6 +43,9 @@ PLAIN_WEIGHT = 0.01
 COMMON_SHARE = 1 / 16
 # The weight of the background rate in a vote.
 PRIOR_WEIGHT = 0.2
+# Near copies agree in this share of their signatures; bands of positions find them.
+COPY_SHARE = 0.8
+BANDS = 8
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -215,8 +218,17 @@ def _example_words(examples: DataFrame) -> DataFrame:
 
 
 def without_copies(signatures: np.ndarray, labels: np.ndarray) -> list[int]:
-    """The rows left when of texts with the same first min-hash only the first stays."""
-    return np.sort(np.unique(signatures[:, 0], return_index=True)[1]).tolist()
+    """The rows left when of near copies with the same label only the first stays."""
+    kept, known = [], defaultdict(list)
+    for at, (lowest, label) in enumerate(zip(signatures, labels.tolist())):
+        bands = [(label, i, band.tobytes()) for i, band in enumerate(lowest.reshape(BANDS, -1))]
+        alike = list({other for band in bands for other in known.get(band, ())})
+        if alike and ((signatures[alike] == lowest).mean(axis=1) >= COPY_SHARE).any():
+            continue
+        kept.append(at)
+        for band in bands:
+            known[band].append(at)
+    return kept
 
 
 def fit_toxicity_index(
@@ -224,7 +236,7 @@ def fit_toxicity_index(
 ) -> NeighbourIndex:
     """Index every word of up to ``examples`` labelled documents.
 
-    Of near copies one example stays, so that a text copied
+    Of near copies with the same label one example stays, so that a text copied
     many times does not make all its words look toxic.  Without toxic examples
     every text scores 0.
     """

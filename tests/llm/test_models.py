@@ -111,6 +111,17 @@ def test_rare_toxic_words_and_resembling_texts_count(spark, documents):
     assert set(insulting) <= set(found[0][1]) and found[1][1] == [toxic]
 
 
+def test_examples_with_another_label_or_text_stay(spark, documents):
+    # Made-up texts around one passage, and near copies of one of them.
+    passage = " ".join(f"p{i}" for i in range(30))
+    ids = [i for i in range(100) if zlib.crc32(str(i).encode()) % 5][:12]
+    own = [" ".join(f"{chr(97 + n)}{i}" for i in range(30)) for n in range(10)]
+    texts = [f"{passage} {o}" for o in own] + [f"{passage} {own[9]}", f"{passage} {own[9]} end"]
+    labels = spark.createDataFrame([(i, int(n in (8, 10))) for n, i in enumerate(ids)], "doc_id long, toxic int")
+    index = toxicity.fit_toxicity_index(documents(*zip(ids, texts)), labels)
+    assert index.doc_ids[:11].tolist() == ids[:11] and not index.doc_ids[11:].any()
+
+
 def slow_basics(text):
     """The same counts written out plainly."""
     words = [w for w in "".join(" " if c in "\t\n\x0b\f\r" else c for c in text or "").split(" ") if w]
