@@ -7,7 +7,8 @@ of them on average, and sends a set on along the tokens it holds there.  Similar
 sets share tokens and so keep meeting; others part.  A node with few sets is
 compared by brute force; one with many is split again.  The tree is run through
 several times with other samples until a pair at the threshold is found with
-near certainty.
+near certainty.  Each split parts some similar pairs, so the texts of a node that
+is split go through further runs, as many as its depth asks for.
 
 Sets that stay together after the last split, as large groups of near copies do,
 are compared in blocks, so no task holds more than two blocks.  Comparisons use
@@ -18,8 +19,10 @@ share, and each node returns one row per linked text.
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +33,8 @@ from gridtrail.llm.corpus import read_documents, sliced
 
 SIMILARITY = 0.8
 RUN_WORDS = 5
-RUNS = 6
+# The share of pairs at the threshold that each depth of the tree must keep together in some run.
+RECALL = 0.998
 POSITIONS = 64
 # Levels of the tree between two looks at the sizes of its nodes.
 LEVELS = 2
@@ -99,12 +103,35 @@ def next_nodes(node: int, tokens: list[int], similarity: float = SIMILARITY, lev
     return nodes
 
 
+@cache
+def runs_needed(levels: int) -> int:
+    """Runs after which a pair at the threshold still shares a node at this depth, with chance ``RECALL``."""
+    equal = np.arange(POSITIONS + 1)
+    ways = np.array([math.comb(POSITIONS, int(n)) for n in equal], dtype=float)
+    chance = ways * SIMILARITY**equal * (1 - SIMILARITY) ** (POSITIONS - equal)
+    samples, more = divmod(1 / SIMILARITY, 1)
+    parted = np.zeros(POSITIONS + 1)
+    for _ in range(levels):
+        sample_parted = 1 - equal / POSITIONS * (1 - parted)
+        parted = sample_parted**samples * (1 - more + more * sample_parted)
+    runs = 1
+    while chance @ parted**runs > 1 - RECALL:
+        runs += 1
+    return runs
+
+
+def run_nodes(tokens: list[int], runs: Iterable[int], levels: int = LEVELS) -> list[int]:
+    """The nodes a set reaches ``levels`` below the top in these runs."""
+    return [_signed(n) for run in runs for n in next_nodes(_mixed(run + 1), tokens, levels=levels)]
+
+
 def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def sketched_sets(documents: DataFrame, runs: int = RUNS) -> DataFrame:
+def sketched_sets(documents: DataFrame) -> DataFrame:
     """``doc_id``, a 128-bit key of its set, the signature, and its first nodes in every run."""
+    runs = range(runs_needed(LEVELS))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -118,7 +145,7 @@ def sketched_sets(documents: DataFrame, runs: int = RUNS) -> DataFrame:
                 ids.append(doc_id)
                 keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 signatures.append(lowest.tobytes())
-                nodes.append([_signed(n) for run in range(runs) for n in next_nodes(_mixed(run + 1), tokens)])
+                nodes.append(run_nodes(tokens, runs))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary()),
                  pa.array(nodes, pa.list_(pa.int64()))],
@@ -144,6 +171,22 @@ def _split_again(members: DataFrame) -> DataFrame:
     return members.select("doc_id", "node", "signature").mapInArrow(split, "doc_id long, node long")
 
 
+def _further_runs(texts: DataFrame, levels: int) -> DataFrame:
+    """The nodes at depth ``levels`` in the runs that this depth needs and the one before did not."""
+    runs = range(runs_needed(levels - LEVELS), runs_needed(levels))
+
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            ids, nodes = [], []
+            for doc_id, packed in zip(batch["doc_id"].to_pylist(), batch["signature"].to_pylist()):
+                reached = run_nodes(np.frombuffer(packed, dtype=np.uint32).tolist(), runs, levels)
+                nodes += reached
+                ids += [doc_id] * len(reached)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(nodes, pa.int64())], ["doc_id", "node"])
+
+    return texts.select("doc_id", "signature").mapInArrow(reach, "doc_id long, node long")
+
+
 def shared_nodes(sets: DataFrame, block: int = BLOCK, splits: int = SPLITS) -> DataFrame:
     """``doc_id, node, members``: the nodes where each set meets others and how many meet there."""
     members = sets.select("doc_id", F.explode("nodes").alias("node"))
@@ -157,7 +200,11 @@ def shared_nodes(sets: DataFrame, block: int = BLOCK, splits: int = SPLITS) -> D
         crowded = sized.where(F.col("members") > block)
         if turn == splits or crowded.isEmpty():
             return settled
-        members = _split_again(crowded.join(sets.select("doc_id", "signature"), "doc_id"))
+        signatures = sets.select("doc_id", "signature")
+        again = signatures.join(crowded.select("doc_id").distinct(), "doc_id")
+        members = _split_again(crowded.join(signatures, "doc_id")).unionByName(
+            _further_runs(again, LEVELS * (turn + 2))
+        )
     return settled
 
 

@@ -88,6 +88,21 @@ def test_crowded_nodes_are_split_and_compared_in_blocks(spark, documents, monkey
     assert all(n <= dict(whole)[i] for i, n in found.items())
 
 
+def test_pairs_at_the_threshold_stay_together_through_all_splits(spark):
+    chance = np.random.default_rng(8)
+    rows = []
+    for pair in range(2000):
+        one, other = chance.integers(0, 1 << 32, (2, jaccard_join.POSITIONS), dtype=np.uint32)
+        other = np.where(chance.random(len(one)) < jaccard_join.SIMILARITY, one, other)
+        for half, lowest in enumerate((one, other)):
+            tokens = lowest.tolist()
+            rows.append((2 * pair + half, lowest.tobytes(), jaccard_join.run_nodes(tokens, range(jaccard_join.runs_needed(2)))))
+    sets = spark.createDataFrame(rows, "doc_id long, signature binary, nodes array<long>")
+    # With room for one text only, every node that two share is split as often as can be.
+    met = jaccard_join.shared_nodes(sets, block=1).selectExpr("doc_id div 2 as pair", "node").groupBy("pair", "node").count()
+    assert met.where("count = 2").select("pair").distinct().count() >= 0.99 * 2000
+
+
 def test_repeated_rows_are_one_document(documents):
     text = " ".join(map(str, range(50)))
     rows = jaccard_join.near_duplicate_classes(documents((1, text), (1, text), (2, text), (None, text))).collect()
