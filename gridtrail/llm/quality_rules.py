@@ -19,8 +19,6 @@ from gridtrail.llm.corpus import read_documents, read_labels, sliced
 from gridtrail.llm.ngrams import trigram_counts
 
 FEATURE_BITS = 13
-# Trusted documents that the target model is fitted on, at most.
-TRUSTED_TEXTS = 50_000
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Mean log-likelihood ratio a text must reach.
@@ -74,11 +72,10 @@ def fit_likeness(documents: DataFrame, trusted: DataFrame, bits: int = FEATURE_B
     """Log ratio of trusted to overall trigram shares for each bucket.
 
     Counts cover every document; ``trusted`` holds ``doc_id`` of the trusted
-    ones and must be small enough to send to every task.
+    ones, of which there may be any number.
     """
-    marked = documents.select("doc_id", "text").join(
-        F.broadcast(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))), "doc_id", "left"
-    )
+    known = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    marked = documents.select("doc_id", "text").join(known.hint("shuffle_hash"), "doc_id", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 1 << bits), dtype=np.int64)
@@ -124,8 +121,7 @@ def assess_text(text: Column | str, ratios: np.ndarray) -> Column:
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The basic counts of every document, whether they fail it, and whether it is kept."""
     documents = read_documents(spark, tables_dir).select("doc_id", "text")
-    good = read_labels(spark, tables_dir).where("quality = 1 and doc_id is not null")
-    trusted = good.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_TEXTS)
+    trusted = read_labels(spark, tables_dir).where("quality = 1 and doc_id is not null")
     ratios = fit_likeness(documents, trusted)
     assessed = documents.select("doc_id", assess_text("text", ratios).alias("a")).select("doc_id", "a.*")
     failed = (F.col("n_words") < MIN_WORDS) | (

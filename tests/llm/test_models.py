@@ -149,6 +149,14 @@ def test_rules_keep_good_documents_and_drop_noise(spark, tables):
     assert not any(r["kept"] for r in rows if r["base_failed"])
 
 
+def test_every_trusted_document_counts(spark, tmp_path):
+    docs = spark.range(51_000).selectExpr("id as doc_id", "hex(id * 7919) as text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "1 as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    # Where all documents are trusted, no text is likelier among the trusted ones.
+    assert quality_rules.document_rules(spark, str(tmp_path)).where("likeness <> 0").isEmpty()
+
+
 def test_likeness_of_odd_texts(spark, documents):
     docs = documents(*ODD_TEXTS)
     ratios = quality_rules.fit_likeness(docs, docs.where("doc_id = 6"))
