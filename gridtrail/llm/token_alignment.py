@@ -3,7 +3,7 @@
 Every text is tokenised whole by both.  Where tokens of both end at the same byte and a
 space begins the next ones, the text is cut: such anchors lie at most words' ends, so the
 windows between them hold few tokens and the same windows come again and again.  A window
-is known by its token ids, and its alignment is worked out once and remembered.
+is known by its token ids, and a chunk of documents works out each distinct one once.
 
 Within a window, byte offsets where tokens of both sides end cut them into groups, and two
 tokens are linked where their byte ranges overlap.  How often a pair of ids is linked in all
@@ -26,13 +26,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gridtrail.llm.byte_bpe import RANK_FILE, codec
-from gridtrail.llm.corpus import Remembered, read_documents, tokenizer_file
+from gridtrail.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, codec, read_ranks
+from gridtrail.llm.corpus import read_documents, tokenizer_file
 from gridtrail.sources.tables import storage_root
 
 PIECE_FILE = "piece_bpe_32k.model"
@@ -40,9 +41,8 @@ WORD_MARK = "▁"
 
 # Bytes of text in a chunk, but for its last text.
 CHUNK_BYTES = 8_000_000
-# Windows that a worker process remembers, and the longest of them in tokens.
-REMEMBERED_WINDOWS = 300_000
-LONGEST_REMEMBERED = 64
+# Longer texts go to the encoder whose split pattern can take any run of spaces.
+LONGEST_SPLIT = 100_000
 # A pair of ids is one number: the left id times this plus the right one.
 PAIR_BASE = 1 << 20
 
@@ -56,6 +56,7 @@ class Vocabulary:
         self.tokens = tokens
         self.size = np.array([len(t) for t in tokens], dtype=np.int64)
         self.spaced = np.array([t.startswith(b" ") for t in tokens])
+        self.numbers = np.array([str(i) for i in range(len(tokens))], dtype=object)
 
 
 class TokenAligner:
@@ -66,11 +67,12 @@ class TokenAligner:
     """
 
     def __init__(self, ranks_path: str, pieces_path: str):
-        self.codec = codec(ranks_path)
+        ranks = read_ranks(ranks_path)
+        self.ranks_path = ranks_path
+        self.bytes = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=pieces_path)
-        self.left = Vocabulary([self.codec.tokens[i] for i in range(len(self.codec.tokens))])
+        self.left = Vocabulary(sorted(ranks, key=ranks.get))
         self.right = Vocabulary([self._piece_bytes(i) for i in range(self.pieces.vocab_size())])
-        self.windows = Remembered(self.align, REMEMBERED_WINDOWS)
 
     def _piece_bytes(self, piece: int) -> bytes:
         name = self.pieces.id_to_piece(piece)
@@ -78,50 +80,30 @@ class TokenAligner:
             return bytes([int(name[1:-1], 16)])
         return name.replace(WORD_MARK, " ").encode()
 
+    def _left_ids(self, text: str) -> np.ndarray:
+        if len(text) > LONGEST_SPLIT:
+            return np.frombuffer(codec(self.ranks_path).encode(text), dtype=np.int32)
+        return np.array(self.bytes.encode_ordinary(text), dtype=np.int32)
+
     def tokenize(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Both id sequences of each text; none where the bytes of the tokens are not the text's.
 
         The tokenizers see the text after a space, which the right one adds by itself.
         """
         tokenized = []
-        for text, right in zip(texts, self.pieces.encode([t or "" for t in texts], num_threads=1)):
-            spaced = b" " + (text or "").encode("utf-8", "replace")
-            if not text or b"".join(map(self.right.tokens.__getitem__, right)) != spaced:
+        for text in texts:
+            right = self.pieces.encode(text) if text else []
+            if not text or b"".join(map(self.right.tokens.__getitem__, right)) != f" {text}".encode("utf-8", "replace"):
                 tokenized.append((_NO_IDS, _NO_IDS))
-                continue
-            left = np.frombuffer(self.codec.encode(" " + text), dtype=np.int32)
-            tokenized.append((left, np.array(right, dtype=np.int32)))
+            else:
+                tokenized.append((self._left_ids(f" {text}"), np.array(right, dtype=np.int32)))
         return tokenized
 
-    def align(self, window: bytes) -> tuple[str, list[int], int]:
-        """The groups of a window as text, its linked pairs in order, and the number of groups.
+    def windows(self, left: list[np.ndarray], right: list[np.ndarray]) -> tuple[list[bytes], np.ndarray]:
+        """All windows of some texts, none of them empty, and the number of windows in each text.
 
-        A window holds the left ids and then the right ones, those as their bitwise
-        complements.  Its groups read ``a1,a2|b1;a3|b2,b3``.
+        A window holds its left ids and then the right ones, those as their bitwise complements.
         """
-        ids = np.frombuffer(window, dtype=np.int32).tolist()
-        border = next(i for i, token in enumerate(ids) if token < 0)
-        left, right = ids[:border], [~token for token in ids[border:]]
-        left_end, right_end = len(self.left.tokens[left[0]]), len(self.right.tokens[right[0]])
-        groups, pairs = [], []
-        i = j = first_i = first_j = 0
-        while True:
-            pairs.append(left[i] * PAIR_BASE + right[j])
-            grow_left, grow_right = left_end <= right_end, right_end <= left_end
-            i, j = i + grow_left, j + grow_right
-            if grow_left and grow_right:
-                a, b = (",".join(map(str, part)) for part in (left[first_i:i], right[first_j:j]))
-                groups.append(f"{a}|{b}")
-                first_i, first_j = i, j
-                if i == len(left):
-                    return ";".join(groups), pairs, len(groups)
-            if grow_left:
-                left_end += len(self.left.tokens[left[i]])
-            if grow_right:
-                right_end += len(self.right.tokens[right[j]])
-
-    def window_keys(self, left: list[np.ndarray], right: list[np.ndarray]) -> tuple[list[bytes], np.ndarray]:
-        """All windows of some texts, none of them empty, and the number of windows in each text."""
         lefts, rights = np.concatenate(left), np.concatenate(right)
         left_ends, right_ends = np.cumsum(self.left.size[lefts]), np.cumsum(self.right.size[rights])
         last = np.cumsum([len(ids) for ids in left]) - 1
@@ -140,12 +122,39 @@ class TokenAligner:
         keys = [packed[a:b] for a, b in zip([0, *cuts], cuts)]
         return keys, np.diff(np.searchsorted(stops, last) + 1, prepend=0)
 
-    def alignment(self, window: bytes) -> tuple[str, list[int], int]:
-        return self.windows[window] if len(window) <= 4 * LONGEST_REMEMBERED else self.align(window)
+    def align(self, windows: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Groups of each window as text, their number, the number of its links, and the linked pairs.
+
+        The groups read ``a1,a2|b1;a3|b2,b3;``.  Both sides of a window span the same bytes, so
+        the windows are laid end to end and aligned in one go.
+        """
+        ids = np.frombuffer(b"".join(windows), dtype=np.int32)
+        window = np.repeat(np.arange(len(windows)), [len(w) // 4 for w in windows])
+        is_left = ids >= 0
+        lefts, rights, window = ids[is_left], ~ids[~is_left], window[is_left]
+        left_ends, right_ends = np.cumsum(self.left.size[lefts]), np.cumsum(self.right.size[rights])
+
+        # Between two neighbouring ends of either side lies the overlap of one pair of tokens.
+        ends = np.union1d(left_ends, right_ends)
+        first, second = np.searchsorted(left_ends, ends), np.searchsorted(right_ends, ends)
+        pairs = lefts[first] * PAIR_BASE + rights[second].astype(np.int64)
+        n_links = np.bincount(window[first], minlength=len(windows))
+
+        left_closes, right_closes = np.isin(left_ends, right_ends), np.isin(right_ends, left_ends)
+        n_groups = np.bincount(window[left_closes], minlength=len(windows))
+        left_stops, right_stops = np.flatnonzero(left_closes) + 1, np.flatnonzero(right_closes) + 1
+        left_counts, right_counts = np.diff(left_stops, prepend=0), np.diff(right_stops, prepend=0)
+        signs = np.empty(len(ids), dtype=object)
+        at_left = np.arange(len(lefts)) + np.repeat(right_stops - right_counts, left_counts)
+        at_right = np.arange(len(rights)) + np.repeat(left_stops, right_counts)
+        signs[at_left] = self.left.numbers[lefts] + np.where(left_closes, "|", ",").astype(object)
+        signs[at_right] = self.right.numbers[rights] + np.where(right_closes, ";", ",").astype(object)
+        signs, cuts = signs.tolist(), np.cumsum([len(w) // 4 for w in windows]).tolist()
+        return ["".join(signs[a:b]) for a, b in zip([0, *cuts], cuts)], n_groups, n_links, pairs
 
 
 @lru_cache(maxsize=1)
-def aligner(ranks_path: str, pieces_path: str) -> TokenAligner:
+def token_aligner(ranks_path: str, pieces_path: str) -> TokenAligner:
     """One aligner in each worker process."""
     return TokenAligner(ranks_path, pieces_path)
 
@@ -163,44 +172,42 @@ _RESULT = (
 
 
 def _digest(groups: str) -> str:
-    return hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+    return hashlib.sha256(groups[:-1].encode()).hexdigest() if groups else ""
 
 
-def align_texts(align: TokenAligner, doc_ids: list, texts: list[str | None]) -> tuple[dict, dict]:
+def align_texts(aligner: TokenAligner, doc_ids: list, texts: list[str | None]) -> tuple[dict, dict]:
     """The alignments of a chunk: columns of its documents, and its distinct windows and pairs.
 
     A document's ``windows`` are numbers of distinct windows.  These have their links one
     after the other in ``window_pairs``, as places in ``pairs``; ``window_links`` tells how many
-    each has.
+    each has, and ``times`` how often the chunk links each pair.
     """
-    tokenized = align.tokenize(texts)
+    tokenized = aligner.tokenize(texts)
     whole = [at for at, (left, _) in enumerate(tokenized) if len(left)]
-    numbers: dict[bytes, int] = {}
-    windows, uses = [_NO_IDS] * len(texts), _NO_IDS
+    used = [_NO_IDS] * len(texts)
+    groups, n_groups, n_links, uses, links = [], _NO_IDS, _NO_IDS, _NO_IDS, _NO_IDS
     if whole:
-        keys, counts = align.window_keys([tokenized[at][0] for at in whole], [tokenized[at][1] for at in whole])
-        sequence = np.array([numbers.setdefault(key, len(numbers)) for key in keys], dtype=np.int32)
+        windows, counts = aligner.windows([tokenized[at][0] for at in whole], [tokenized[at][1] for at in whole])
+        known: dict[bytes, int] = {}
+        sequence = np.array([known.setdefault(window, len(known)) for window in windows], dtype=np.int32)
         for at, part in zip(whole, np.split(sequence, np.cumsum(counts)[:-1])):
-            windows[at] = part
+            used[at] = part
         uses = np.bincount(sequence)
-    aligned = [align.alignment(window) for window in numbers]
-    n_groups = np.array([groups for _, _, groups in aligned], dtype=np.int64)
-    n_links = np.array([len(pairs) for _, pairs, _ in aligned], dtype=np.int32)
-    links = np.array([pair for _, pairs, _ in aligned for pair in pairs], dtype=np.int64)
+        groups, n_groups, n_links, links = aligner.align(list(known))
     pairs, places = np.unique(links, return_inverse=True)
-    times = np.bincount(places, np.repeat(uses, n_links), len(pairs)).astype(np.int64)
+    times = np.bincount(places, np.repeat(uses, n_links), len(pairs))
     documents = {
         "doc_id": doc_ids,
         "n_a": [len(left) for left, _ in tokenized],
         "n_b": [len(right) for _, right in tokenized],
-        "n_groups": [int(n_groups[part].sum()) for part in windows],
-        "n_links": [int(n_links[part].sum()) for part in windows],
-        "groups_sha256": [_digest(";".join([aligned[i][0] for i in part.tolist()])) for part in windows],
-        "windows": [part.tobytes() for part in windows],
+        "n_groups": [int(n_groups[part].sum()) for part in used],
+        "n_links": [int(n_links[part].sum()) for part in used],
+        "groups_sha256": [_digest("".join(map(groups.__getitem__, part.tolist()))) for part in used],
+        "windows": [part.tobytes() for part in used],
     }
     return documents, {
-        "pairs": [pairs], "times": [times],
-        "window_pairs": [places.astype(np.int32).tobytes()], "window_links": [n_links.tobytes()],
+        "pairs": [pairs.astype(np.int64)], "times": [times.astype(np.int64)],
+        "window_pairs": [places.astype(np.int32).tobytes()], "window_links": [n_links.astype(np.int32).tobytes()],
     }
 
 
@@ -257,7 +264,7 @@ def align_documents(
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for number, (doc_ids, texts) in enumerate(_chunks(batches, chunk_bytes)):
-            for columns in align_texts(aligner(*paths), doc_ids, texts):
+            for columns in align_texts(token_aligner(*paths), doc_ids, texts):
                 size = len(next(iter(columns.values())))
                 columns["chunk"] = [first + number] * size
                 yield pa.RecordBatch.from_arrays(
