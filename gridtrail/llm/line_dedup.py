@@ -96,7 +96,7 @@ def dedup_lines(documents: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFra
     """
     drops = drop_bitmaps(repeated_lines(documents, min_chars))
     others = [c for c in documents.columns if c not in ("doc_id", "text", "n_lines", "n_dropped")]
-    held = documents.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
+    held = documents.select("doc_id", "text", F.struct("doc_id", *others).alias("others"))
     joined = held.join(drops.hint("shuffle_hash"), "doc_id", "left")
     lines = F.split("text", "\n")
     dropped = F.aggregate(

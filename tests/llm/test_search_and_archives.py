@@ -5,6 +5,8 @@ import numpy as np
 import pytest
 import zstandard
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from gridtrail.llm import vector_search, warc_archive
 from gridtrail.llm.corpus import read_documents, reference_sql
@@ -99,3 +101,18 @@ def test_pipeline_stages_keep_columns_and_pack_what_is_left(spark, request, tabl
         assert docs.columns == columns and 0 < docs.count() <= before, name
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_pipeline_keeps_one_of_each_copy_and_packs_no_emptied_document(spark, documents):
+    # Made-up texts: two exact copies, a near copy with one changed line, and a text of its own.
+    lines = [f"line {i} tells of river {i * i} and of hill {i * 7} at dawn" for i in range(40)]
+    near = ["a first line that was written anew", *lines[1:]]
+    own = [f"quite another story number {i * 13} for the evening" for i in range(20)]
+    docs = documents((1, "\n".join(lines)), (2, "\n".join(lines)), (3, "\n".join(near)), (4, "\n".join(own)))
+    docs = docs.withColumn("_", F.lit(77))
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("line dedup", "near duplicates"):
+        docs = stages[name](spark, docs, "")
+    assert sorted((r["doc_id"], r["_"]) for r in docs.collect()) == [(1, 77), (3, 77), (4, 77)]
+    packed = stages["packing"](spark, docs, "").collect()
+    assert min(r["length"] for r in packed) > 1
