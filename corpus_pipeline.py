@@ -35,10 +35,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop lines that an earlier document holds; ``n_chars`` follows the text that is left."""
+    """Drop lines that an earlier document holds, and documents that have no text left.
+
+    ``n_chars`` follows the text that is left.
+    """
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    held = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
-    kept = line_dedup.dedup_lines(held)
+    held = docs.select("doc_id", "text", F.struct("doc_id", *others).alias("others"))
+    kept = line_dedup.dedup_lines(held).where(F.trim("text") != "")
     columns = {"doc_id": F.col("doc_id"), "text": F.col("text")} | {c: F.col("others")[c] for c in others}
     if "n_chars" in columns:
         columns["n_chars"] = F.char_length("text").cast("long")

@@ -44,9 +44,10 @@ LON_FIELD = "lon"
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DIGITS_PATTERN = r"^[0-9]+$"
+# A plain decimal number: optional sign, digits with an optional fraction.  ``\z`` is the very
+# end, where ``$`` would also match before a last carriage return.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 REJECT_ORDER = (
     "blank",

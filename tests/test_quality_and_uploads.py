@@ -101,6 +101,17 @@ def test_each_upload_is_read_by_its_own_header(spark):
         assert row["n_valid"] + n_rejected + 1 == row["n_lines"]
 
 
+def test_only_one_carriage_return_belongs_to_the_line_end(spark):
+    # Made-up lines that end in one and in two carriage returns.
+    data = ["a,100,34.2,108.9\r", "a,100,34.2,108.9\r\r"]
+    by_last = {
+        "lon.csv": ["OrderID,TimeStamp,lat,lon\r", *data],
+        "time.csv": ["OrderID,lat,lon,TimeStamp\r", "a,34.2,108.9,100\r", "a,34.2,108.9,100\r\r"],
+    }
+    judged = csv_lines.judge_lines(_lines(spark, by_last)).orderBy("file_name", "line_no").collect()
+    assert [r["reason"] for r in judged] == [None, "bad_coordinate", None, "bad_timestamp"]
+
+
 def test_upload_times_become_utc_wall_clock(spark):
     df = spark.createDataFrame([(0,), (1788635482,)], "s long")
     got = [r[0] for r in df.select(csv_lines.epoch_to_timestamp_ntz("s")).collect()]
