@@ -306,11 +306,11 @@ def fit_axis_forests(long_examples: DataFrame, seed: int = MODEL_SEED) -> dict:
     return dict(_run(list(AXES), run))
 
 
-def score_trips(models: dict, features: DataFrame) -> DataFrame:
-    """``trip_id, pred_lat, pred_lon`` for trips with ``features_lat``/``features_lon``."""
+def score_trips(models: dict, features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``trip_id``, columns to ``keep``, ``pred_lat, pred_lon`` for trips with ``features_lat``/``features_lon``."""
     if not models:
         empty = [F.lit(None).cast("double").alias(f"pred_{axis}") for axis in AXES]
-        return features.select("trip_id", *empty).limit(0)
+        return features.select("trip_id", *keep, *empty).limit(0)
     out = features
     for axis in AXES:
         vec = out.withColumn("features_vec", array_to_vector(F.col(f"features_{axis}")))
@@ -320,7 +320,7 @@ def score_trips(models: dict, features: DataFrame) -> DataFrame:
             .withColumnRenamed("prediction", f"pred_{axis}")
             .drop("features_vec")
         )
-    return out.select("trip_id", "pred_lat", "pred_lon")
+    return out.select("trip_id", *keep, "pred_lat", "pred_lon")
 
 
 def sector_examples(examples: DataFrame, label_sector: str = "label_sector") -> DataFrame:

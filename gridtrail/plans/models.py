@@ -187,6 +187,11 @@ def destination_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return destinations.score_trips(models, scorable)
 
 
+def fit_destination_forests(spark: SparkSession, tables_dir: str) -> dict:
+    """The forests of :func:`forest_destination` by axis; none without train trips."""
+    return destinations.fit_axis_forests(per_axis_examples(_examples(_long_trips_with_split(spark, tables_dir))))
+
+
 def _experiment_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     long = per_axis_examples(_examples(_long_trips_with_split(spark, tables_dir)))
     return destinations.compare_models(long)
