@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtrail.operators import similarity, trips
+from gridtrail.operators import map_matching, similarity, trips
 from gridtrail.plans.trips import load_fixes
 from gridtrail.sources.routes import read_routes
 
@@ -42,3 +42,8 @@ def route_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     routes = _routes(spark, tables_dir)
     matches = similarity.nearest_routes(_paths(spark, tables_dir), routes)
     return similarity.route_usage(matches, routes)
+
+
+def route_map_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches on which each trip follows one reference route."""
+    return map_matching.follow_routes(load_fixes(spark, tables_dir), _routes(spark, tables_dir))

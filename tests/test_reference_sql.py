@@ -74,6 +74,9 @@ JOBS = {
     "trip_speed_profile": motion.trip_speed_profile,
     "dwell_cells": motion.dwell_cells,
     "detour_report": motion.detour_report,
+    "companion_trips": motion.companion_trips,
+    "active_trips": motion.active_trips,
+    "next_cell_forecast": motion.next_cell_forecast,
     "csv_ingest_job": incremental.csv_ingest_job,
     "incremental_trip_upsert": incremental.incremental_trip_upsert,
 }
