@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtrail.operators import activity, cell_moves, companions, motion
+from gridtrail.operators import stop_clusters as stops
 from gridtrail.plans.trips import load_fixes
 
 
@@ -42,3 +43,8 @@ def next_cell_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def active_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips under way, started and ended in every minute."""
     return activity.active_trips(load_fixes(spark, tables_dir))
+
+
+def stop_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places where vehicles of many trips wait, whatever their shape."""
+    return stops.stop_clusters(load_fixes(spark, tables_dir))
