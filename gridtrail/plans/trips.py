@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtrail.config import DEFAULT_GRID, MIN_TRAINING_LENGTH
-from gridtrail.operators import profile, trips
+from gridtrail.operators import profile, simplify, trips
 from gridtrail.sources import tables
 from gridtrail.sources.pings import clean_fixes, project_fixes, read_pings
 
@@ -135,3 +135,8 @@ def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summarize_trips(fixes: DataFrame) -> DataFrame:
     """Per-trip summary of a set of clean fixes."""
     return trips.trip_summaries(trips.summary_chunks(fixes))
+
+
+def trajectory_simplify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The few fixes of each trip that keep its course within about 20 metres."""
+    return simplify.simplify_trips(load_fixes(spark, tables_dir))
