@@ -119,15 +119,19 @@ def write_partitions(
     return write_version(df.repartition(*keys), table, order=order, partition_by=[column])
 
 
-def partition_paths(spark: SparkSession, table: str, column: str, values=None) -> list[str]:
+def partition_paths(
+    spark: SparkSession, table: str, column: str, values=None, before: int | None = None
+) -> list[str]:
     """Folders of the newest committed version of each partition of ``table``.
 
     A table written with :func:`write_partitions` is the union, per
     partition value, of that value's latest version; ``values`` restricts the
-    result to some partition values.
+    result to some partition values, and ``before`` to versions of a lower order.
     """
     wanted = None if values is None else {f"{column}={v}" for v in values}
     committed = set(committed_versions(spark, table))
+    if before is not None:
+        committed = {v for v in committed if v < f"version={before:020d}"}
     latest: dict[str, tuple[str, str]] = {}
     for st in _glob(spark, f"{table}/version=*/{column}=*"):
         part = st.getPath().getName()
@@ -139,9 +143,11 @@ def partition_paths(spark: SparkSession, table: str, column: str, values=None) -
     return [latest[k][1] for k in sorted(latest)]
 
 
-def read_partitions(spark: SparkSession, table: str, column: str, schema, values=None) -> DataFrame:
+def read_partitions(
+    spark: SparkSession, table: str, column: str, schema, values=None, before: int | None = None
+) -> DataFrame:
     """The current rows of a partitioned table (without the partition column)."""
-    paths = partition_paths(spark, table, column, values)
+    paths = partition_paths(spark, table, column, values, before)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

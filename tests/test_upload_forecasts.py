@@ -3,33 +3,13 @@
 from __future__ import annotations
 
 import random
-from contextlib import contextmanager
 
 import pytest
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameWriter
 
 from gridtrail.models import destinations
 from gridtrail.sources import csv_lines
 from gridtrail.streaming import upload_forecasts
-
-AVAILABLE_NOW = {"availableNow": True}
-
-
-@contextmanager
-def failing_at_write(monkeypatch, number):
-    """Let the given Parquet write of a batch fail, which ends the stream there."""
-    write, seen = DataFrameWriter.parquet, []
-
-    def parquet(self, *args, **kwargs):
-        seen.append(args)
-        if len(seen) == number:
-            raise RuntimeError("stopped by the test")
-        return write(self, *args, **kwargs)
-
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(DataFrameWriter, "parquet", parquet)
-        yield
+from tests.streams import AVAILABLE_NOW, failing_at_write
 
 
 def made_up_uploads():
