@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtrail.operators import lateness, quality
+from gridtrail.operators import lateness, period_sketches as period_summaries, quality
 from gridtrail.plans.trips import load_fixes, pings_path
 from gridtrail.sources import tables
 from gridtrail.sources.pings import read_pings
@@ -43,3 +43,10 @@ def tied_fix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_cutoff_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips lost or changed if fixes later than each of six waits are dropped."""
     return lateness.cutoff_impact(read_pings(spark, pings_path(tables_dir)))
+
+
+def period_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and delays of the last 1, 7 and 30 days of every day, from stored daily summaries."""
+    daily = period_summaries.daily_summaries(read_pings(spark, pings_path(tables_dir)))
+    stored = tables.replace_table(daily, tables.table_dir(spark, "daily_summaries"))
+    return period_summaries.period_report(stored)
