@@ -9,12 +9,14 @@ that exist.  The distance is ``D(m-1, n-1)`` with no square root and no band
 The matrix is filled one anti-diagonal at a time, each diagonal vectorised
 across all routes at once; every cell is computed with exactly the same
 operations as the cell-by-cell recurrence, so results are bit-identical to
-it.  Only the last diagonals are kept; alignments also keep one byte a cell,
-for one route at a time.
+it.  Only the last diagonals are kept; alignments also keep costs at intervals
+and one byte a cell between two of them.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 
@@ -154,39 +156,62 @@ def distances_for_trips(
 BACK = ((1, 0), (0, 1), (1, 1))
 
 
-def cheapest_steps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each cell, which step of ``BACK`` leads to it at the least cost.
+# Bytes of steps that an alignment keeps without working any of them out twice.
+STEP_BYTES = 1 << 26
+
+
+def _advance(
+    a: np.ndarray, b: np.ndarray, costs: list[np.ndarray], first: int, last: int, steps: np.ndarray | None = None
+) -> list[np.ndarray]:
+    """Fill the diagonals from ``first`` up to, without, ``last``.
 
-    One byte a cell is kept, and three diagonals of costs.
+    ``costs`` has the two diagonals before and a third array to write to, by ``i + 1`` with
+    infinity outside a diagonal; the arrays that come back are those for the next diagonals.  In ``steps``
+    each cell gets the number of the step of ``BACK`` that leads to it at the least cost.
     """
     n, m = len(a), len(b)
-    steps = np.zeros((m, n), dtype=np.uint8)
-    costs = [np.full(m + 2, np.inf) for _ in range(3)]  # by i + 1; inf outside a diagonal
-    for d in range(m + n - 1):
-        before2, before1, here = costs[(d + 1) % 3], costs[(d + 2) % 3], costs[d % 3]
+    before2, before1, here = costs
+    for d in range(first, last):
         low, high = max(0, d - n + 1), min(d, m - 1)
-        i = np.arange(low, high + 1)
-        cost = (b[i] - a[d - i]) ** 2
+        cost = (b[low : high + 1] - a[d - high : d - low + 1][::-1]) ** 2
         if d:
-            ways = np.stack([before1[i], before1[i + 1], before2[i]])
-            steps[i, d - i] = ways.argmin(axis=0)
+            ways = np.stack([before1[low : high + 1], before1[low + 1 : high + 2], before2[low : high + 1]])
+            if steps is not None:
+                steps[d - first, low : high + 1] = ways.argmin(axis=0)
             cost += ways.min(axis=0)
         here[low], here[high + 2] = np.inf, np.inf
-        here[i + 1] = cost
-    return steps
+        here[low + 1 : high + 2] = cost
+        before2, before1, here = before1, here, before2
+    return [before2, before1, here]
 
 
-def warping_path(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Cells ``(i, j)`` of the warping path from ``(0, 0)`` to ``(m-1, n-1)``, one a row."""
-    if len(a) == 0 or len(b) == 0:
+def warping_path(a: np.ndarray, b: np.ndarray, step_bytes: int = STEP_BYTES) -> np.ndarray:
+    """Cells ``(i, j)`` of the warping path from ``(0, 0)`` to ``(m-1, n-1)``, one a row.
+
+    A first sweep keeps the costs at intervals.  The way back works out the steps of one interval
+    at a time from there.  Apart from the path itself that takes at most ``step_bytes``, or
+    ``8 * m * sqrt(m + n)`` bytes if that is more.
+    """
+    n, m = len(a), len(b)
+    if n == 0 or m == 0:
         return np.empty((0, 2), dtype=np.int32)
-    steps = cheapest_steps(a, b)
-    i, j = len(b) - 1, len(a) - 1
-    path = np.empty((i + j + 1, 2), dtype=np.int32)
-    at = len(path) - 1
+    diagonals = m + n - 1
+    every = max(step_bytes // m, 4 * math.isqrt(diagonals) + 1)
+    costs, kept = [np.full(m + 2, np.inf) for _ in range(3)], []
+    for first in range(0, diagonals, every):
+        kept.append([c.copy() for c in costs[:2]])
+        if first + every < diagonals:
+            costs = _advance(a, b, costs, first, first + every)
+    i, j = m - 1, n - 1
+    path = np.empty((diagonals, 2), dtype=np.int32)
+    at, first = diagonals - 1, diagonals
     path[at] = i, j
     while i or j:
-        up, left = BACK[steps[i, j]]
+        if i + j < first:
+            first = (i + j) // every * every
+            steps = np.zeros((i + j + 1 - first, m), dtype=np.uint8)
+            _advance(a, b, [*kept.pop(), np.full(m + 2, np.inf)], first, i + j + 1, steps)
+        up, left = BACK[steps[i + j - first, i]]
         i, j, at = i - up, j - left, at - 1
         path[at] = i, j
     return path[at:]

@@ -25,6 +25,9 @@ from gridtrail.functions.dtw import distances_for_trips, warping_path
 # Most route points broadcast to tasks at once (values of both axes).
 MAX_BROADCAST_POINTS = 2_000_000
 
+# Rows of an alignment that a task hands on at a time.
+ALIGNED_ROWS = 100_000
+
 AXES = ("lat", "lon")
 
 DISTANCE_SCHEMA = "trip_id string, route_id long, axis string, distance double"
@@ -225,8 +228,10 @@ def _alignment_batches(chunk_bc):
                     a, b = (np.asarray(p if p is not None else [], dtype=float) for p in (path, route))
                     cells = warping_path(a, b)
                     found = {"trip_id": trip_id, "route_id": route_id, "axis": axis}
-                    steps = np.arange(len(cells), dtype=np.int32)
-                    yield pd.DataFrame({**found, "step": steps, "i": cells[:, 0], "j": cells[:, 1]})
+                    for start in range(0, len(cells), ALIGNED_ROWS):
+                        part = cells[start : start + ALIGNED_ROWS]
+                        steps = np.arange(start, start + len(part), dtype=np.int32)
+                        yield pd.DataFrame({**found, "step": steps, "i": part[:, 0], "j": part[:, 1]})
 
     return align
 

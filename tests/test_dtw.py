@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
 from hypothesis import given, settings
@@ -145,3 +146,20 @@ def test_batched_sweep_equals_one_trip_at_a_time(trips, routes):
     for k, t in enumerate(trips):
         single = distances_to_routes(np.array(t), mat, lengths)
         assert np.array_equal(batched[k], single, equal_nan=True)
+
+
+def test_a_path_worked_out_in_intervals_is_the_same():
+    rng = np.random.default_rng(12)
+    for n, m in [(1, 1), (1, 40), (300, 1), (700, 30), (33, 400)]:
+        a, b = rng.integers(0, 9, n).astype(float), rng.integers(0, 9, m).astype(float)
+        assert warping_path(a, b, step_bytes=1).tolist() == warping_path(a, b).tolist()
+
+
+def test_memory_for_a_long_trip_stays_within_its_limit():
+    a, b = np.arange(40_000) % 900.0, np.arange(200) * 4.5
+    tracemalloc.start()
+    path = warping_path(a, b, step_bytes=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert path[0].tolist() == [0, 0] and path[-1].tolist() == [199, 39_999]
+    assert peak < 8 * len(b) * (len(a) + len(b)) ** 0.5 + path.base.nbytes + 5e6
