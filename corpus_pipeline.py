@@ -41,7 +41,7 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     held = docs.select("doc_id", "text", F.struct("doc_id", *others).alias("others"))
-    kept = line_dedup.dedup_lines(held).where(F.trim("text") != "")
+    kept = line_dedup.dedup_lines(held).where(F.col("text").rlike(r"(?U)\S"))
     columns = {"doc_id": F.col("doc_id"), "text": F.col("text")} | {c: F.col("others")[c] for c in others}
     if "n_chars" in columns:
         columns["n_chars"] = F.char_length("text").cast("long")

@@ -16,6 +16,7 @@ from gridtrail.models.examples import split_bucket, with_split
 from gridtrail.models.metrics import metrics_for_groups, regression_metrics
 from gridtrail.plans import models as model_jobs
 from gridtrail.plans import trips as trip_jobs
+from gridtrail.sources import tables
 from tests.helpers import cost_matrix
 
 
@@ -202,3 +203,13 @@ def test_similar_trips_match_brute_force(spark, monkeypatch, past_trips, asking_
         assert math.isclose(row["pred_lat"], sum(n[2] for n in near) / 5) and row["pred_lon"] == -row["pred_lat"]
     alone = similar_trips.forecast_from_similar(asking, past.where("false")).collect()
     assert len(alone) == 20 and {(r["pred_lat"], r["distance"]) for r in alone} == {(None, None)}
+
+
+def test_metric_series_table_holds_both_metrics_of_every_model(spark, mid_tables):
+    model_jobs.metric_series_sink(spark, mid_tables)
+    stored = tables.read_table(spark, tables.table_dir(spark, "metric_series")).collect()
+    metrics = {(r["model"], r["axis"]): r for r in model_jobs.destination_experiment(spark, mid_tables).collect()}
+    assert len(stored) == 8 and len(metrics) == 4
+    found = {(r["metric"], r["model"], r["axis"], r["front"]): r["value"] for r in stored}
+    expected = {(m, *key, 3): row[m] for key, row in metrics.items() for m in ("rmse", "r2")}
+    assert found == pytest.approx(expected, rel=1e-9)
