@@ -23,7 +23,7 @@ from gridtrail.config import (
 )
 from gridtrail.functions.grid import cell_index, in_grid, sector
 from gridtrail.functions.windows import feature_positions
-from gridtrail.models import destinations, similar_trips
+from gridtrail.models import arrivals, destinations, similar_trips
 from gridtrail.models.metrics import metrics_for_groups
 from gridtrail.models.examples import (
     EVAL,
@@ -274,6 +274,11 @@ def similar_trip_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def arrival_time_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds that evaluation trips will still take, forecast when they enter their third cell."""
+    return arrivals.forecast_arrivals(arrivals.arrival_examples(load_fixes(spark, tables_dir)).checkpoint())
+
+
 def metric_series(metrics: DataFrame, front: int) -> DataFrame:
     """Long series ``metric, model, axis, front, value`` from model metrics."""
     return metrics.select(
