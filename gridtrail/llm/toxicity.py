@@ -20,6 +20,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,12 @@ from gridtrail.llm.jaccard_join import POSITIONS, shingles, signature
 EXAMPLES = 16_000
 NEIGHBOURS = 10
 BLOCK = 64
+# Directions by which examples are dealt to blocks.
+DIRECTIONS = 8
+# The most promising blocks of a text, which show how near its neighbours are at least.
+FIRST_BLOCKS = 24
 # Texts that are compared with a block at a time.
-TEXTS = 64
+TEXTS = 128
 # A word gets half the weight of a surely toxic one if chance would spread it so unevenly this often.
 WORD_CHANCE = 1e-6
 # The weight of a word that says nothing about the label, against 1 for a surely toxic one.
@@ -48,10 +53,21 @@ COPY_SHARE = 0.8
 BANDS = 8
 
 _WORD = re.compile(r"[^\W\d_]+")
+# For each Latin-1 character its lower-case letter, or a blank.
+_LETTERS = "".join(c.lower() if _WORD.match(c) else " " for c in map(chr, range(256))).encode("latin-1")
 
 
 def word_counts(text: str | None) -> Counter:
-    return Counter(_WORD.findall(text.lower())) if text else Counter()
+    if not text:
+        return Counter()
+    try:
+        return Counter(text.encode("latin-1").translate(_LETTERS).decode("latin-1").split())
+    except UnicodeEncodeError:
+        return Counter(_WORD.findall(text.lower()))
+
+
+# An example that holds a word, and the word's weight there.
+ENTRY = np.dtype([("example", np.int32), ("weight", np.float32)])
 
 
 @dataclass
@@ -59,15 +75,14 @@ class WordRows:
     """A matrix of words x examples that holds only the weights above 0."""
 
     starts: np.ndarray
-    examples: np.ndarray
-    weights: np.ndarray
+    entries: np.ndarray
     width: int
 
     def __getitem__(self, rows: np.ndarray) -> np.ndarray:
         found = np.zeros((len(rows), self.width), dtype=np.float32)
         for at, row in enumerate(rows):
-            held = slice(self.starts[row], self.starts[row + 1])
-            found[at, self.examples[held]] = self.weights[held]
+            held = self.entries[self.starts[row] : self.starts[row + 1]]
+            found[at, held["example"]] = held["weight"]
         return found
 
     def products(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -75,10 +90,16 @@ class WordRows:
         if not len(rows):
             return np.zeros(self.width)
         low, high = self.starts[rows], self.starts[rows + 1]
-        held = [slice(a, b) for a, b in zip(low.tolist(), high.tolist())]
-        times = np.repeat(weights, high - low)
-        times *= np.concatenate([self.weights[h] for h in held])
-        return np.bincount(np.concatenate([self.examples[h] for h in held]), times, self.width)
+        whole = self.entries.view(np.int64)  # numbers are copied faster than records
+        held = np.concatenate([whole[a:b] for a, b in zip(low.tolist(), high.tolist())]).view(ENTRY)
+        return np.bincount(held["example"], np.repeat(weights, high - low) * held["weight"], self.width)
+
+
+def _reached(cosines: np.ndarray, best: np.ndarray, k: int) -> np.ndarray:
+    """A cosine that at least ``k`` examples reach, per text: the ``k``-th best of the blocks' largest."""
+    tops = best if best.shape[1] >= k else cosines.reshape(len(cosines), -1)
+    k = min(k, tops.shape[1])
+    return np.partition(tops, -k, axis=1)[:, -k]
 
 
 @dataclass
@@ -90,18 +111,18 @@ class NeighbourIndex:
     toxic: np.ndarray
     doc_ids: np.ndarray
     weights: WordRows  # words x examples, padded to whole blocks
+    alike: np.ndarray  # the examples in the order in which blocks hold them
     common: np.ndarray  # blocks x common words x examples of a block
     block_max: np.ndarray  # common words x blocks
     background: float
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray] | None:
         """Word numbers and unit-length weights of a text; None without an indexed word."""
-        found = {self.words[w]: n for w, n in counts.items() if w in self.words}
-        if not found:
+        rows = np.fromiter(map(self.words.get, counts, repeat(-1)), np.int64, len(counts))
+        known = rows >= 0
+        if not known.any():
             return None
-        rows = np.fromiter(found, np.int64, len(found))
-        order = np.argsort(rows)
-        rows, times = rows[order], np.fromiter(found.values(), np.float64, len(found))[order]
+        rows, times = rows[known], np.fromiter(counts.values(), np.float64, len(counts))[known]
         weights = (1 + np.log(times)) * self.importance[rows]
         return rows, weights / np.sqrt((weights**2).sum())
 
@@ -111,30 +132,41 @@ class NeighbourIndex:
 
     def nearest_of(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[list[tuple[float, int]]]:
         """``nearest`` for several texts at once."""
-        splits = [np.searchsorted(rows, len(self.block_max)) for rows, _ in vectors]
         shares = np.zeros((len(vectors), len(self.block_max)), dtype=np.float32)
-        for share, split, (rows, weights) in zip(shares, splits, vectors):
-            share[rows[:split]] = weights[:split]
-        rare = np.array([self.weights.products(r[s:], w[s:]) for s, (r, w) in zip(splits, vectors)])
-        k = min(k, rare.shape[1])
-        cosines = rare.astype(np.float32).reshape(len(vectors), -1, BLOCK)
-        reached = np.partition(rare, -k, axis=1)[:, -k, None]
-        within_reach = cosines.max(axis=2) + shares @ self.block_max >= reached - 1e-5
-        for block, texts in enumerate(within_reach.T):
-            texts = np.flatnonzero(texts)
-            if len(texts):
-                cosines[texts, block] += shares[texts] @ self.common[block]
-        cosines = cosines.reshape(rare.shape)
-        least = np.partition(cosines, -k, axis=1)[:, -k] - 1e-5
+        rare = np.empty((len(vectors), self.weights.width))
+        common = []
+        for share, sums, (rows, weights) in zip(shares, rare, vectors):
+            often = rows < len(self.block_max)
+            common.append((rows[often], weights[often]))
+            share[rows[often]] = weights[often]
+            sums[:] = self.weights.products(rows[~often], weights[~often])
+        cosines = rare.astype(np.float32).take(self.alike, axis=1).reshape(len(vectors), -1, BLOCK)
+        bounds = cosines.max(axis=2) + shares @ self.block_max
+        first = min(FIRST_BLOCKS, bounds.shape[1])
+        promising = bounds >= np.partition(bounds, -first, axis=1)[:, -first, None]
+        self._add_common(cosines, shares, promising)
+        reached = _reached(cosines, cosines.max(axis=2), k)[:, None] - 1e-5
+        self._add_common(cosines, shares, ~promising & (bounds >= reached))
+        least = np.maximum(_reached(cosines, cosines.max(axis=2), k), 1e-5) - 1e-5
         found = []
-        for at, (split, (rows, weights)) in enumerate(zip(splits, vectors)):
-            near = np.flatnonzero(cosines[at] >= max(least[at], 1e-9))
-            held = self.common[near[:, None] // BLOCK, rows[:split], near[:, None] % BLOCK]
-            exact = (rare[at, near] + held @ weights[:split]).round(9)
-            order = np.argsort(-exact, kind="stable")[:k]  # examples are in order of doc_id
+        for sums, row, bound, (rows, weights) in zip(rare, cosines.reshape(rare.shape), least, common):
+            near = np.flatnonzero(row > bound)
+            if len(near) > k:
+                near = near[row[near] >= np.partition(row[near], -k)[-k] - 1e-5]
+            held = self.common[near[:, None] // BLOCK, rows, near[:, None] % BLOCK]
+            near = self.alike[near]
+            exact = (sums[near] + held @ weights).round(9)
+            order = np.lexsort((near, -exact))[:k]  # examples are in order of doc_id
             found.append([(c, i) for c, i in zip(exact[order].tolist(), near[order].tolist()) if c > 0])
         return found
 
+    def _add_common(self, cosines: np.ndarray, shares: np.ndarray, wanted: np.ndarray) -> None:
+        """Add what common words contribute to ``cosines``, for the ``wanted`` texts x blocks."""
+        for block, texts in enumerate(wanted.T):
+            texts = np.flatnonzero(texts)
+            if len(texts):
+                cosines[texts, block] += shares[texts] @ self.common[block]
+
     def scores(self, texts: list[str | None], k: int = NEIGHBOURS) -> list[tuple[float, list[int]]]:
         """Chance that each text is toxic, and the examples that speak for it."""
         vectors = [self.vector(word_counts(t)) for t in texts]
@@ -157,6 +189,16 @@ def _unevenness(toxic: np.ndarray, total: np.ndarray, rate: float) -> np.ndarray
     return np.where(share > rate, found, 0.0)
 
 
+def _by_likeness(common: np.ndarray) -> np.ndarray:
+    """An order in which examples that use the same common words, such as those of one language, lie together.
+
+    They are sorted by the sides on which they lie of the main directions in which examples differ.
+    """
+    _, axes = np.linalg.eigh(common @ common.T)
+    sides = axes[:, ::-1][:, 1 : 1 + DIRECTIONS].T @ common > 0
+    return np.lexsort(sides[::-1]) if len(sides) else np.arange(common.shape[1])
+
+
 def build_index(
     examples: Iterable[tuple[int, int, dict[str, int]]], words: Iterable[str], background: float,
     word_chance: float = WORD_CHANCE,
@@ -187,13 +229,15 @@ def build_index(
     weights = weights * importance[row]
     weights /= np.sqrt(np.bincount(column, weights**2, len(toxic)))[column]
     by_word = np.argsort(row, kind="stable")
-    held = WordRows(
-        np.concatenate([[0], np.cumsum(total)]), column[by_word], weights[by_word].astype(np.float32), len(toxic)
-    )
+    entries = np.empty(len(by_word), dtype=ENTRY)
+    entries["example"], entries["weight"] = column[by_word], weights[by_word]
+    held = WordRows(np.concatenate([[0], np.cumsum(total)]), entries, len(toxic))
     common = held[np.arange(int((total >= max(1, COMMON_SHARE * len(doc_ids))).sum()))]
-    common = np.ascontiguousarray(common.reshape(len(common), len(toxic) // BLOCK, BLOCK).swapaxes(0, 1))
+    alike = _by_likeness(common)
+    common = common[:, alike].reshape(len(common), len(toxic) // BLOCK, BLOCK)
+    common = np.ascontiguousarray(common.swapaxes(0, 1))
     return NeighbourIndex(
-        numbers, importance, toxic, np.array(doc_ids + padding), held, common, common.max(axis=2).T, background
+        numbers, importance, toxic, np.array(doc_ids + padding), held, alike, common, common.max(axis=2).T, background
     )
 
 
