@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtrail.operators import map_matching, similarity, trips
+from gridtrail.operators import map_matching, plan_deviations, similarity, trips
 from gridtrail.plans.trips import load_fixes
-from gridtrail.sources.routes import read_routes
+from gridtrail.sources.routes import read_route_plans, read_routes
 
 
 def _paths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,3 +47,9 @@ def route_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_map_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stretches on which each trip follows one reference route."""
     return map_matching.follow_routes(load_fixes(spark, tables_dir), _routes(spark, tables_dir))
+
+
+def planned_route_deviations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and when vehicles left the route planned for their order."""
+    plans = read_route_plans(spark, f"{tables_dir.rstrip('/')}/route_plans.parquet")
+    return plan_deviations.plan_deviations(load_fixes(spark, tables_dir), plans)

@@ -24,6 +24,21 @@ ROUTES_SCHEMA = StructType(
     ]
 )
 
+# The route planned for an order, which holds from ``plan_ts`` on.
+ROUTE_PLANS_SCHEMA = StructType(
+    [
+        StructField("route_id", LongType()),
+        StructField("order_id", StringType()),
+        StructField("plan_ts", TimestampNTZType()),
+        StructField("lat", ArrayType(DoubleType())),
+        StructField("lon", ArrayType(DoubleType())),
+    ]
+)
+
 
 def read_routes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ROUTES_SCHEMA).parquet(path)
+
+
+def read_route_plans(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(ROUTE_PLANS_SCHEMA).parquet(path)

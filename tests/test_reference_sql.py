@@ -16,6 +16,7 @@ from gridtrail.plans import (
     quality,
     reference_sql,
     sectors,
+    similarity,
     trips,
     uploads,
 )
@@ -71,6 +72,7 @@ JOBS = {
     "three_way_split": models.three_way_split,
     "mean_baseline_metrics": models.mean_baseline_metrics,
     "regression_metrics": models.regression_metrics,
+    "planned_route_deviations": similarity.planned_route_deviations,
     "trip_speed_profile": motion.trip_speed_profile,
     "dwell_cells": motion.dwell_cells,
     "detour_report": motion.detour_report,
