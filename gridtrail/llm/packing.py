@@ -191,18 +191,19 @@ def pack_pieces(
             if not batch.num_rows:
                 continue
             if bins is None:
-                partition = batch["partition"][0].as_py()
+                partition = batch.column(len(names) - 2)[0].as_py()
                 bins = BestFit(capacity, open_sequences, partition * _IDS_PER_PARTITION)
             placed = [bins.place(length) for length in batch["length"].to_pylist()]
             sequences, offsets = zip(*placed)
-            kept = [batch[name] for name in names[:-2]]
+            kept = batch.columns[: len(names) - 2]
             yield pa.RecordBatch.from_arrays(
                 [*kept, pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())],
                 names,
             )
 
     spread = pieces.hint("rebalance", *[F.col(c) for c in ("doc_id", "piece")])
-    numbered = spread.withColumn("partition", F.spark_partition_id())
+    # In a fixed order, a partition that is computed again is packed as before.
+    numbered = spread.sortWithinPartitions("doc_id", "piece").select("*", F.spark_partition_id())
     return numbered.mapInArrow(pack, schema)
 
 

@@ -98,3 +98,16 @@ def test_digests_are_those_of_the_ids_and_the_text(spark, odd_tables, reference)
         ids = reference.encode_ordinary(texts[row["doc_id"]])
         assert row["n_tokens"] == len(ids) and row["round_trip"]
         assert row["ids_sha256"] == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+
+
+def test_packing_keeps_columns_of_any_name(spark):
+    pieces = spark.createDataFrame(
+        [(i, 0, 5 + i % 7, f"p{i}") for i in range(50)], "doc_id long, piece int, length long, partition string"
+    )
+    rows = packing.pack_pieces(pieces, capacity=16).collect()
+    assert sorted((r["doc_id"], r["partition"]) for r in rows) == [(i, f"p{i}") for i in range(50)]
+    ends = {}
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == ends.get(r["sequence_id"], 0)
+        ends[r["sequence_id"]] = r["offset"] + r["length"]
+    assert max(ends.values()) <= 16
