@@ -137,7 +137,7 @@ class TokenAligner:
         # Between two neighbouring ends of either side lies the overlap of one pair of tokens.
         ends = np.union1d(left_ends, right_ends)
         first, second = np.searchsorted(left_ends, ends), np.searchsorted(right_ends, ends)
-        pairs = lefts[first] * PAIR_BASE + rights[second].astype(np.int64)
+        pairs = lefts[first].astype(np.int64) * PAIR_BASE + rights[second]
         n_links = np.bincount(window[first], minlength=len(windows))
 
         left_closes, right_closes = np.isin(left_ends, right_ends), np.isin(right_ends, left_ends)

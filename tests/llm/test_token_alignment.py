@@ -85,6 +85,13 @@ def test_alignments_equal_a_comparison_of_all_token_pairs(documents, tokenizers,
     assert {r.doc_id: columns(r) for r in found} == aligned_plainly(texts, tokenizers)
 
 
+def test_pairs_of_large_ids_are_counted_apart(documents, tokenizers):
+    # Made-up texts: the left ids of both words differ by a multiple of 4096, and both are linked to one right id.
+    texts = [(1, "roaming"), (2, "rover"), (3, "rover")]
+    found = align_documents(documents(*texts)).collect()
+    assert {r.doc_id: columns(r) for r in found} == aligned_plainly(texts, tokenizers)
+
+
 def test_job_aligns_every_document(spark, small_tables, tokenizers):
     texts = [tuple(r) for r in spark.read.parquet(f"{small_tables}/documents.parquet").select("doc_id", "text").collect()]
     found = {r.doc_id: columns(r) for r in aligned_documents(spark, small_tables).collect()}
