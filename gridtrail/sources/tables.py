@@ -62,16 +62,15 @@ def new_version_name(order: int | None = None) -> str:
     return f"version={stamp:020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _glob(spark: SparkSession, pattern: str) -> list:
+def _glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     fs, jpath = _fs(spark, pattern)
-    found = fs.globStatus(jpath)
-    return list(found) if found is not None else []
+    return [status.getPath().toString() for status in fs.globStatus(jpath) or ()]
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[str]:
     """Committed version folders of a table, oldest first (one listing call)."""
-    markers = _glob(spark, f"{table}/version=*/{SUCCESS_MARKER}")
-    return sorted(st.getPath().getParent().getName() for st in markers)
+    markers = _glob_paths(spark, f"{table}/version=*/{SUCCESS_MARKER}")
+    return sorted(path.split("/")[-2] for path in markers)
 
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
@@ -133,9 +132,8 @@ def partition_paths(
     if before is not None:
         committed = {v for v in committed if v < f"version={before:020d}"}
     latest: dict[str, tuple[str, str]] = {}
-    for st in _glob(spark, f"{table}/version=*/{column}=*"):
-        part = st.getPath().getName()
-        version = st.getPath().getParent().getName()
+    for path in _glob_paths(spark, f"{table}/version=*/{column}=*"):
+        version, part = path.split("/")[-2:]
         if version not in committed or (wanted is not None and part not in wanted):
             continue
         if part not in latest or version > latest[part][0]:

@@ -114,29 +114,65 @@ SUMMARY_SCHEMA = (
     "trip_id string, n_fixes long, first_ts timestamp_ntz, last_ts timestamp_ntz, length int, "
     "in_grid_fixes long, label_lat double, label_lon double"
 )
+# Files that share the fixes of a day.
+DAY_SHARES = 8
 FIX_STORE_SCHEMA = "trip_id string, ts timestamp_ntz, seq bigint, lat double, lon double, chunk bigint"
 
 
 def _stored_fix_paths(spark: SparkSession, store: str, batches: set[str], days: set[int]) -> list[str]:
     """Folders of stored fixes for the given fix days, from the given batches only."""
     out = []
-    for st in tables._glob(spark, f"{store}/batch=*/fix_day=*"):
-        day = st.getPath().getName().split("=", 1)[1]
-        batch = st.getPath().getParent().getName().split("=", 1)[1]
+    for path in tables._glob_paths(spark, f"{store}/batch=*/fix_day=*"):
+        batch, day = (name.split("=", 1)[1] for name in path.split("/")[-2:])
         if batch in batches and int(day) in days:
             out.append(f"{store}/batch={batch}/fix_day={day}")
     return sorted(out)
 
 
+def _store_arrivals(pings: DataFrame, store: str, days: list[dt.date], run: str, chunk_seconds: int) -> None:
+    """Add the clean fixes of some arrival days to the store, as one batch for each day."""
+    arrived = F.to_date("recv_ts")
+    clean = clean_fixes(pings.where(arrived.isin(days)), "recv_ts").select(
+        "*", F.concat_ws("-", arrived, F.lit(run)).alias("batch"), trips.chunk_id(chunk_seconds).alias("chunk")
+    ).drop("recv_ts").withColumn("fix_day", trips.chunk_day(chunk_seconds))
+    share = F.pmod(F.xxhash64("trip_id", "chunk"), F.lit(DAY_SHARES))
+    clean.repartition("batch", "fix_day", share).write.mode("append").partitionBy("batch", "fix_day").parquet(store)
+
+
+def _apply_arrivals(
+    spark: SparkSession, table: str, batch: str, batches: set[str], order: int, chunk_seconds: int
+) -> None:
+    """Summarise the trips anew that a stored batch has fixes of; ``batches`` are all that count, this one included."""
+    store = f"{table}/fixes"
+    landed = spark.read.schema(f"{FIX_STORE_SCHEMA}, fix_day bigint").parquet(f"{store}/batch={batch}")
+    fix_days = {r["fix_day"] for r in landed.select("fix_day").distinct().collect()}
+    touched_chunks = landed.select("trip_id", "chunk").distinct()
+    paths = _stored_fix_paths(spark, store, batches, fix_days)
+    fixes = spark.read.schema(FIX_STORE_SCHEMA).parquet(*paths).join(
+        touched_chunks, ["trip_id", "chunk"], "left_semi"
+    )
+    summaries = trips.summary_chunks(fixes.drop("chunk"), chunk_seconds=chunk_seconds).persist()
+    upsert_chunk_days(summaries, f"{table}/chunks", ["trip_id", "chunk"], order, chunk_seconds)
+    summaries.unpersist()
+    touched = touched_chunks.select("trip_id").distinct()
+    current = tables.read_partitions(spark, f"{table}/chunks", "day", summaries.schema)
+    fresh = trips.trip_summaries(current.join(touched, "trip_id", "left_semi")).persist()
+    try:
+        upsert_trips(fresh, f"{table}/data", order)
+    finally:
+        fresh.unpersist()
+
+
 def upsert_daily_summaries(
     pings: DataFrame, table: str, chunk_seconds: int = CHUNK_SECONDS
 ) -> DataFrame:
     """Apply each arrival day to the trip summary table at ``table``, oldest first.
 
-    A day's work grows with that day's arrivals, not with the history:
+    The clean fixes of all days to apply are stored in one pass over the feed, each arrival
+    day (found by ``recv_ts``) apart and partitioned by the day of the fix time.  A day's
+    further work grows with that day's arrivals, not with the history:
 
-    1. the day's clean fixes (found by ``recv_ts``) are stored, partitioned
-       by the day of their fix time;
+    1. the fix days and time chunks that its fixes fall into are looked up;
     2. the time chunks they fall into are re-summarised from the stored
        fixes of just those fix days;
     3. the chunk summaries (a few values per chunk) are upserted, and the
@@ -156,34 +192,14 @@ def upsert_daily_summaries(
     entries = [] if done_rows is None else sorted(done_rows.collect(), key=lambda r: r["written"])
     done = {r["day"]: r["batch"] for r in entries}
     applied_state = {r["day"]: (r["rows"], r["checksum"]) for r in entries}
-    for day, state in arrival_days(pings).items():
-        if applied_state.get(day) == state:
-            continue
-        batch = f"{day.isoformat()}-{uuid.uuid4().hex[:8]}"
-        arrivals = (
-            clean_fixes(pings.where(F.to_date("recv_ts") == F.lit(day)))
-            .withColumn("chunk", trips.chunk_id(chunk_seconds))
-            .withColumn("fix_day", trips.chunk_day(chunk_seconds))
-        )
-        arrivals.write.partitionBy("fix_day").parquet(f"{store}/batch={batch}")
-        landed = spark.read.parquet(f"{store}/batch={batch}")
-        fix_days = {r["fix_day"] for r in landed.select("fix_day").distinct().collect()}
-        touched_chunks = landed.select("trip_id", "chunk").distinct()
-        paths = _stored_fix_paths(spark, store, {*(done | {day: batch}).values()}, fix_days)
-        fixes = spark.read.schema(FIX_STORE_SCHEMA).parquet(*paths).join(
-            touched_chunks, ["trip_id", "chunk"], "left_semi"
-        )
-        summaries = trips.summary_chunks(fixes.drop("chunk"), chunk_seconds=chunk_seconds).persist()
-        order = time.time_ns()  # later writes must sort after earlier ones
-        upsert_chunk_days(summaries, f"{table}/chunks", ["trip_id", "chunk"], order, chunk_seconds)
-        summaries.unpersist()
-        touched = touched_chunks.select("trip_id").distinct()
-        current = tables.read_partitions(spark, f"{table}/chunks", "day", summaries.schema)
-        fresh = trips.trip_summaries(current.join(touched, "trip_id", "left_semi")).persist()
-        try:
-            upsert_trips(fresh, f"{table}/data", order)
-        finally:
-            fresh.unpersist()
+    todo = {day: state for day, state in arrival_days(pings).items() if applied_state.get(day) != state}
+    if todo:
+        run = uuid.uuid4().hex[:8]
+        _store_arrivals(pings, store, list(todo), run, chunk_seconds)
+    for day, state in todo.items():
+        batch, order = f"{day.isoformat()}-{run}", time.time_ns()  # later writes must sort after earlier ones
+        if tables.path_exists(spark, f"{store}/batch={batch}"):  # a day may have no clean fixes
+            _apply_arrivals(spark, table, batch, {*(done | {day: batch}).values()}, order, chunk_seconds)
         spark.createDataFrame([(day, batch, *state, order)], ledger_schema).write.mode("append").parquet(ledger_path)
         done[day] = batch
     return read_summaries(spark, table)

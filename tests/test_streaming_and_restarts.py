@@ -128,8 +128,8 @@ def test_daily_upserts_resume_and_match_a_full_summary(spark, scratch_dir, monke
         ],
     )
     table = f"{scratch_dir}/summary"
-    # Each day writes fixes, chunks, summaries and its ledger row: stop before each of the last three.
-    for write in (2, 7, 4):
+    # A run writes the fixes of all days, and then for each day chunks, summaries and its ledger row.
+    for write in (2, 7, 4, 3):
         with stopped_at_write(monkeypatch, write):
             incremental.upsert_daily_summaries(raw, table, chunk_seconds=60)
     first = incremental.upsert_daily_summaries(raw, table, chunk_seconds=60)
@@ -139,6 +139,17 @@ def test_daily_upserts_resume_and_match_a_full_summary(spark, scratch_dir, monke
     assert first.where(F.col("trip_id") == "a").first()["n_fixes"] == 4
 
 
+def test_a_feed_is_stored_in_one_pass_and_may_have_days_without_clean_fixes(spark, scratch_dir):
+    day = 86400
+    rows = [("a", 10, 34.2005, 108.9105, 1, 20), (None, 15, 34.2, 108.9, 2, day), ("a", 9, 34.2015, 108.9105, 0, 2 * day)]
+    raw, table = pings(spark, rows), f"{scratch_dir}/summary"
+    found = incremental.upsert_daily_summaries(raw, table, chunk_seconds=60)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, summarize_trips(clean_fixes(raw)).collect()))
+    stored = spark.read.parquet(f"{table}/fixes")
+    assert stored.count() == 2
+    assert stored.select(F.substring_index("batch", "-", -1)).distinct().count() == 1
+
+
 def test_upserts_rewrite_only_the_parts_they_touch(spark, scratch_dir):
     table = f"{scratch_dir}/lengths"
     every = spark.createDataFrame([(f"t{k}", k) for k in range(200)], fix_streams.LENGTH_SCHEMA)
