@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtrail.config import DEFAULT_GRID, Grid
@@ -34,25 +34,33 @@ def companion_trips(
     """``trip_a, trip_b, n_minutes, first_minute, last_minute`` of trips together for some minutes.
 
     Two trips are together in a calendar minute if fixes of both within it lie at most ``near`` metres
-    apart, inside the grid.  Fixes meet in a join on the minute and a square as wide as that distance;
-    where a square is crowded, adaptive execution splits its partition.  Every pair of trips is
+    apart, inside the grid.  The fixes that a trip has within a minute in a square as wide as that distance
+    make one row, and these rows meet in a join on minute and square; where a square is crowded, adaptive execution splits its partition.  Every pair of trips is
     reduced to its minutes before the next shuffle.
     """
     height, width = square_degrees(near, grid)
-    places = inside_grid(fixes, grid).select(
-        "trip_id", F.floor(epoch_seconds("ts") / 60).alias("minute"), "lat", "lon",
-        F.floor(F.col("lat") / height).alias("row"), F.floor(F.col("lon") / width).alias("column"),
-    ).distinct()
+
+    def whole(value: Column) -> Column:
+        # Fixes are clean, so nothing is null; said so, both sides of the join have one plan and share its shuffle.
+        return F.coalesce(F.floor(value), F.lit(0))
+
+    places = inside_grid(fixes, grid).groupBy(
+        "trip_id", whole(epoch_seconds("ts") / 60).alias("minute"),
+        whole(F.col("lat") / height).alias("row"), whole(F.col("lon") / width).alias("column"),
+    ).agg(F.collect_set(F.struct("lat", "lon")).alias("points"))
     steps = F.explode(F.array(*[F.struct(F.lit(y).alias("y"), F.lit(x).alias("x")) for y, x in HALF_OF_NEIGHBOURS]))
     asking = places.select("*", steps.alias("step")).select(
         "minute", (F.col("row") + F.col("step.y")).alias("row"), (F.col("column") + F.col("step.x")).alias("column"),
-        F.col("trip_id").alias("other"), F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"),
+        F.col("trip_id").alias("other"), F.col("points").alias("other_points"),
         ((F.col("step.y") == 0) & (F.col("step.x") == 0)).alias("same_square"),
     )
     once = F.when(F.col("same_square"), F.col("trip_id") < F.col("other")).otherwise(F.col("trip_id") != F.col("other"))
-    close = great_circle_m(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon")) <= near
+    close = great_circle_m(F.col("a.lat"), F.col("a.lon"), F.col("b.lat"), F.col("b.lon")) <= near
     together = (
-        places.join(asking, ["minute", "row", "column"]).where(once & close)
+        places.join(asking, ["minute", "row", "column"]).where(once)
+        .select("trip_id", "other", "minute", "other_points", F.explode("points").alias("a"))
+        .select("trip_id", "other", "minute", "a", F.explode("other_points").alias("b"))
+        .where(close)
         .select(F.least("trip_id", "other").alias("trip_a"), F.greatest("trip_id", "other").alias("trip_b"), "minute")
         .distinct()
     )

@@ -79,3 +79,12 @@ def test_trips_go_on_over_days_without_starts_or_ends(spark):
     assert found[at(day + 600)] == (1, 0, 0)
     assert found[at(3 * day)] == (1, 0, 1)
     assert found[at(9 * day)] == (1, 1, 1)
+
+
+def test_companions_shuffle_the_fixes_of_a_minute_and_square_once_as_one_row(spark):
+    # Made-up fixes: two vehicles side by side, with many fixes a minute.
+    fixes = trip_rows(spark, [(trip, 3 * k, 34.25, 108.95) for trip in "ab" for k in range(60)])
+    found = companions.companion_trips(fixes)
+    assert [(r["trip_a"], r["trip_b"], r["n_minutes"]) for r in found.collect()] == [("a", "b", 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan and "collect_set" in plan
