@@ -63,6 +63,25 @@ def distances_to_routes(a: np.ndarray, routes: np.ndarray, lengths: np.ndarray)
     return out
 
 
+def paired_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """DTW distance of each column of ``a`` to the same column of ``b``; both have the shape (entries, pairs)."""
+    n, pairs = a.shape
+    a, b = np.ascontiguousarray(a[::-1]), np.ascontiguousarray(b)
+    # Diagonals are indexed by i + 1; cells outside a diagonal hold +inf.
+    before2, before1, here = (np.full((n + 2, pairs), np.inf) for _ in range(3))
+    before2[0] = 0  # leads to the first cell at no cost
+    for d in range(2 * n - 1):
+        low, high = max(0, d - n + 1), min(d, n - 1)
+        cost = b[low : high + 1] - a[n - 1 - d + low : n - d + high]
+        cost *= cost
+        best = np.minimum(before1[low : high + 1], before1[low + 1 : high + 2])
+        np.minimum(best, before2[low : high + 1], out=best)
+        np.add(cost, best, out=here[low + 1 : high + 2])
+        here[low], here[high + 2] = np.inf, np.inf
+        before2, before1, here = before1, here, before2
+    return before1[n]
+
+
 # Trips scored together in one vectorised sweep, and how unequal their
 # lengths may be (padding cells are computed but never read into a result).
 TRIP_GROUP = 32

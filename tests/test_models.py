@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtrail.config import DEFAULT_GRID
+from gridtrail.functions.dtw import paired_distances
 from gridtrail.models import destinations, similar_trips
 from gridtrail.models.examples import split_bucket, with_split
 from gridtrail.models.metrics import metrics_for_groups, regression_metrics
@@ -213,3 +214,21 @@ def test_metric_series_table_holds_both_metrics_of_every_model(spark, mid_tables
     found = {(r["metric"], r["model"], r["axis"], r["front"]): r["value"] for r in stored}
     expected = {(m, *key, 3): row[m] for key, row in metrics.items() for m in ("rmse", "r2")}
     assert found == pytest.approx(expected, rel=1e-9)
+
+
+def test_few_past_trips_are_warped_to_find_the_nearest(monkeypatch):
+    random_ = np.random.default_rng(5)
+    walks = random_.integers(0, 90, (3020, 2, 1)) + random_.integers(-1, 2, (3020, 2, 20)).cumsum(axis=2)
+    asking, past = walks[:20].astype(float), walks[20:].transpose(1, 2, 0).astype(float)
+    warped = []
+
+    def counted(a, b):
+        warped.append(a.shape[1])
+        return paired_distances(a, b)
+
+    monkeypatch.setattr(similar_trips, "paired_distances", counted)
+    for path, (rows, distances) in zip(asking, similar_trips.nearest_paths(asking, past, 5)):
+        every = sum(paired_distances(np.repeat(p[:, None], 3000, axis=1), other) for p, other in zip(path, past))
+        assert rows.tolist() == np.argsort(every, kind="stable")[:5].tolist()
+        assert distances.tolist() == every[rows].tolist()
+    assert sum(warped) < 2 * 20 * 3000 / 20
