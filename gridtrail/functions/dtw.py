@@ -192,12 +192,16 @@ def _advance(
     before2, before1, here = costs
     for d in range(first, last):
         low, high = max(0, d - n + 1), min(d, m - 1)
-        cost = (b[low : high + 1] - a[d - high : d - low + 1][::-1]) ** 2
+        cost = b[low : high + 1] - a[d - high : d - low + 1][::-1]
+        cost *= cost
         if d:
-            ways = np.stack([before1[low : high + 1], before1[low + 1 : high + 2], before2[low : high + 1]])
+            up, left, both = before1[low : high + 1], before1[low + 1 : high + 2], before2[low : high + 1]
+            best = np.minimum(up, left)
             if steps is not None:
-                steps[d - first, low : high + 1] = ways.argmin(axis=0)
-            cost += ways.min(axis=0)
+                step = steps[d - first, low : high + 1]
+                np.less(left, up, out=step.view(bool))
+                step[both < best] = 2
+            cost += np.minimum(best, both, out=best)
         here[low], here[high + 2] = np.inf, np.inf
         here[low + 1 : high + 2] = cost
         before2, before1, here = before1, here, before2
@@ -230,7 +234,7 @@ def warping_path(a: np.ndarray, b: np.ndarray, step_bytes: int = STEP_BYTES) ->
             first = (i + j) // every * every
             steps = np.zeros((i + j + 1 - first, m), dtype=np.uint8)
             _advance(a, b, [*kept.pop(), np.full(m + 2, np.inf)], first, i + j + 1, steps)
-        up, left = BACK[steps[i + j - first, i]]
+        up, left = BACK[steps[i + j - first, i]] if i and j else (int(i > 0), int(j > 0))
         i, j, at = i - up, j - left, at - 1
         path[at] = i, j
     return path[at:]

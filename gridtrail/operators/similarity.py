@@ -25,13 +25,17 @@ from gridtrail.functions.dtw import distances_for_trips, warping_path
 # Most route points broadcast to tasks at once (values of both axes).
 MAX_BROADCAST_POINTS = 2_000_000
 
+# Paths of more entries are compared with the routes in several parts, each by a task of its own.
+LONG_PATH = 10_000
+ROUTE_PARTS = 8
+
 # Rows of an alignment that a task hands on at a time.
 ALIGNED_ROWS = 100_000
 
 AXES = ("lat", "lon")
 
 DISTANCE_SCHEMA = "trip_id string, route_id long, axis string, distance double"
-ROUTES_SCHEMA = "trip_id string, axis string, route_ids array<long>, distances array<double>"
+ROUTES_SCHEMA = "trip_id string, part int, axis string, route_ids array<long>, distances array<double>"
 ALIGNMENT_SCHEMA = "trip_id string, route_id long, axis string, step int, i int, j int"
 
 
@@ -83,16 +87,15 @@ def _distance_batches(chunk_bc):
         axes = {"lat": _padded([r[1] for r in chunk]), "lon": _padded([r[2] for r in chunk])}
         for batch in batches:
             frames = []
-            for axis, rows in batch.groupby("axis", sort=False):
-                trip_ids = rows["trip_id"].tolist()
+            for (axis, part, parts), rows in batch.groupby(["axis", "part", "parts"], sort=False):
+                trip_ids, compared = rows["trip_id"].tolist(), ids[part::parts]
                 paths = [np.asarray(p if p is not None else [], dtype=float) for p in rows["path"]]
-                mat, lengths = axes[axis]
-                flat = distances_for_trips(paths, mat, lengths).reshape(-1)
+                flat = distances_for_trips(paths, *(x[part::parts] for x in axes[axis])).reshape(-1)
                 frames.append(
                     pd.DataFrame(
                         {
-                            "trip_id": np.repeat(np.array(trip_ids, dtype=object), len(ids)),
-                            "route_id": pd.array(np.tile(ids, len(trip_ids)), dtype="int64"),
+                            "trip_id": np.repeat(np.array(trip_ids, dtype=object), len(compared)),
+                            "route_id": pd.array(np.tile(compared, len(trip_ids)), dtype="int64"),
                             "axis": axis,
                             "distance": pd.array(
                                 np.where(np.isnan(flat), None, flat).tolist(), dtype="float64"
@@ -107,9 +110,20 @@ def _distance_batches(chunk_bc):
 
 
 def _path_rows(paths: DataFrame) -> DataFrame:
+    """The paths by axis, and long ones once for each part of the routes.
+
+    A row is compared with every ``parts``-th route from the ``part``-th on, so many
+    tasks share the work of a long trip.
+    """
+    parts = F.when(F.size("path") > LONG_PATH, ROUTE_PARTS).otherwise(1)
+    rows = _by_axis(paths, "trip_id").withColumn("parts", parts)
+    return rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+
+
+def _by_axis(paths: DataFrame, *keep: str) -> DataFrame:
     """One row per trip and axis, so the two axes of a long trip run in different tasks."""
     return paths.select(
-        "trip_id",
+        *keep,
         F.inline(
             F.array(
                 F.struct(F.lit("lat").alias("axis"), F.col("path_lat").alias("path")),
@@ -161,14 +175,15 @@ def _route_batches(chunk_bc):
         ids = [r[0] for r in chunk]
         axes = {"lat": _padded([r[1] for r in chunk]), "lon": _padded([r[2] for r in chunk])}
         for batch in batches:
-            for axis, rows in batch.groupby("axis", sort=False):
+            for (axis, part, parts), rows in batch.groupby(["axis", "part", "parts"], sort=False):
                 paths = [np.asarray(p, dtype=float) for p in rows["path"]]
-                distances = distances_for_trips(paths, *axes[axis])
+                distances = distances_for_trips(paths, *(x[part::parts] for x in axes[axis]))
                 yield pd.DataFrame(
                     {
                         "trip_id": rows["trip_id"],
+                        "part": part,
                         "axis": axis,
-                        "route_ids": [ids] * len(rows),
+                        "route_ids": [ids[part::parts]] * len(rows),
                         "distances": list(distances),
                     }
                 )
@@ -184,8 +199,8 @@ def nearest_routes(
     Candidates have non-empty latitude and longitude arrays; the total is the
     sum of both axes' distances, ties go to the smaller route id.  Trips with
     an empty path have no match.  Each trip and axis gives one row with its
-    distances to all broadcast routes, so two small rows per trip are shuffled
-    instead of one per route.
+    distances to all broadcast routes (a long trip one for each part of them), so
+    two small rows per trip are shuffled instead of one per route.
     """
     spark = paths.sparkSession
     usable = routes.where((F.size("lat") > 0) & (F.size("lon") > 0))
@@ -195,7 +210,7 @@ def nearest_routes(
         bc = spark.sparkContext.broadcast(chunk)
         by_axis = (
             spread.mapInPandas(_route_batches(bc), ROUTES_SCHEMA)
-            .groupBy("trip_id")
+            .groupBy("trip_id", "part")
             .agg(
                 F.first("route_ids").alias("route_ids"),
                 *[
@@ -217,21 +232,32 @@ def nearest_routes(
     )
 
 
+def _aligned_rows(parts: list[tuple[list, int, np.ndarray]]) -> pd.DataFrame:
+    """Parts of alignments, each with its trip, route and axis and its first step, as one table."""
+    rows = np.repeat(np.arange(len(parts)), [len(cells) for _, _, cells in parts])
+    found = pd.DataFrame([p[0] for p in parts], columns=["trip_id", "route_id", "axis"]).iloc[rows]
+    steps = np.concatenate([np.arange(start, start + len(cells), dtype=np.int32) for _, start, cells in parts])
+    i, j = np.concatenate([cells for _, _, cells in parts]).T
+    return found.assign(step=steps, i=i, j=j)
+
+
 def _alignment_batches(chunk_bc):
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunk = {r[0]: (r[1], r[2]) for r in chunk_bc.value}
         for batch in batches:
-            for trip_id, route_id, *paths in zip(
-                batch["trip_id"], batch["route_id"], batch["path_lat"], batch["path_lon"]
-            ):
-                for axis, path, route in zip(AXES, paths, chunk.get(route_id, ())):
-                    a, b = (np.asarray(p if p is not None else [], dtype=float) for p in (path, route))
-                    cells = warping_path(a, b)
-                    found = {"trip_id": trip_id, "route_id": route_id, "axis": axis}
-                    for start in range(0, len(cells), ALIGNED_ROWS):
-                        part = cells[start : start + ALIGNED_ROWS]
-                        steps = np.arange(start, start + len(part), dtype=np.int32)
-                        yield pd.DataFrame({**found, "step": steps, "i": part[:, 0], "j": part[:, 1]})
+            held, n_held = [], 0
+            for *found, path in zip(batch["trip_id"], batch["route_id"], batch["axis"], batch["path"]):
+                route = chunk[found[1]][AXES.index(found[2])]
+                a, b = (np.asarray(p if p is not None else [], dtype=float) for p in (path, route))
+                cells = warping_path(a, b)
+                for start in range(0, len(cells), ALIGNED_ROWS):
+                    held.append((found, start, cells[start : start + ALIGNED_ROWS]))
+                    n_held += len(held[-1][2])
+                    if n_held >= ALIGNED_ROWS:
+                        yield _aligned_rows(held)
+                        held, n_held = [], 0
+            if held:
+                yield _aligned_rows(held)
 
     return align
 
@@ -251,9 +277,7 @@ def alignments(
         ids = [r[0] for r in chunk]
         parts.append(
             _spread(
-                pairs.where(F.col("route_id").isin(ids)).select(
-                    "trip_id", "route_id", "path_lat", "path_lon"
-                )
+                _by_axis(pairs.where(F.col("route_id").isin(ids)), "trip_id", "route_id")
             ).mapInPandas(_alignment_batches(bc), ALIGNMENT_SCHEMA)
         )
     if not parts:

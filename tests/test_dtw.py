@@ -163,3 +163,22 @@ def test_memory_for_a_long_trip_stays_within_its_limit():
     tracemalloc.stop()
     assert path[0].tolist() == [0, 0] and path[-1].tolist() == [199, 39_999]
     assert peak < 8 * len(b) * (len(a) + len(b)) ** 0.5 + path.base.nbytes + 5e6
+
+
+def test_long_trips_are_compared_by_several_tasks_with_the_same_result(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    rows = [(f"t{k}", rng.random(n).tolist(), rng.random(n).tolist()) for k, n in enumerate((40, 5, 33, 1))]
+    paths = spark.createDataFrame(rows, "trip_id string, path_lat array<double>, path_lon array<double>")
+    routes = spark.createDataFrame(
+        [(k, rng.random(1 + k % 5).tolist(), rng.random(1 + k % 4).tolist()) for k in range(11)],
+        "route_id long, lat array<double>, lon array<double>",
+    )
+
+    def found():
+        tables = similarity.dtw_distances(paths, routes), similarity.nearest_routes(paths, routes)
+        return [sorted(map(tuple, t.collect())) for t in tables]
+
+    whole = found()
+    monkeypatch.setattr(similarity, "LONG_PATH", 20)
+    assert similarity._path_rows(paths).where("trip_id = 't0'").count() == 2 * similarity.ROUTE_PARTS
+    assert found() == whole and len(whole[0]) == 4 * 11 * 2
