@@ -11,6 +11,7 @@ candidate models in parallel.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -18,7 +19,6 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +35,10 @@ MODEL_KINDS = ("forest", "gbt")
 # Lower it where single fits fill the cluster: each caches its own training data.
 FIT_PARALLELISM = 32
 
+# Trips that one task of a sweep's fit reads.  A fit runs a hundred short jobs, and
+# starting a task takes longer than a pass over thousands of trips.
+TRIPS_PER_TASK = 100_000
+
 
 # Splits from the root of a tree to its leaves, at most.
 TREE_DEPTH = 5
@@ -159,59 +163,44 @@ def prefix_sweep(
     fronts: range,
     seed: int = MODEL_SEED,
     parallelism: int = FIT_PARALLELISM,
+    trips_per_task: int = TRIPS_PER_TASK,
 ) -> DataFrame:
     """Repeat the four-model comparison for every prefix length in ``fronts``.
 
     ``trips_with_split`` has ``trip_id, split, path_lat, path_lon, label_lat,
     label_lon`` for the long trips (already checkpointed by the caller).  One
-    split serves every prefix length.  Each fit is scored by a one-row
+    split serves every prefix length.  The examples of each axis are checkpointed
+    in as few parts as ``trips_per_task`` allows; cached ones would draw the tasks
+    of all fits to the executors that hold them.  Each fit is scored by a one-row
     distributed aggregate over its evaluation predictions, computed in the
     fitting thread; the result is ``front, model, axis, n_train, n_eval,
     rmse, r2``.
     """
-    long_paths = (
-        trips_with_split.select(
-            "trip_id",
-            "split",
-            F.inline(
-                F.array(
-                    F.struct(
-                        F.lit("lat").alias("axis"),
-                        F.col("path_lat").alias("path"),
-                        F.col("label_lat").alias("label"),
-                    ),
-                    F.struct(
-                        F.lit("lon").alias("axis"),
-                        F.col("path_lon").alias("path"),
-                        F.col("label_lon").alias("label"),
-                    ),
-                )
-            ),
-        )
-        .where(F.col("split").isin(TRAIN, EVAL))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    counts = {r["axis"]: (r["n_train"], r["n_eval"]) for r in split_counts(long_paths).collect()}
+    known = trips_with_split.where(F.col("split").isin(TRAIN, EVAL))
+    counts = {r["split"]: r["count"] for r in known.groupBy("split").count().collect()}
+    n_train, n_eval = counts.get(TRAIN, 0), counts.get(EVAL, 0)
+    parts = math.ceil((n_train + n_eval) / trips_per_task) or 1
+    examples = {
+        axis: known.select("split", F.col(f"path_{axis}").alias("path"), F.col(f"label_{axis}").alias("label"))
+        .repartition(parts)
+        .checkpoint()
+        for axis in AXES
+    }
     tasks = [FitTask(k, a, f) for f in fronts for k in MODEL_KINDS for a in AXES]
 
     def run(task: FitTask):
-        n_train, n_eval = counts[task.axis]
-        row = (task.front, task.kind, task.axis, n_train, n_eval, None, None)
+        row = (task.front, task.kind, task.axis, n_train, n_eval)
         if n_train == 0 or n_eval == 0:
-            return row
-        data = long_paths.where(F.col("axis") == task.axis).withColumn(
-            "features_vec", array_to_vector(F.slice("path", 1, task.front))
+            return *row, None, None
+        data = examples[task.axis].select(
+            "split", "label", array_to_vector(F.slice("path", 1, task.front)).alias("features_vec")
         )
         model = make_regressor(task.kind, seed).fit(data.where(F.col("split") == TRAIN))
         scored = model.transform(data.where(F.col("split") == EVAL))
         e = F.col("prediction") - F.col("label")
-        m = scored.agg(rmse(e).alias("rmse"), r2(e, F.col("label")).alias("r2")).first()
-        return row[:5] + (m["rmse"], m["r2"])
+        return *row, *scored.agg(rmse(e), r2(e, F.col("label"))).first()
 
-    try:
-        rows = _run(tasks, run, parallelism)
-    finally:
-        long_paths.unpersist()
+    rows = _run(tasks, run, parallelism)
     return trips_with_split.sparkSession.createDataFrame(
         rows,
         "front int, model string, axis string, n_train long, n_eval long, rmse double, r2 double",

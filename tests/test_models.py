@@ -103,6 +103,28 @@ def test_sweep_has_one_row_per_front_model_and_axis(spark):
     assert all(r["rmse"] is not None and r["rmse"] >= 0 for r in out)
 
 
+def test_sweep_fits_read_few_trips_in_one_task_and_more_in_several(spark, monkeypatch):
+    trips_df = _made_up_examples(spark, n=120).withColumnsRenamed({"features_lat": "path_lat", "features_lon": "path_lon"})
+    tasks = []
+
+    class Mean:
+        """Stands in for a regressor and notes how many tasks read its train trips."""
+
+        def fit(self, train):
+            tasks.append(train.rdd.getNumPartitions())
+            return self
+
+        def transform(self, trips):
+            return trips.withColumn("prediction", F.lit(34.2))
+
+    monkeypatch.setattr(destinations, "make_regressor", lambda *_: Mean())
+    known = trips_df.where("split != 'unused'").count()
+    for most, parts in ((known, 1), (known // 3, 4 if known % 3 else 3)):
+        tasks.clear()
+        rows = destinations.prefix_sweep(trips_df.repartition(6), range(1, 2), trips_per_task=most).collect()
+        assert tasks == [parts] * 4 and all(r["n_train"] + r["n_eval"] == known for r in rows)
+
+
 def test_grid_bounds_follow_the_scale():
     coarse = DEFAULT_GRID.with_scale(100)
     assert (coarse.min_y, coarse.max_y, coarse.min_x, coarse.max_x) == (3420, 3429, 10891, 10900)
